@@ -15,7 +15,7 @@ SEPARATOR = "::"
 # An even-length run of colons that ends the line and is not preceded by
 # another colon: exactly the separators that would produce trailing empty
 # fields.
-_TRAILING_EMPTY_FIELDS = r"(?<!:)(?:::)+$"
+_TRAILING_EMPTY_FIELDS = r"(?<!:)(?:::)+\z"
 
 
 def split_fields(value: Column) -> Column:

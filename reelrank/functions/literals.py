@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, then ASCII digits only: no spaces, no decimal point, no
-# digit separators, no non-ASCII digits.
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
+# digit separators, no non-ASCII digits. Patterns end in \z, not $, because
+# $ would also match before a trailing line terminator such as \r.
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
 
 # A floating literal as the service's parser reads it: optional sign, then a
 # decimal number with optional point and exponent, or a hexadecimal number
@@ -20,7 +21,7 @@ INTEGER_LITERAL = r"^[+-]?[0-9]+$"
 FLOAT_LITERAL = (
     r"^[\x00-\x20]*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
     r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+))"
-    r"[fFdD]?[\x00-\x20]*$"
+    r"[fFdD]?[\x00-\x20]*\z"
 )
 
 

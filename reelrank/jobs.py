@@ -369,3 +369,34 @@ def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_median_rating_per_movie(_ratings(spark, data_dir))
+
+
+# --- streaming ------------------------------------------------------------------
+
+
+def _stream_args(data_dir: str, name: str) -> dict:
+    return {"folder": data_dir.rstrip("/"), "file_glob": f"{name}.parquet"}
+
+
+def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelrank.streaming import jobs as sj
+
+    return sj.stream_ingest_rating_lines(spark, out_dir=new_output_dir(spark, "stream_ingest"), **_stream_args(data_dir, "rating_lines"))
+
+
+def stream_dedup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelrank.streaming import jobs as sj
+
+    return sj.stream_dedup_ratings(spark, out_dir=new_output_dir(spark, "stream_dedup"), **_stream_args(data_dir, "movie_ratings"))
+
+
+def stream_daily_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelrank.streaming import jobs as sj
+
+    return sj.stream_daily_movie_counts(spark, out_dir=new_output_dir(spark, "stream_daily"), **_stream_args(data_dir, "movie_ratings"))
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelrank.streaming import jobs as sj
+
+    return sj.stream_late_arrivals(spark, out_dir=new_output_dir(spark, "stream_late"), **_stream_args(data_dir, "movie_ratings"))

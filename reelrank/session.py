@@ -23,6 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
             conf_value = spark.conf.get("spark.checkpoint.dir")
         except Exception:  # the key is unknown to this session
             conf_value = None
+    if not conf_value:
+        # Set at runtime through SparkContext.setCheckpointDir.
+        conf_value = spark.sparkContext.getCheckpointDir()
     if not conf_value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return conf_value.rstrip("/")
