@@ -35,16 +35,21 @@ def parse_int64(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_LITERAL), text.try_cast("bigint"))
 
 
-def parse_finite_double(text: Column) -> Column:
-    """The field as a finite DOUBLE when it is a floating literal, else null.
+def parse_double_literal(text: Column) -> Column:
+    """The field as DOUBLE when it is a floating literal, else null.
 
     The number part (without padding and type suffix) is cast, which keeps
-    the value: the suffix does not change how the digits are read. Literals
-    that overflow to infinity are rejected.
+    the value: the suffix does not change how the digits are read. The
+    result may be infinite when the literal overflows; see :func:`finite`.
     """
     number = F.regexp_extract(text, FLOAT_LITERAL, 1)
-    value = F.when(text.rlike(FLOAT_LITERAL), number.try_cast("double"))
-    return F.when(
-        value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))),
-        value,
-    )
+    return F.when(text.rlike(FLOAT_LITERAL), number.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """``value`` when it is a finite number, else null.
+
+    Apply to a column computed in an earlier projection, so the parse
+    behind it runs once.
+    """
+    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)

@@ -21,7 +21,14 @@ from reelrank.plans import tuning
 from reelrank.session import new_output_dir
 from reelrank.sources import ingest
 from reelrank.sources.tables import load, rating_at_least, usable
-from reelrank.sources.text import parse_movie_lines, parse_rating_lines, rejected_lines, valid_ratings, with_fields
+from reelrank.sources.text import (
+    parse_movie_lines,
+    parse_rating_lines,
+    rejected_lines,
+    valid_movies,
+    valid_ratings,
+    with_fields,
+)
 
 TARGET_USER = 0
 TOP_K = 50
@@ -58,7 +65,7 @@ def read_personal_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parsed_movies(spark, data_dir, n_fields) -> DataFrame:
     parsed = parse_movie_lines(load(spark, data_dir, "movie_lines"), n_fields)
-    return parsed.where(F.col("reason").isNull()).select("line_id", "movie_id", "title")
+    return valid_movies(parsed, ("line_id", "movie_id", "title"))
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from reelrank.functions.metrics import is_real
 from reelrank.sources.tables import PERSONAL_SOURCE
-from reelrank.sources.text import parse_movie_lines, parse_rating_lines, rejected_lines, valid_ratings
+from reelrank.sources.text import parse_movie_lines, parse_rating_lines, rejected_lines, rows_where, valid_ratings
 
 ACCEPTED_RATING_COLUMNS = ("line_id", "source", "user_id", "movie_id", "rating", "rated_ts")
 
@@ -210,7 +210,7 @@ class MalformedLineError(ValueError):
 
 def first_invalid_line(parsed: DataFrame, value: str = "value") -> str | None:
     """The value of one rejected line, or None when every line is valid (scans all lines)."""
-    row = parsed.where(F.col("reason").isNotNull()).select(value, "reason").limit(1).collect()
+    row = rows_where(parsed, lambda r: r["reason"].isNotNull(), [value, "reason"]).limit(1).collect()
     return None if not row else f"{row[0]['reason']}: {row[0][value]!r}"
 
 

@@ -9,11 +9,13 @@ is kept as its reject reason.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.fields import field, split_fields
-from reelrank.functions.literals import parse_finite_double, parse_int32, parse_int64
+from reelrank.functions.literals import finite, parse_double_literal, parse_int32, parse_int64
 
 # Reject reasons of a rating line, in the order the rules are checked.
 RATING_REASONS = ("field_count", "bad_user_id", "bad_movie_id", "bad_rating", "bad_timestamp")
@@ -45,9 +47,10 @@ def parse_rating_lines(lines: DataFrame, value: str = "value", keep: tuple[str,
         F.size("_f").alias("_n"),
         parse_int32(field(F.col("_f"), 0)).alias("_u"),
         parse_int32(field(F.col("_f"), 1)).alias("_m"),
-        parse_finite_double(field(F.col("_f"), 2)).alias("_r"),
+        parse_double_literal(field(F.col("_f"), 2)).alias("_r0"),
         parse_int64(field(F.col("_f"), 3)).alias("_t"),
     )
+    typed = typed.withColumn("_r", finite(F.col("_r0"))).drop("_r0")
     reason = (
         F.when(F.col("_n") != 4, F.lit("field_count"))
         .when(F.col("_u").isNull(), F.lit("bad_user_id"))
@@ -68,14 +71,28 @@ def parse_rating_lines(lines: DataFrame, value: str = "value", keep: tuple[str,
     )
 
 
+def rows_where(parsed: DataFrame, keep_row: Callable[[Column], Column], columns: Sequence[str]) -> DataFrame:
+    """The rows of ``parsed`` for which ``keep_row(record)`` holds, as ``columns``.
+
+    Each row is packed into a one-element array, filtered with a
+    higher-order function and exploded. Unlike ``where``, this cannot be
+    pushed below the parsing projections, where it would re-evaluate the
+    whole parse once per column it reads.
+    """
+    record = F.struct(*[F.col(c) for c in columns])
+    kept = F.filter(F.array(record), keep_row)
+    return parsed.select(F.explode(kept).alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in columns])
+
+
 def valid_ratings(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """The accepted lines of :func:`parse_rating_lines` as typed ratings."""
-    return parsed.where(F.col("reason").isNull()).select(*keep, "user_id", "movie_id", "rating", "rated_ts")
+    cols = [*keep, "user_id", "movie_id", "rating", "rated_ts", "reason"]
+    return rows_where(parsed, lambda r: r["reason"].isNull(), cols).drop("reason")
 
 
 def rejected_lines(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",), value: str = "value") -> DataFrame:
     """The rejected lines of a parse, verbatim, with their first reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(*keep, value, "reason")
+    return rows_where(parsed, lambda r: r["reason"].isNotNull(), [*keep, value, "reason"])
 
 
 def parse_movie_lines(lines: DataFrame, n_fields: int = 3, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -104,3 +121,13 @@ def parse_movie_lines(lines: DataFrame, n_fields: int = 3, value: str = "value",
         F.when(valid, genres).alias("genres"),
         F.col("reason"),
     )
+
+
+def valid_movies(parsed: DataFrame, columns: Sequence[str] = ("line_id", "movie_id", "title", "genres")) -> DataFrame:
+    """The accepted lines of :func:`parse_movie_lines`."""
+    return rows_where(parsed, lambda r: r["reason"].isNull(), [*columns, "reason"]).drop("reason")
+
+
+def rejected_movie_lines(parsed: DataFrame) -> DataFrame:
+    """The rejected catalog lines, verbatim, with their reason."""
+    return rows_where(parsed, lambda r: r["reason"].isNotNull(), ["line_id", "value", "reason"])
