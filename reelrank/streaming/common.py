@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -67,14 +67,19 @@ def upsert_by_batch(df: DataFrame, out_path: str, checkpoint: str) -> StreamingQ
 
 
 def latest_by_key(spark: SparkSession, out_path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The newest row per key of an :func:`upsert_by_batch` output folder."""
+    """The newest row per key of an :func:`upsert_by_batch` output folder.
+
+    A ``max`` over ``(batch_id, row)`` is an ordinary aggregate, so a key
+    updated in many batches is reduced map-side rather than in one task.
+    """
     try:
         updates = spark.read.parquet(out_path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     cols = [c.split(" ")[0] for c in schema.split(", ")]
-    return updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
+    values = [c for c in cols if c not in keys]
+    latest = updates.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).select(*cols)
 
 
 def run(*queries: StreamingQuery) -> None:
