@@ -109,3 +109,16 @@ def test_resumed_grid_neither_refits_nor_changes(spark, ratings, out_dir):
     again = tuning.resume_als_grid(ratings, out_dir, small)
     assert sorted(map(tuple, done.collect())) == sorted(map(tuple, again.collect()))
     assert spark.read.parquet(f"{out_dir}/evaluated").count() == 2
+
+
+def test_stacked_evaluation_matches_model_predictions(spark, ratings):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    train, holdout = tuning.training_split(ratings)
+    small = als.grid((3,), (0.1, 1.0), (2, 3))
+    models = als.fit_grid(train, small, 42)
+    got = tuning.evaluate_models(models, holdout, [p.model_id for p in small])
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
+    for p, model in zip(small, models):
+        preds = als.holdout_predictions(model, holdout).where(~F.isnan("prediction"))
+        assert abs(got[p.model_id] - evaluator.evaluate(preds)) < 1e-6
