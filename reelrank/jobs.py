@@ -321,6 +321,23 @@ def recommend_for_you(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommend_for_you_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job with the service's literal rules: personal ratings split with the
+    rest, the largest-RMSE model kept, already rated movies not removed."""
+    return tuning.recommend_for_you(
+        _ratings(spark, data_dir),
+        read_personal_ratings(spark, data_dir),
+        load(spark, data_dir, "movies"),
+        new_output_dir(spark, "recommend_for_you_literal"),
+        TARGET_USER,
+        seed=SEED,
+        k=TOP_K,
+        personal_in_train=False,
+        pick="largest",
+        exclude_rated=False,
+    )
+
+
 def train_and_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.train_and_recommend_all_users(
         _ratings(spark, data_dir), load(spark, data_dir, "movies"), new_output_dir(spark, "train_and_recommend"), TOP_K, SEED

@@ -20,18 +20,20 @@ from reelrank.session import bounded_broadcast
 def model_vectors(factors: DataFrame, model_id: int, id_col: str) -> DataFrame:
     """``id_col, features`` of one model, one row per id.
 
-    Repeated rows of an (id, model) are copies, so any one of them is kept.
+    Repeated rows of an (id, model) are copies, so any one is kept. The
+    result is hash-partitioned and sorted by the id, which a sort-merge join
+    on the id reuses without another shuffle.
     """
-    return (
-        factors.where(F.col("model_id") == model_id)
-        .select(id_col, "features")
-        .dropDuplicates([id_col])
-    )
+    return factors.where(F.col("model_id") == model_id).select(id_col, "features").dropDuplicates([id_col])
 
 
 def all_model_vectors(factors: DataFrame, id_col: str) -> DataFrame:
-    """``model_id, id_col, features``, one row per (model, id)."""
-    return factors.select("model_id", id_col, "features").dropDuplicates(["model_id", id_col])
+    """``model_id, id_col, features``, one row per (model, id).
+
+    Copies are removed with a hash aggregate; callers join on the id alone,
+    so no partitioning is worth preserving here.
+    """
+    return factors.select("model_id", id_col, "features").distinct()
 
 
 def score_pairs(rows: DataFrame, user_vectors: DataFrame, item_vectors: DataFrame) -> DataFrame:

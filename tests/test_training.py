@@ -122,3 +122,27 @@ def test_stacked_evaluation_matches_model_predictions(spark, ratings):
     for p, model in zip(small, models):
         preds = als.holdout_predictions(model, holdout).where(~F.isnan("prediction"))
         assert abs(got[p.model_id] - evaluator.evaluate(preds)) < 1e-6
+
+
+def test_model_choice_rules():
+    rmse = {0: 1.25, 1: 0.75, 2: 3.5, 3: 0.75, 4: 3.5}
+    assert tuning._choose(rmse) == 1
+    assert tuning._choose(rmse, "largest") == 4
+    assert tuning._choose({0: float("nan"), 1: 2.0}) == 1
+    assert tuning._choose({0: float("nan"), 1: 2.0}, "largest") == 0
+
+
+def test_literal_main_job_keeps_rated_movies(spark, ratings, out_dir):
+    movies = spark.createDataFrame([(m, f"Movie {m}") for m in range(40)], "movie_id BIGINT, title STRING")
+    # Made-up personal ratings of user 0.
+    personal = spark.createDataFrame([(0, m, 5.0 if m % 2 == 0 else 1.0, 1) for m in range(10)], "user_id INT, movie_id INT, rating DOUBLE, rated_ts BIGINT")
+    small = als.grid((3,), (0.1, 10.0), (2,))
+    corrected = tuning.recommend_for_you(ratings, personal, movies, f"{out_dir}/a", 0, small, k=40).collect()
+    literal = tuning.recommend_for_you(
+        ratings, personal, movies, f"{out_dir}/b", 0, small, k=40, personal_in_train=False, pick="largest", exclude_rated=False
+    ).collect()
+    assert not {r["movie_id"] for r in corrected} & set(range(10))
+    assert [r["position"] for r in corrected] == list(range(len(corrected)))
+    assert all(r["line"] == f"{r['position']}: {r['title']}" for r in corrected)
+    # The literal rules keep the heavily regularised model and the rated movies.
+    assert len(literal) == 40 and max(abs(r["prediction"]) for r in literal) < 1.0
