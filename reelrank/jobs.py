@@ -268,7 +268,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     uf, itf = _factors(spark, data_dir)
     recs = rec.recommend_all_users(uf, itf, load(spark, data_dir, "movies"), rec.rated_pairs(_ratings(spark, data_dir)), 0, TOP_K)
     out = new_output_dir(spark, "recommend_all_users")
-    recs.write.mode("overwrite").parquet(out)
+    recs.write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -113,7 +113,7 @@ def write_report(recs: DataFrame, out_dir: str, keys: tuple[str, ...] = ("user_i
     """
     spark = recs.sparkSession
     lines = report_lines(recs).select(*keys, "line")
-    lines.write.mode("overwrite").parquet(f"{out_dir}/table")
+    lines.write.parquet(f"{out_dir}/table")
     table = spark.read.parquet(f"{out_dir}/table")
-    table.select("line").write.mode("overwrite").text(f"{out_dir}/lines")
+    table.select("line").write.text(f"{out_dir}/lines")
     return table

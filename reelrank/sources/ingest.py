@@ -1,12 +1,15 @@
 """Ingest jobs: raw text lines to typed tables, with rejects quarantined.
 
-Each job writes its accepted rows and its quarantine as Parquet tables under
-a caller-given folder and returns the accepted table as read back, so the
-result is what a downstream reader will see.
+Each job writes its accepted rows and its quarantine as new Parquet tables
+under a caller-given folder (existing tables are never replaced) and returns
+the accepted table as read back, so the result is what a downstream reader
+will see.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -34,8 +37,9 @@ def accepted_ratings(rating_lines: DataFrame) -> DataFrame:
     return valid_ratings(parsed, keep=("line_id", "source"))
 
 
-def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+def _write(df: DataFrame, path: str) -> None:
+    """Writes a new table; an existing path is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def ingest_rating_files(rating_lines: DataFrame, out_dir: str) -> DataFrame:
@@ -155,26 +159,30 @@ def merge_catalog_update(movies: DataFrame, movie_lines: DataFrame, out_dir: str
     return spark.read.parquet(f"{out_dir}/catalog")
 
 
-def _done_sources(spark: SparkSession, progress_dir: str) -> set[str]:
+def _loaded_attempts(spark: SparkSession, progress_dir: str) -> dict[str, str]:
+    """Recorded sources and the folder of the attempt that loaded each."""
     try:
-        return {r["source"] for r in spark.read.parquet(progress_dir).select("source").distinct().collect()}
+        rows = spark.read.parquet(progress_dir).select("source", "attempt").collect()
     except AnalysisException:
-        return set()
+        return {}
+    return {r["source"]: r["attempt"] for r in rows}
 
 
 def resume_rating_ingest(rating_lines: DataFrame, out_dir: str, max_sources: int | None = None) -> DataFrame:
     """Loads the corpus files one source at a time, resumable after a stop.
 
-    Each source's accepted rows and rejects are written to their own
-    ``source=`` partition with dynamic partition overwrite, so a source that
-    was stopped half-way is rewritten whole, never appended twice. A source
-    is recorded in ``progress`` only after both writes finish, and recorded
-    sources are skipped on restart. ``max_sources`` stops after that many
-    sources (a planned stop); the table returned holds what is loaded so far.
+    Each attempt at a source writes its accepted rows and rejects into a
+    folder of its own; only after both writes finish is the (source,
+    attempt) pair appended to ``progress``. A restart skips recorded
+    sources and loads the others in new attempt folders, so a source that
+    was stopped half-way is loaded again without its partial files ever
+    being read: readers follow ``progress``, not the folder listing.
+    Nothing is deleted. ``max_sources`` stops after that many sources (a
+    planned stop); the table returned holds what is loaded so far.
     """
     spark = rating_lines.sparkSession
     progress = f"{out_dir}/progress"
-    done = _done_sources(spark, progress)
+    done = _loaded_attempts(spark, progress)
     lines = corpus_lines(rating_lines)
     # One name per file: a short list, not the data.
     sources = sorted(r["source"] for r in lines.select("source").distinct().collect())
@@ -184,24 +192,32 @@ def resume_rating_ingest(rating_lines: DataFrame, out_dir: str, max_sources: int
             continue
         if max_sources is not None and loaded >= max_sources:
             break
+        attempt = f"{out_dir}/attempts/{uuid.uuid4().hex}"
         parsed = parse_rating_lines(lines.where(F.col("source") == source), keep=("line_id", "source"))
-        staged_path = f"{out_dir}/staging/source={source}"
-        parsed.drop("source").write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path).withColumn("source", F.lit(source))
-        for name, df in (
-            ("ratings", valid_ratings(staged, keep=("line_id", "source"))),
-            ("quarantine", rejected_lines(staged, keep=("line_id", "source"))),
-        ):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(
-                f"{out_dir}/{name}"
-            )
-        spark.createDataFrame([(source,)], "source STRING").write.mode("append").parquet(progress)
+        _write(parsed, f"{attempt}/parsed")
+        staged = spark.read.parquet(f"{attempt}/parsed")
+        _write(valid_ratings(staged, keep=("line_id", "source")), f"{attempt}/ratings")
+        _write(rejected_lines(staged, keep=("line_id", "source")), f"{attempt}/quarantine")
+        spark.createDataFrame([(source, attempt)], "source STRING, attempt STRING").write.mode("append").parquet(progress)
+        done[source] = attempt
         loaded += 1
-    try:
-        table = spark.read.parquet(f"{out_dir}/ratings")
-    except AnalysisException:
-        return spark.createDataFrame([], "line_id BIGINT, source STRING, user_id INT, movie_id INT, rating DOUBLE, rated_ts BIGINT")
-    return table.select(*ACCEPTED_RATING_COLUMNS)
+    return loaded_ratings(spark, out_dir)
+
+
+def loaded_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The accepted rows of the recorded attempts of :func:`resume_rating_ingest`."""
+    attempts = sorted(_loaded_attempts(spark, f"{out_dir}/progress").values())
+    if not attempts:
+        return spark.createDataFrame(
+            [], "line_id BIGINT, source STRING, user_id INT, movie_id INT, rating DOUBLE, rated_ts BIGINT"
+        )
+    return spark.read.parquet(*[f"{a}/ratings" for a in attempts]).select(*ACCEPTED_RATING_COLUMNS)
+
+
+def loaded_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected lines of the recorded attempts of :func:`resume_rating_ingest`."""
+    attempts = sorted(_loaded_attempts(spark, f"{out_dir}/progress").values())
+    return spark.read.parquet(*[f"{a}/quarantine" for a in attempts])
 
 
 class MalformedLineError(ValueError):

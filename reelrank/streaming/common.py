@@ -3,9 +3,10 @@
 Sources are Parquet file streams. Appends go to Parquet file sinks, whose
 commit log makes them exactly-once across restarts from the checkpoint.
 Running aggregates use update mode into :func:`upsert_by_batch`: every
-micro-batch writes the rows it changed into a folder named by its batch id,
-overwriting it, so a replayed batch rewrites the same files; readers keep the
-latest batch's row per key.
+micro-batch appends the rows it changed, tagged with its batch id. A replayed
+batch appends the same rows again (the state it starts from is the same), and
+readers keep one row of the latest batch per key, so replays change nothing
+and no file is ever replaced.
 """
 
 from __future__ import annotations
@@ -52,10 +53,10 @@ def append_to_files(df: DataFrame, out_path: str, checkpoint: str) -> StreamingQ
 
 
 def upsert_by_batch(df: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Starts an update-mode query writing each batch's changed rows under ``batch_id=<n>``."""
+    """Starts an update-mode query appending each batch's changed rows with its ``batch_id``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_path)
 
     return (
         df.writeStream.outputMode("update")

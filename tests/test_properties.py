@@ -65,19 +65,24 @@ def test_strict_load_accepts_clean_input(spark):
     assert ingest.strict_load_ratings(lines, movies).count() == 2
 
 
-def test_resumed_ingest_loads_each_line_once(spark, sf001, out_dir):
-    lines = load(spark, sf001, "rating_lines")
-    # A stop after the first source, then a half-written second source.
-    partial = ingest.resume_rating_ingest(lines, out_dir, max_sources=1)
+def test_resumed_ingest_loads_each_line_once(spark, multi_source_dir, out_dir):
+    lines = load(spark, multi_source_dir, "rating_lines")
     sources = sorted(r[0] for r in ingest.corpus_lines(lines).select("source").distinct().collect())
-    assert partial.select("source").distinct().count() == 1
+    # A planned stop after the first source.
+    partial = ingest.resume_rating_ingest(lines, out_dir, max_sources=1)
+    assert [r[0] for r in partial.select("source").distinct().collect()] == sources[:1]
+    # A run that died half-way through the next source: files written, never recorded.
     if len(sources) > 1:
         half = ingest.accepted_ratings(lines.where(F.col("source") == sources[1])).limit(10)
-        half.write.mode("append").partitionBy("source").parquet(f"{out_dir}/ratings")
+        half.write.parquet(f"{out_dir}/attempts/stopped/ratings")
     final = ingest.resume_rating_ingest(lines, out_dir)
     want = ingest.accepted_ratings(ingest.corpus_lines(lines))
     assert final.count() == want.count()
     assert final.exceptAll(want.select(*final.columns)).count() == 0
+    # A further restart has nothing left to do.
+    assert ingest.resume_rating_ingest(lines, out_dir).count() == want.count()
+    quarantine = ingest.loaded_quarantine(spark, out_dir)
+    assert quarantine.count() + final.count() == ingest.corpus_lines(lines).count()
 
 
 def test_approx_raters_within_bounds(spark, sf001):
