@@ -338,6 +338,20 @@ def recommend_for_you_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommend_from_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job on the service's own inputs: ratings, personal ratings and the
+    catalog are all parsed from the raw text lines, then tuned and ranked for user 0."""
+    return tuning.recommend_for_you(
+        read_ratings(spark, data_dir),
+        read_personal_ratings(spark, data_dir),
+        read_movies(spark, data_dir),
+        new_output_dir(spark, "recommend_from_text_files"),
+        TARGET_USER,
+        seed=SEED,
+        k=TOP_K,
+    )
+
+
 def train_and_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.train_and_recommend_all_users(
         _ratings(spark, data_dir), load(spark, data_dir, "movies"), new_output_dir(spark, "train_and_recommend"), TOP_K, SEED

@@ -146,3 +146,19 @@ def test_literal_main_job_keeps_rated_movies(spark, ratings, out_dir):
     assert all(r["line"] == f"{r['position']}: {r['title']}" for r in corrected)
     # The literal rules keep the heavily regularised model and the rated movies.
     assert len(literal) == 40 and max(abs(r["prediction"]) for r in literal) < 1.0
+
+
+def test_main_job_from_text_files(spark, sf0001, out_dir):
+    from reelrank import jobs
+
+    ratings = jobs.read_ratings(spark, sf0001)
+    personal = jobs.read_personal_ratings(spark, sf0001)
+    movies = jobs.read_movies(spark, sf0001)
+    small = als.grid((3,), (0.1,), (3,))
+    rows = tuning.recommend_for_you(ratings, personal, movies, out_dir, 0, small).collect()
+    rated = {r["movie_id"] for r in personal.collect()} | {r["movie_id"] for r in ratings.where("user_id = 0").collect()}
+    catalog = {r["movie_id"] for r in movies.collect()}
+    assert rows and [r["position"] for r in rows] == list(range(len(rows)))
+    assert all(r["movie_id"] in catalog and r["movie_id"] not in rated for r in rows)
+    preds = [r["prediction"] for r in rows]
+    assert preds == sorted(preds, reverse=True)
