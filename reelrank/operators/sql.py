@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the preparation, scoring and report operators.
+"""Oracle SQL (DuckDB dialect) for the preparation, scoring and report operators.
 
 Each constant states, over views named like the tables, the rows the
 matching job returns. The tests run them in DuckDB and compare.

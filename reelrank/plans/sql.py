@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the recommendation jobs on saved factor models.
+"""Oracle SQL (DuckDB dialect) for the recommendation jobs on saved factor models.
 
 These state the answers by brute force, scoring every candidate pair, which
 is fine for a test oracle on small tables.

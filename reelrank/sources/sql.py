@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text parsers and ingest jobs.
+"""Oracle SQL (DuckDB dialect) for the text parsers and ingest jobs.
 
 Each constant states, over views named like the tables, the rows a job
 returns. The tests run them in DuckDB and compare with the Spark jobs. The

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming jobs."""
+"""Oracle SQL (DuckDB dialect) for the final results of the streaming jobs."""
 
 from reelrank.sources.sql import INGESTED_RATINGS
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query as multisets of rows."""
+"""Comparing a Spark result with a DuckDB oracle query as multisets of rows."""
 
 from __future__ import annotations
 
@@ -43,6 +43,6 @@ def normalise(rows) -> list[tuple]:
 def assert_same_rows(spark_rows, ref_rows) -> None:
     a = normalise(spark_rows)
     b = normalise(ref_rows)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs oracle {len(b)}"
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

@@ -1,4 +1,4 @@
-"""Every job with an exact answer equals its reference SQL, run in DuckDB."""
+"""Every job with an exact answer equals its oracle SQL, run in DuckDB."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ CASES = {
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, dataset):
+def test_job_matches_oracle_sql(spark, name, dataset):
     import os
 
     from tests.conftest import data_root
