@@ -1,9 +1,11 @@
 """Ingest jobs: raw text lines to typed tables, with rejects quarantined.
 
-Each job writes its accepted rows and its quarantine as new Parquet tables
-under a caller-given folder (existing tables are never replaced) and returns
-the accepted table as read back, so the result is what a downstream reader
-will see.
+Each job parses its lines once and writes every line once, into
+``<out_dir>/lines/status=accepted`` (the typed table) or
+``<out_dir>/lines/status=rejected`` (the quarantine, raw line and reason).
+Outputs are new tables under a caller-given folder; existing tables are
+never replaced. Jobs return what they wrote, read back, so the result is
+what a downstream reader will see.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from reelrank.functions.metrics import is_real
 from reelrank.sources.tables import PERSONAL_SOURCE
-from reelrank.sources.text import parse_movie_lines, parse_rating_lines, rejected_lines, rows_where, valid_ratings
+from reelrank.sources.text import parse_movie_lines, parse_rating_lines, rows_where, valid_ratings
 
 ACCEPTED_RATING_COLUMNS = ("line_id", "source", "user_id", "movie_id", "rating", "rated_ts")
 
@@ -42,31 +44,58 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_outcomes(parsed: DataFrame, path: str) -> None:
+    """Writes each parsed line once, under ``status=accepted`` or ``status=rejected``.
+
+    The two partitions are the accepted table and the quarantine. One scan,
+    one parse and one write produce both, and every line lands in exactly
+    one of them. The raw value is kept only for rejected lines.
+    """
+    rejected = F.col("reason").isNotNull()
+    out = parsed.withColumn("value", F.when(rejected, F.col("value"))).withColumn(
+        "status", F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted"))
+    )
+    out.write.mode("errorifexists").partitionBy("status").parquet(path)
+
+
+def read_outcome(spark: SparkSession, path: str, status: str, columns: list[str], schema: str) -> DataFrame:
+    """One side of :func:`write_outcomes`; empty when no line had that outcome."""
+    try:
+        return spark.read.parquet(f"{path}/status={status}").select(*columns)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+RATING_SCHEMA = "line_id BIGINT, source STRING, user_id INT, movie_id INT, rating DOUBLE, rated_ts BIGINT"
+RATING_REJECT_SCHEMA = "line_id BIGINT, source STRING, value STRING, reason STRING"
+MOVIE_SCHEMA = "line_id BIGINT, movie_id INT, title STRING, genres STRING"
+MOVIE_REJECT_SCHEMA = "line_id BIGINT, value STRING, reason STRING"
+
+
+def accepted_rating_table(spark: SparkSession, path: str) -> DataFrame:
+    return read_outcome(spark, path, "accepted", list(ACCEPTED_RATING_COLUMNS), RATING_SCHEMA)
+
+
+def rating_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return read_outcome(spark, path, "rejected", ["line_id", "source", "value", "reason"], RATING_REJECT_SCHEMA)
+
+
 def ingest_rating_files(rating_lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parses every line once; valid lines to ``ratings``, the rest to ``quarantine``.
+    """Valid lines to the accepted table, the rest to the quarantine, in one pass.
 
-    The parse is written once to a staging table and both outputs are
-    filtered from it, so each line is parsed once and lands in exactly one
-    of the two tables.
+    Both live under ``out_dir/lines``: ``status=accepted`` holds typed
+    ratings, ``status=rejected`` the raw lines with their first reason.
     """
     spark = rating_lines.sparkSession
-    parsed = parse_rating_lines(rating_lines, keep=("line_id", "source"))
-    _write(parsed, f"{out_dir}/parsed")
-    staged = spark.read.parquet(f"{out_dir}/parsed")
-    _write(valid_ratings(staged, keep=("line_id", "source")), f"{out_dir}/ratings")
-    _write(rejected_lines(staged, keep=("line_id", "source")), f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/ratings")
+    write_outcomes(parse_rating_lines(rating_lines, keep=("line_id", "source")), f"{out_dir}/lines")
+    return accepted_rating_table(spark, f"{out_dir}/lines")
 
 
 def ingest_movie_file(movie_lines: DataFrame, out_dir: str) -> DataFrame:
-    """Valid three-field catalog lines to ``movies``, the rest to ``quarantine``."""
+    """Valid three-field catalog lines to the accepted table, the rest to the quarantine."""
     spark = movie_lines.sparkSession
-    parsed = parse_movie_lines(movie_lines, 3)
-    _write(parsed, f"{out_dir}/parsed")
-    staged = spark.read.parquet(f"{out_dir}/parsed")
-    _write(staged.where(F.col("reason").isNull()).select("line_id", "movie_id", "title", "genres"), f"{out_dir}/movies")
-    _write(staged.where(F.col("reason").isNotNull()).select("line_id", "value", "reason"), f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/movies")
+    write_outcomes(parse_movie_lines(movie_lines, 3), f"{out_dir}/lines")
+    return read_outcome(spark, f"{out_dir}/lines", "accepted", ["line_id", "movie_id", "title", "genres"], MOVIE_SCHEMA)
 
 
 def merge_ratings(log: DataFrame, file_ratings: DataFrame) -> DataFrame:
@@ -100,19 +129,16 @@ def merge_ratings(log: DataFrame, file_ratings: DataFrame) -> DataFrame:
 
 
 def merge_rating_files(log: DataFrame, rating_lines: DataFrame, out_dir: str) -> DataFrame:
-    """Upserts the valid corpus lines into the log; writes ``merged`` and ``quarantine``.
+    """Upserts the valid corpus lines into the log; writes the line outcomes and ``merged``.
 
     Merging the same lines into the merged table again yields the same table:
     a file line that won keeps winning its tie against its own copy in the
     log, and a log row that won still beats the line.
     """
     spark = log.sparkSession
-    parsed = parse_rating_lines(corpus_lines(rating_lines), keep=("line_id", "source"))
-    _write(parsed, f"{out_dir}/parsed")
-    staged = spark.read.parquet(f"{out_dir}/parsed")
-    _write(rejected_lines(staged, keep=("line_id", "source")), f"{out_dir}/quarantine")
-    merged = merge_ratings(log, valid_ratings(staged, keep=("line_id",)))
-    _write(merged.repartition("user_id"), f"{out_dir}/merged")
+    write_outcomes(parse_rating_lines(corpus_lines(rating_lines), keep=("line_id", "source")), f"{out_dir}/lines")
+    merged = merge_ratings(log, accepted_rating_table(spark, f"{out_dir}/lines"))
+    _write(merged, f"{out_dir}/merged")
     return spark.read.parquet(f"{out_dir}/merged")
 
 
@@ -148,14 +174,11 @@ def merge_catalog(movies: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def merge_catalog_update(movies: DataFrame, movie_lines: DataFrame, out_dir: str) -> DataFrame:
-    """Upserts the valid catalog update lines; writes ``catalog`` and ``quarantine``."""
+    """Upserts the valid catalog update lines; writes the line outcomes and ``catalog``."""
     spark = movies.sparkSession
-    parsed = parse_movie_lines(movie_lines, 3)
-    _write(parsed, f"{out_dir}/parsed")
-    staged = spark.read.parquet(f"{out_dir}/parsed")
-    _write(staged.where(F.col("reason").isNotNull()).select("line_id", "value", "reason"), f"{out_dir}/quarantine")
-    merged = merge_catalog(movies, staged.where(F.col("reason").isNull()))
-    _write(merged, f"{out_dir}/catalog")
+    write_outcomes(parse_movie_lines(movie_lines, 3), f"{out_dir}/lines")
+    updates = read_outcome(spark, f"{out_dir}/lines", "accepted", ["line_id", "movie_id", "title", "genres"], MOVIE_SCHEMA)
+    _write(merge_catalog(movies, updates), f"{out_dir}/catalog")
     return spark.read.parquet(f"{out_dir}/catalog")
 
 
@@ -194,10 +217,7 @@ def resume_rating_ingest(rating_lines: DataFrame, out_dir: str, max_sources: int
             break
         attempt = f"{out_dir}/attempts/{uuid.uuid4().hex}"
         parsed = parse_rating_lines(lines.where(F.col("source") == source), keep=("line_id", "source"))
-        _write(parsed, f"{attempt}/parsed")
-        staged = spark.read.parquet(f"{attempt}/parsed")
-        _write(valid_ratings(staged, keep=("line_id", "source")), f"{attempt}/ratings")
-        _write(rejected_lines(staged, keep=("line_id", "source")), f"{attempt}/quarantine")
+        write_outcomes(parsed, f"{attempt}/lines")
         spark.createDataFrame([(source, attempt)], "source STRING, attempt STRING").write.mode("append").parquet(progress)
         done[source] = attempt
         loaded += 1
@@ -211,13 +231,20 @@ def loaded_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "line_id BIGINT, source STRING, user_id INT, movie_id INT, rating DOUBLE, rated_ts BIGINT"
         )
-    return spark.read.parquet(*[f"{a}/ratings" for a in attempts]).select(*ACCEPTED_RATING_COLUMNS)
+    parts = [accepted_rating_table(spark, f"{a}/lines") for a in attempts]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def loaded_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected lines of the recorded attempts of :func:`resume_rating_ingest`."""
     attempts = sorted(_loaded_attempts(spark, f"{out_dir}/progress").values())
-    return spark.read.parquet(*[f"{a}/quarantine" for a in attempts])
+    out = spark.createDataFrame([], RATING_REJECT_SCHEMA)
+    for a in attempts:
+        out = out.unionByName(rating_quarantine(spark, f"{a}/lines"))
+    return out
 
 
 class MalformedLineError(ValueError):

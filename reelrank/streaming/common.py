@@ -40,10 +40,13 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def append_to_files(df: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+def append_to_files(df: DataFrame, out_path: str, checkpoint: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Starts an exactly-once append of ``df`` to Parquet files, consuming all available input."""
+    writer = df.writeStream
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return (
-        df.writeStream.format("parquet")
+        writer.format("parquet")
         .outputMode("append")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)

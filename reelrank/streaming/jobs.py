@@ -16,7 +16,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from reelrank.functions.metrics import is_real
 from reelrank.operators.stats import MICROS_PER_DAY, utc_day_of_epoch_seconds, utc_day_of_timestamp
 from reelrank.sources.tables import PERSONAL_SOURCE
-from reelrank.sources.text import parse_rating_lines, rejected_lines, valid_ratings
+from reelrank.sources.ingest import accepted_rating_table
+from reelrank.sources.text import parse_rating_lines
 from reelrank.streaming.common import append_to_files, file_stream, latest_by_key, run, upsert_by_batch
 
 RATING_LINES_SCHEMA = StructType(
@@ -34,14 +35,20 @@ MOVIE_RATINGS_SCHEMA = StructType(
 
 
 def stream_ingest_rating_lines(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
-    """Streams corpus rating lines into ``ratings`` and rejects into ``quarantine``."""
+    """Streams corpus rating lines into one sink partitioned by outcome.
+
+    ``out_dir/lines/status=accepted`` receives typed ratings and
+    ``status=rejected`` the raw lines with their reason; each line is parsed
+    once and written once, exactly once across restarts.
+    """
     lines = file_stream(spark, folder, RATING_LINES_SCHEMA, max_files_per_trigger, file_glob)
     parsed = parse_rating_lines(lines.where(F.col("source") != PERSONAL_SOURCE), keep=("line_id", "source"))
-    run(
-        append_to_files(valid_ratings(parsed, keep=("line_id", "source")), f"{out_dir}/ratings", f"{out_dir}/_checkpoints/ratings"),
-        append_to_files(rejected_lines(parsed, keep=("line_id", "source")), f"{out_dir}/quarantine", f"{out_dir}/_checkpoints/quarantine"),
+    rejected = F.col("reason").isNotNull()
+    tagged = parsed.withColumn("value", F.when(rejected, F.col("value"))).withColumn(
+        "status", F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted"))
     )
-    return spark.read.parquet(f"{out_dir}/ratings")
+    run(append_to_files(tagged, f"{out_dir}/lines", f"{out_dir}/_checkpoints/lines", ["status"]))
+    return accepted_rating_table(spark, f"{out_dir}/lines")
 
 
 def stream_dedup_ratings(

@@ -74,7 +74,7 @@ def test_resumed_ingest_loads_each_line_once(spark, multi_source_dir, out_dir):
     # A run that died half-way through the next source: files written, never recorded.
     if len(sources) > 1:
         half = ingest.accepted_ratings(lines.where(F.col("source") == sources[1])).limit(10)
-        half.write.parquet(f"{out_dir}/attempts/stopped/ratings")
+        half.write.parquet(f"{out_dir}/attempts/stopped/lines/status=accepted")
     final = ingest.resume_rating_ingest(lines, out_dir)
     want = ingest.accepted_ratings(ingest.corpus_lines(lines))
     assert final.count() == want.count()
@@ -118,4 +118,4 @@ def test_streaming_restart_adds_nothing(spark, sf0001, out_dir):
     first = sj.stream_ingest_rating_lines(spark, **args).count()
     second = sj.stream_ingest_rating_lines(spark, **args).count()
     assert first == second == jobs.ingest_rating_files(spark, sf0001).count()
-    assert os.path.isdir(f"{out_dir}/_checkpoints/ratings")
+    assert os.path.isdir(f"{out_dir}/_checkpoints/lines")
