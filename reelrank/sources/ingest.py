@@ -103,29 +103,36 @@ def merge_ratings(log: DataFrame, file_ratings: DataFrame) -> DataFrame:
 
     The winner has the largest ``rated_ts`` (null is oldest); on a tie a file
     line beats a log row, then the larger line id, then the larger rating.
-    A ``max`` over a struct key is an ordinary aggregate, so repeats of a hot
-    pair combine map-side instead of gathering in one task.
+    Two hash aggregations, both combining map-side so a hot pair never
+    gathers in one task: first per (pair, rated_ts, origin) the best rating
+    (the largest line id's for file lines, whose ids are unique; the largest
+    for log rows), then per pair the group with the largest (rated_ts,
+    origin), packed into one exact DECIMAL key so ``max_by`` has no ties.
     """
-    min_long = F.lit(-(2**63)).cast("bigint")
-
-    def keyed(df: DataFrame, from_file: bool) -> DataFrame:
-        line = F.col("line_id").cast("bigint") if from_file else min_long
+    def rows(df: DataFrame, from_file: bool) -> DataFrame:
         return df.select(
             F.col("user_id").cast("bigint").alias("user_id"),
             F.col("movie_id").cast("bigint").alias("movie_id"),
-            F.struct(
-                F.coalesce(F.col("rated_ts").cast("bigint"), min_long).alias("ts_key"),
-                F.col("rated_ts").isNotNull().alias("has_ts"),
-                F.lit(1 if from_file else 0).alias("from_file"),
-                line.alias("line_key"),
-                F.col("rating").cast("double").alias("rating"),
-                F.col("rated_ts").cast("bigint").alias("rated_ts"),
-            ).alias("k"),
+            F.col("rated_ts").cast("bigint").alias("rated_ts"),
+            F.lit(1 if from_file else 0).alias("from_file"),
+            (F.col("line_id").cast("bigint") if from_file else F.lit(None).cast("bigint")).alias("line_id"),
+            F.col("rating").cast("double").alias("rating"),
         )
 
-    candidates = keyed(log.where(is_real(F.col("rating"))), False).unionByName(keyed(file_ratings, True))
-    best = candidates.groupBy("user_id", "movie_id").agg(F.max("k").alias("k"))
-    return best.select("user_id", "movie_id", F.col("k.rating").alias("rating"), F.col("k.rated_ts").alias("rated_ts"))
+    candidates = rows(log.where(is_real(F.col("rating"))), False).unionByName(rows(file_ratings, True))
+    per_group = candidates.groupBy("user_id", "movie_id", "rated_ts", "from_file").agg(
+        F.when(F.first("from_file") == 1, F.max_by("rating", "line_id")).otherwise(F.max("rating")).alias("rating")
+    )
+    # rated_ts + 2^63 + 1 maps every BIGINT above 0, leaving 0 for null (oldest);
+    # doubling and adding the origin puts file lines above log rows on a tie.
+    shifted = F.coalesce(
+        F.col("rated_ts").cast("decimal(21,0)") + F.lit(str(2**63 + 1)).cast("decimal(21,0)"), F.lit(0).cast("decimal(21,0)")
+    )
+    key = (shifted * F.lit(2) + F.col("from_file")).cast("decimal(21,0)")
+    best = per_group.withColumn("_k", key).groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", "_k").alias("rating"), F.max_by("rated_ts", "_k").alias("rated_ts")
+    )
+    return best
 
 
 def merge_rating_files(log: DataFrame, rating_lines: DataFrame, out_dir: str) -> DataFrame:

@@ -119,3 +119,37 @@ def test_streaming_restart_adds_nothing(spark, sf0001, out_dir):
     second = sj.stream_ingest_rating_lines(spark, **args).count()
     assert first == second == jobs.ingest_rating_files(spark, sf0001).count()
     assert os.path.isdir(f"{out_dir}/_checkpoints/lines")
+
+
+def test_merge_tie_breaks(spark):
+    lo, hi = -(2**63), 2**63 - 1
+    # Made-up log rows and file lines covering each tie-break rule.
+    log = spark.createDataFrame(
+        [
+            (1, 1, 3.0, 100), (1, 1, 4.0, 100),          # same time: larger rating wins among log rows
+            (2, 2, 5.0, 100),                            # a file line at the same time beats it
+            (3, 3, 1.0, None), (3, 3, 2.0, lo),          # a real time, even the smallest, beats null
+            (4, 4, 1.0, None),                           # null vs null: the file line wins
+            (5, 5, 2.0, hi), (5, 5, float("nan"), 999),  # NaN ratings are not usable
+            (6, 6, None, 5),                             # null ratings are not usable
+        ],
+        "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_ts BIGINT",
+    )
+    lines = spark.createDataFrame(
+        [
+            (10, 2, 2, 1.0, 100),
+            (11, 7, 7, 1.0, 50), (12, 7, 7, 0.5, 50),    # same time: the larger line id wins
+            (13, 4, 4, 3.0, None),
+            (14, 5, 5, 4.0, hi - 1),
+        ],
+        "line_id BIGINT, user_id INT, movie_id INT, rating DOUBLE, rated_ts BIGINT",
+    )
+    got = {(r["user_id"], r["movie_id"]): (r["rating"], r["rated_ts"]) for r in ingest.merge_ratings(log, lines).collect()}
+    assert got == {
+        (1, 1): (4.0, 100),
+        (2, 2): (1.0, 100),
+        (3, 3): (2.0, lo),
+        (4, 4): (3.0, None),
+        (5, 5): (2.0, hi),
+        (7, 7): (0.5, 50),
+    }
