@@ -59,11 +59,16 @@ def write_outcomes(parsed: DataFrame, path: str) -> None:
 
 
 def read_outcome(spark: SparkSession, path: str, status: str, columns: list[str], schema: str) -> DataFrame:
-    """One side of :func:`write_outcomes`; empty when no line had that outcome."""
+    """One side of :func:`write_outcomes`; empty when no line had that outcome.
+
+    The table root is read and the partition filtered (only that folder is
+    listed), so a streaming sink's commit log decides which files count.
+    """
     try:
-        return spark.read.parquet(f"{path}/status={status}").select(*columns)
+        table = spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    return table.where(F.col("status") == status).select(*columns)
 
 
 RATING_SCHEMA = "line_id BIGINT, source STRING, user_id INT, movie_id INT, rating DOUBLE, rated_ts BIGINT"

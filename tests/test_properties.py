@@ -74,7 +74,7 @@ def test_resumed_ingest_loads_each_line_once(spark, multi_source_dir, out_dir):
     # A run that died half-way through the next source: files written, never recorded.
     if len(sources) > 1:
         half = ingest.accepted_ratings(lines.where(F.col("source") == sources[1])).limit(10)
-        half.write.parquet(f"{out_dir}/attempts/stopped/lines/status=accepted")
+        half.withColumn("status", F.lit("accepted")).write.partitionBy("status").parquet(f"{out_dir}/attempts/stopped/lines")
     final = ingest.resume_rating_ingest(lines, out_dir)
     want = ingest.accepted_ratings(ingest.corpus_lines(lines))
     assert final.count() == want.count()
