@@ -162,3 +162,16 @@ def test_main_job_from_text_files(spark, sf0001, out_dir):
     assert all(r["movie_id"] in catalog and r["movie_id"] not in rated for r in rows)
     preds = [r["prediction"] for r in rows]
     assert preds == sorted(preds, reverse=True)
+
+
+def test_blocked_top_k_agrees_with_mllib(spark, ratings):
+    from reelrank.operators.topk import top_k_by_dot
+
+    model = als.fit_als(ratings.where("rating IS NOT NULL AND NOT isnan(rating)"), rank=4, max_iter=5, reg_param=0.1, seed=42)
+    ours = top_k_by_dot(als.user_vectors(model), als.item_vectors(model), 5).collect()
+    got = {(r["user_id"], r["position"]): r["prediction"] for r in ours}
+    theirs = model.recommendForAllUsers(5).collect()
+    assert len(got) == sum(len(r["recommendations"]) for r in theirs)
+    for r in theirs:
+        for pos, rec in enumerate(r["recommendations"]):
+            assert abs(got[(r["user_id"], pos)] - rec["rating"]) < 1e-5
