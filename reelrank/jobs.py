@@ -85,15 +85,18 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus rating lines parsed once into an accepted table and a quarantine; returns the accepted rows."""
     lines = ingest.corpus_lines(load(spark, data_dir, "rating_lines"))
     return ingest.ingest_rating_files(lines, new_output_dir(spark, "ingest_rating_files"))
 
 
 def ingest_movie_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog update lines parsed once into accepted movies (with genres) and a quarantine."""
     return ingest.ingest_movie_file(load(spark, data_dir, "movie_lines"), new_output_dir(spark, "ingest_movie_file"))
 
 
 def merge_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings log with the valid corpus lines upserted: one current rating per (user, movie)."""
     return ingest.merge_rating_files(
         load(spark, data_dir, "movie_ratings"),
         load(spark, data_dir, "rating_lines"),
@@ -102,20 +105,24 @@ def merge_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_catalog_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with the valid update lines upserted: the newest line sets an id's title and genres."""
     return ingest.merge_catalog_update(
         load(spark, data_dir, "movies"), load(spark, data_dir, "movie_lines"), new_output_dir(spark, "merge_catalog_update")
     )
 
 
 def resume_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus files loaded one source at a time, resumable after a stop without duplicates."""
     return ingest.resume_rating_ingest(load(spark, data_dir, "rating_lines"), new_output_dir(spark, "resume_rating_ingest"))
 
 
 def strict_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus ratings, failing with the text of a malformed line if any rating or two-field movie line is malformed."""
     return ingest.strict_load_ratings(load(spark, data_dir, "rating_lines"), load(spark, data_dir, "movie_lines"))
 
 
 def ingest_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rating file: lines, valid lines, rejects by first reason and repeated lines."""
     return ingest.ingest_audit_summary(load(spark, data_dir, "rating_lines"))
 
 
@@ -131,36 +138,44 @@ def _usable(spark, data_dir) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings log as the service's record (userId, movieId, rating, timeStamp)."""
     return prepare.conform_schema(_ratings(spark, data_dir))
 
 
 def union_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable ratings plus the personal ratings, every repeat kept."""
     return prepare.union_ratings(_usable(spark, data_dir), read_personal_ratings(spark, data_dir))
 
 
 def filter_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of four stars or more (null and NaN fail)."""
     return prepare.filter_subset(_ratings(spark, data_dir), rating_at_least(4.0))
 
 
 def filter_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of four stars or more, spread over eight partitions."""
     return prepare.filter_repartition(_ratings(spark, data_dir), rating_at_least(4.0), 8)
 
 
 def filter_union_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-star-or-better ratings plus all personal ratings, over eight partitions."""
     ratings = _ratings(spark, data_dir).select("user_id", "movie_id", "rating", "rated_ts")
     personal = prepare.as_rating_rows(read_personal_ratings(spark, data_dir))
     return prepare.filter_union_repartition(ratings, personal, rating_at_least(4.0), 8)
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable ratings with a repeatable keyed split: 0 training (about 80%), 1 hold-out."""
     return prepare.split_ratings(_usable(spark, data_dir), SEED)
 
 
 def random_split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable ratings with a seeded random 80/20 split, as the service splits."""
     return prepare.random_split_ratings(_usable(spark, data_dir), (0.8, 0.2), SEED)
 
 
 def rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable ratings joined with every catalog row of their movie."""
     return prepare.rated_movies(usable(_ratings(spark, data_dir)), load(spark, data_dir, "movies"))
 
 
@@ -176,6 +191,7 @@ def _factors(spark, data_dir):
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out rows scored with saved model 0; null where a vector is missing."""
     uf, itf = _factors(spark, data_dir)
     holdout = _holdout(spark, data_dir).select("user_id", "movie_id", "rating")
     scored = scoring.score_pairs(holdout, model_vectors(uf, 0, "user_id"), model_vectors(itf, 0, "movie_id"))
@@ -183,27 +199,33 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored hold-out rows that have a real prediction."""
     return scoring.drop_cold_start(score_pairs(spark, data_dir))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, RMSE, MSE, MAE and R squared of saved model 0 on the hold-out."""
     return scoring.regression_metrics(score_pairs(spark, data_dir))
 
 
 def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 50 scored hold-out rows in a fixed order, cold starts included."""
     return scoring.preview_predictions(score_pairs(spark, data_dir), 50)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved model's hold-out RMSE and MAE, ranked."""
     uf, itf = _factors(spark, data_dir)
     return scoring.model_leaderboard(_holdout(spark, data_dir), uf, itf)
 
 
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected (lowest RMSE) and literal (largest RMSE) model choices."""
     return scoring.select_model(model_leaderboard(spark, data_dir))
 
 
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved model: hold-out rows missing a user vector, a movie vector, or scorable."""
     uf, itf = _factors(spark, data_dir)
     return scoring.cold_start_coverage(_holdout(spark, data_dir), uf, itf)
 
@@ -229,29 +251,35 @@ def _user0_recs(spark, data_dir, exclude_rated: bool = True, model_id: int = 0)
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User 0's 50 best unrated catalog movies under saved model 0."""
     return _user0_recs(spark, data_dir).select("user_id", "movie_id", "prediction")
 
 
 def rank_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User 0's top 50 with 0-based positions."""
     return _user0_recs(spark, data_dir).select("user_id", "position", "movie_id", "prediction")
 
 
 def lookup_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One title per movie recommended to user 0."""
     ids = _user0_recs(spark, data_dir).select("movie_id")
     return join_titles(ids, load(spark, data_dir, "movies")).select("movie_id", "title")
 
 
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User 0's report lines '<position>: <title>'."""
     recs = rec.with_titles(_user0_recs(spark, data_dir), load(spark, data_dir, "movies"))
     return recs.select("position", report_line(F.col("position"), F.col("title")).alias("line"))
 
 
 def recommend_including_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User 0's top 50 under saved model 0 without removing rated movies (the service's literal list)."""
     recs = rec.with_titles(_user0_recs(spark, data_dir, exclude_rated=False), load(spark, data_dir, "movies"))
     return recs.select("position", "movie_id", "title", "prediction")
 
 
 def recommend_for_requests(spark: SparkSession, data_dir: str, model_id: int = 0) -> DataFrame:
+    """Top 50 titled, unrated catalog movies for every user who asked, under saved model ``model_id``."""
     uf, itf = _factors(spark, data_dir)
     return rec.recommend_for_requests(
         load(spark, data_dir, "rec_requests"),
@@ -265,6 +293,7 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, model_id: int = 0
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 50 unrated catalog movies for every user with a model-0 vector, written as a table."""
     uf, itf = _factors(spark, data_dir)
     recs = rec.recommend_all_users(uf, itf, load(spark, data_dir, "movies"), rec.rated_pairs(_ratings(spark, data_dir)), 0, TOP_K)
     out = new_output_dir(spark, "recommend_all_users")
@@ -273,11 +302,13 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asking users' report lines written as a text folder and as a table."""
     recs = recommend_for_requests(spark, data_dir)
     return rec.write_report(recs, new_output_dir(spark, "write_report"))
 
 
 def recommend_with_best_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations for asking users under the saved model with the lowest hold-out RMSE."""
     board = model_leaderboard(spark, data_dir)
     # One small number reaches the driver: the chosen model's id.
     best = scoring.select_model(board).where(F.col("pick") == "best").select("model_id").collect()
@@ -294,22 +325,27 @@ def recommend_with_best_factor_model(spark: SparkSession, data_dir: str) -> Data
 
 
 def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-model grid fitted on the training split and ranked by hold-out RMSE."""
     return tuning.tune_als(_ratings(spark, data_dir), seed=SEED)
 
 
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rank-10 factorisation of the training split; both factor tables saved."""
     return tuning.als_fit(_ratings(spark, data_dir), new_output_dir(spark, "als_fit"), SEED)
 
 
 def als_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight grid models fitted and saved, with their vector counts."""
     return tuning.als_grid(_ratings(spark, data_dir), new_output_dir(spark, "als_grid"), seed=SEED)
 
 
 def resume_als_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid tuning that a restart resumes without refitting or re-evaluating finished models."""
     return tuning.resume_als_grid(_ratings(spark, data_dir), new_output_dir(spark, "resume_als_grid"), seed=SEED)
 
 
 def recommend_for_you(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's main job: tune with user 0's ratings, then user 0's 50 best unrated movies."""
     return tuning.recommend_for_you(
         _ratings(spark, data_dir),
         read_personal_ratings(spark, data_dir),
@@ -353,16 +389,19 @@ def recommend_from_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One model on all usable ratings and every user's top 50 unrated catalog movies."""
     return tuning.train_and_recommend_all_users(
         _ratings(spark, data_dir), load(spark, data_dir, "movies"), new_output_dir(spark, "train_and_recommend"), TOP_K, SEED
     )
 
 
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's vector re-solved against the fixed movie vectors of saved model 1."""
     return tuning.fold_in_users(_ratings(spark, data_dir), load(spark, data_dir, "item_factors"), 1, 0.1)
 
 
 def warm_start_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved model 1 refreshed by two least-squares sweeps on the training split."""
     return tuning.warm_start_als(_ratings(spark, data_dir), load(spark, data_dir, "item_factors"), 1, 2, 0.1, SEED)
 
 
@@ -370,42 +409,52 @@ def warm_start_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated movie: count, raters, mean, range and title."""
     return stats.movie_rating_stats(_ratings(spark, data_dir), load(spark, data_dir, "movies"))
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: count, distinct movies, mean rating, first and last rating time."""
     return stats.user_rating_stats(_ratings(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per rating value, null and NaN included, with their share."""
     return stats.rating_histogram(_ratings(spark, data_dir))
 
 
 def duplicate_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs rated more than once, with repeat, value and time statistics."""
     return stats.duplicate_ratings_report(_ratings(spark, data_dir))
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated movie ids missing from the catalog."""
     return stats.orphan_ratings(_ratings(spark, data_dir), load(spark, data_dir, "movies"))
 
 
 def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog ids with more than one distinct title."""
     return stats.catalog_conflicts(load(spark, data_dir, "movies"))
 
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, raters, movies and mean rating per UTC month."""
     return stats.monthly_activity(_ratings(spark, data_dir))
 
 
 def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 best-rated catalog movies among those with at least 50 ratings."""
     return stats.top_rated_movies(_ratings(spark, data_dir), load(spark, data_dir, "movies"))
 
 
 def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of each movie's distinct raters."""
     return stats.approx_raters_per_movie(_ratings(spark, data_dir))
 
 
 def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of each movie's median rating, with the exact count."""
     return stats.approx_median_rating_per_movie(_ratings(spark, data_dir))
 
 
@@ -417,24 +466,28 @@ def _stream_args(data_dir: str, name: str) -> dict:
 
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating lines ingested as a stream, accepted and quarantined, exactly once across restarts."""
     from reelrank.streaming import jobs as sj
 
     return sj.stream_ingest_rating_lines(spark, out_dir=new_output_dir(spark, "stream_ingest"), **_stream_args(data_dir, "rating_lines"))
 
 
 def stream_dedup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings log streamed with exact repeats dropped."""
     from reelrank.streaming import jobs as sj
 
     return sj.stream_dedup_ratings(spark, out_dir=new_output_dir(spark, "stream_dedup"), **_stream_args(data_dir, "movie_ratings"))
 
 
 def stream_daily_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count and mean rating per UTC day and movie from the ratings stream."""
     from reelrank.streaming import jobs as sj
 
     return sj.stream_daily_movie_counts(spark, out_dir=new_output_dir(spark, "stream_daily"), **_stream_args(data_dir, "movie_ratings"))
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival day: rows, rows arriving over a day late, and the largest delay."""
     from reelrank.streaming import jobs as sj
 
     return sj.stream_late_arrivals(spark, out_dir=new_output_dir(spark, "stream_late"), **_stream_args(data_dir, "movie_ratings"))
