@@ -7,7 +7,8 @@ import numpy as np
 from reelrank.functions.metrics import metric_columns
 from reelrank.operators.scoring import select_model
 from reelrank.operators.topk import top_k_by_dot
-from reelrank.plans.recommend import recommend, report_line, with_titles
+from reelrank.operators.titles import report_line
+from reelrank.plans.recommend import recommend, with_titles
 from pyspark.sql import functions as F
 
 VEC = "features ARRAY<FLOAT>"
