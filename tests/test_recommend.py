@@ -90,3 +90,19 @@ def test_select_model_rules(spark):
     assert got["largest"] == 5
     got = {r["pick"]: r["model_id"] for r in select_model(board.where("model_id < 5")).collect()}
     assert got == {"best": 1, "largest": 4}
+
+
+def test_scored_metrics_hand_case(spark):
+    from reelrank.operators.scoring import regression_metrics, score_pairs
+
+    users, items, _, _ = _hand_case(spark)
+    rows = spark.createDataFrame(
+        [(1, 10, 5.0), (1, 20, 3.0), (1, 40, 1.0), (0, 30, 3.0), (2, 10, 4.0)], "user_id BIGINT, movie_id BIGINT, rating DOUBLE"
+    )
+    scored = {(r["user_id"], r["movie_id"]): r["prediction"] for r in score_pairs(rows, users, items).collect()}
+    assert scored == {(1, 10): 4.0, (1, 20): 4.0, (1, 40): 2.0, (0, 30): 3.0, (2, 10): None}
+    m = regression_metrics(score_pairs(rows, users, items)).first()
+    assert m["n"] == 4 and abs(m["rmse"] - 0.866025) < 1e-6 and abs(m["mae"] - 0.75) < 1e-12
+    assert abs(m["r2"] - 0.625) < 1e-12
+    empty = regression_metrics(score_pairs(rows.where("user_id = 2"), users, items)).first()
+    assert empty["n"] == 0 and empty["rmse"] is None and empty["r2"] is None
