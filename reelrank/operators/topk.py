@@ -2,8 +2,9 @@
 
 Scoring every user against every candidate movie is inherent to exact top-k,
 but the (user, movie) pairs are never rows: users stream through
-``mapInPandas`` in Arrow batches, each batch is multiplied against the movie
-matrix in blocks that fit in memory, the user's rated movies are masked out
+``mapInArrow`` in Arrow batches whose list columns become numpy arrays
+without per-row Python, each batch is multiplied against the movie matrix in
+blocks that fit in memory, the user's rated movies are masked out
 and only the best ``k`` per user leave the task. This is the blocked
 matrix-product approach of MLlib's recommenders, with the exclusion of rated
 movies and a deterministic tie order (score descending, then movie id).
@@ -21,7 +22,8 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,16 +76,24 @@ def _positions(rows: np.ndarray) -> np.ndarray:
     return (np.arange(rows.size) - np.repeat(starts, lengths)).astype(np.int32)
 
 
-def _mask_rated(scores: np.ndarray, lists, ids: np.ndarray) -> None:
-    """Sets the scores of each row's rated movie ids to -inf, in place."""
-    lens = np.fromiter((0 if x is None else len(x) for x in lists), dtype=np.int64, count=len(lists))
-    if lens.sum() == 0:
+def _list_lengths(lists: pa.Array) -> np.ndarray:
+    """Length of each list entry, 0 for null entries."""
+    return pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _matrix(lists: pa.Array, rows: int) -> np.ndarray:
+    """A column of equal-length numeric lists as a (rows, k) float64 matrix."""
+    flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(rows, -1) if rows else np.zeros((0, 0))
+
+
+def _mask_rated(scores: np.ndarray, rows: np.ndarray, rated_ids: np.ndarray, ids: np.ndarray) -> None:
+    """Sets ``scores[row, column of id]`` to -inf for each (row, rated id) pair, in place."""
+    if rated_ids.size == 0:
         return
-    flat = np.concatenate([np.asarray(x, dtype=np.int64) for x in lists if x is not None and len(x)])
-    rows = np.repeat(np.arange(len(lists)), lens)
-    pos = np.searchsorted(ids, flat)
+    pos = np.searchsorted(ids, rated_ids)
     ok = pos < ids.size
-    ok[ok] = ids[pos[ok]] == flat[ok]
+    ok[ok] = ids[pos[ok]] == rated_ids[ok]
     scores[rows[ok], pos[ok]] = -np.inf
 
 
@@ -94,45 +104,45 @@ def _make_scorer(item_bc, k: int, has_rated: bool):
         if n == 0:
             return
         block = max(1, _BLOCK_CELLS // n)
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            count = batch.num_rows
+            if count == 0:
                 continue
-            users = pdf["user_id"].to_numpy(dtype=np.int64)
-            vecs = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["features"]])
-            rated = pdf["rated"].to_numpy() if has_rated else None
-            out = []
-            for lo in range(0, users.size, block):
-                hi = min(users.size, lo + block)
+            users = batch.column("user_id").to_numpy(zero_copy_only=False).astype(np.int64)
+            vecs = _matrix(batch.column("features"), count)
+            if has_rated:
+                rated = batch.column("rated")
+                lengths = _list_lengths(rated)
+                rated_ids = rated.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+                starts = np.r_[0, np.cumsum(lengths)]
+            for lo in range(0, count, block):
+                hi = min(count, lo + block)
                 scores = vecs[lo:hi] @ matrix.T
-                if rated is not None:
-                    _mask_rated(scores, rated[lo:hi], ids)
-                rows, cols, vals = _top_k_block(scores, k)
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "user_id": users[lo:hi][rows],
-                            "position": _positions(rows),
-                            "movie_id": ids[cols],
-                            "prediction": vals,
-                        }
+                if has_rated:
+                    span = lengths[lo:hi]
+                    _mask_rated(
+                        scores, np.repeat(np.arange(hi - lo), span), rated_ids[starts[lo] : starts[hi]], ids
                     )
+                rows, cols, vals = _top_k_block(scores, k)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(users[lo:hi][rows], pa.int64()),
+                        pa.array(_positions(rows), pa.int32()),
+                        pa.array(ids[cols], pa.int64()),
+                        pa.array(vals, pa.float64()),
+                    ],
+                    names=["user_id", "position", "movie_id", "prediction"],
                 )
-            if out:
-                yield pd.concat(out, ignore_index=True)
 
     return score
 
 
 def _broadcast_items(items: DataFrame):
-    pdf = items.select("movie_id", "features").toPandas()
-    pdf = pdf.sort_values("movie_id", kind="stable")
-    ids = pdf["movie_id"].to_numpy(dtype=np.int64)
-    if ids.size:
-        matrix = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["features"]])
-    else:
-        matrix = np.zeros((0, 0))
-    spark = items.sparkSession
-    return spark.sparkContext.broadcast((ids, matrix))
+    table = items.select("movie_id", "features").toArrow()
+    ids = table.column("movie_id").to_numpy().astype(np.int64)
+    matrix = _matrix(table.column("features").combine_chunks(), ids.size)
+    order = np.argsort(ids, kind="stable")
+    return items.sparkSession.sparkContext.broadcast((ids[order], matrix[order]))
 
 
 def top_k_by_dot(
@@ -173,7 +183,7 @@ def top_k_by_dot(
             scored_in = users.join(lists, "user_id", "left")
         else:
             scored_in = users
-        results.append(scored_in.mapInPandas(_make_scorer(item_bc, k, rated is not None), RESULT_SCHEMA))
+        results.append(scored_in.mapInArrow(_make_scorer(item_bc, k, rated is not None), RESULT_SCHEMA))
     if chunks == 1:
         return results[0]
     merged = results[0]

@@ -42,5 +42,5 @@ def test_bounded_outputs_use_top_n(spark, sf001):
 
 def test_recommendations_emit_no_pairs(spark, sf001):
     plan = _plan(jobs.recommend_for_requests(spark, sf001))
-    assert "MapInPandas" in plan
+    assert "MapInArrow" in plan or "PythonMapInArrow" in plan
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
