@@ -73,8 +73,9 @@ def upsert_by_batch(df: DataFrame, out_path: str, checkpoint: str) -> StreamingQ
 def latest_by_key(spark: SparkSession, out_path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The newest row per key of an :func:`upsert_by_batch` output folder.
 
-    A ``max`` over ``(batch_id, row)`` is an ordinary aggregate, so a key
-    updated in many batches is reduced map-side rather than in one task.
+    ``max_by(column, batch_id)`` per value column is a hash aggregate, so a
+    key updated in many batches is reduced map-side rather than in one task.
+    Rows sharing a key and batch id are replays of one batch, hence equal.
     """
     try:
         updates = spark.read.parquet(out_path)
@@ -82,8 +83,8 @@ def latest_by_key(spark: SparkSession, out_path: str, keys: Sequence[str], schem
         return spark.createDataFrame([], schema)
     cols = [c.split(" ")[0] for c in schema.split(", ")]
     values = [c for c in cols if c not in keys]
-    latest = updates.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).select(*cols)
+    latest = updates.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+    return latest.select(*cols)
 
 
 def run(*queries: StreamingQuery) -> None:
