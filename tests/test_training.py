@@ -175,3 +175,18 @@ def test_blocked_top_k_agrees_with_mllib(spark, ratings):
     for r in theirs:
         for pos, rec in enumerate(r["recommendations"]):
             assert abs(got[(r["user_id"], pos)] - rec["rating"]) < 1e-5
+
+
+def test_resumed_grid_ignores_unrecorded_model_folders(spark, ratings, out_dir):
+    import os
+
+    small = als.grid((2,), (0.1,), (2, 3))
+    # A stopped run's model folder that was never recorded as fitted.
+    os.makedirs(f"{out_dir}/models/0-stopped/metadata")
+    with open(f"{out_dir}/models/0-stopped/metadata/part-00000", "w") as fh:
+        fh.write("not a model")
+    board = tuning.resume_als_grid(ratings, out_dir, small).orderBy("model_id").collect()
+    assert [r["model_id"] for r in board] == [0, 1] and all(r["rmse"] is not None for r in board)
+    paths = {r["path"] for r in spark.read.parquet(f"{out_dir}/fitted").collect()}
+    assert not any(p.endswith("0-stopped") for p in paths)
+    assert os.path.isdir(f"{out_dir}/models/0-stopped")
