@@ -190,3 +190,37 @@ def test_resumed_grid_ignores_unrecorded_model_folders(spark, ratings, out_dir):
     paths = {r["path"] for r in spark.read.parquet(f"{out_dir}/fitted").collect()}
     assert not any(p.endswith("0-stopped") for p in paths)
     assert os.path.isdir(f"{out_dir}/models/0-stopped")
+
+
+def test_aggregated_als_meets_the_normal_equations(spark, ratings):
+    train, holdout = tuning.training_split(ratings)
+    users, items = als.fit_factors_by_aggregation(train, rank=3, max_iter=6, reg_param=0.1, seed=7)
+    y = {r["movie_id"]: np.array(r["features"]) for r in items.collect()}
+    x = {r["user_id"]: np.array(r["features"]) for r in users.collect()}
+    rows = [(r["user_id"], r["movie_id"], r["rating"]) for r in train.collect()]
+    want = _normal_equation_solution(rows, y, 0.1)
+    assert set(x) == set(want)
+    for u, v in want.items():
+        assert np.max(np.abs(x[u] - v)) < 1e-8
+    # Held-out accuracy beats predicting the training mean.
+    mean = np.mean([r for _, _, r in rows])
+    scored = [(r["rating"], float(x[r["user_id"]] @ y[r["movie_id"]])) for r in holdout.collect()
+              if r["user_id"] in x and r["movie_id"] in y]
+    rmse = np.sqrt(np.mean([(a - b) ** 2 for a, b in scored]))
+    base = np.sqrt(np.mean([(a - mean) ** 2 for a, _ in scored]))
+    assert rmse < base
+
+
+def test_both_training_engines_recommend_unrated_movies(spark, ratings, out_dir):
+    movies = spark.createDataFrame([(m, f"Movie {m}") for m in range(40)], "movie_id BIGINT, title STRING")
+    rated = {(r["user_id"], r["movie_id"]) for r in ratings.collect()}
+    for engine in ("mllib", "aggregate"):
+        recs = tuning.train_and_recommend_all_users(ratings, movies, f"{out_dir}/{engine}", k=5, engine=engine).collect()
+        assert recs and not any((r["user_id"], r["movie_id"]) in rated for r in recs)
+        by_user: dict = {}
+        for r in recs:
+            by_user.setdefault(r["user_id"], []).append((r["position"], r["prediction"]))
+        for rows in by_user.values():
+            rows.sort()
+            assert [p for p, _ in rows] == list(range(len(rows)))
+            assert [v for _, v in rows] == sorted((v for _, v in rows), reverse=True)
