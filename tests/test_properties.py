@@ -153,3 +153,11 @@ def test_merge_tie_breaks(spark):
         (5, 5): (2.0, hi),
         (7, 7): (0.5, 50),
     }
+
+
+def test_command_line_runs_a_job(spark, sf0001, out_dir):
+    from reelrank.__main__ import job_names, main
+
+    assert "recommend_for_requests" in job_names() and "load" not in job_names()
+    assert main(["movie_rating_stats", sf0001, f"{out_dir}/stats"], spark) == 0
+    assert spark.read.parquet(f"{out_dir}/stats").count() == jobs.movie_rating_stats(spark, sf0001).count()
