@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.metrics import is_real
 
+# The personal ratings file of the user asking for recommendations, as named in
+# rating_lines.source.
 PERSONAL_SOURCE = "personalRatings.txt"
 
 TABLES = (
