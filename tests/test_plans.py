@@ -44,3 +44,24 @@ def test_recommendations_emit_no_pairs(spark, sf001):
     plan = _plan(jobs.recommend_for_requests(spark, sf001))
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_merge_uses_hash_aggregation_only(spark, sf001):
+    from reelrank.sources import ingest
+    from reelrank.sources.tables import load
+
+    lines = load(spark, sf001, "rating_lines")
+    merged = ingest.merge_ratings(load(spark, sf001, "movie_ratings"), ingest.accepted_ratings(ingest.corpus_lines(lines)))
+    plan = _plan(merged)
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_no_row_at_a_time_python(spark, sf0001):
+    names = [
+        "read_ratings", "validate_records", "read_movies", "conform_schema", "split_ratings", "score_pairs",
+        "regression_metrics", "model_leaderboard", "cold_start_coverage", "top_k", "recommend_for_requests",
+        "movie_rating_stats", "duplicate_ratings_report", "monthly_activity", "approx_raters_per_movie",
+        "fold_in_users",
+    ]
+    for name in names:
+        assert "BatchEvalPython" not in _plan(getattr(jobs, name)(spark, sf0001)), name
