@@ -20,6 +20,10 @@ from reelrank.sources.ingest import accepted_rating_table
 from reelrank.sources.text import parse_rating_lines
 from reelrank.streaming.common import append_to_files, file_stream, latest_by_key, run, upsert_by_batch
 
+# Files per micro-batch: a large backlog is consumed in bounded batches, each
+# committed to the checkpoint, so a restart repeats at most one batch.
+DEFAULT_FILES_PER_BATCH = 1000
+
 RATING_LINES_SCHEMA = StructType(
     [StructField("line_id", LongType()), StructField("source", StringType()), StructField("value", StringType())]
 )
@@ -34,7 +38,7 @@ MOVIE_RATINGS_SCHEMA = StructType(
 )
 
 
-def stream_ingest_rating_lines(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+def stream_ingest_rating_lines(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH, file_glob: str | None = None) -> DataFrame:
     """Streams corpus rating lines into one sink partitioned by outcome.
 
     ``out_dir/lines/status=accepted`` receives typed ratings and
@@ -52,7 +56,7 @@ def stream_ingest_rating_lines(spark: SparkSession, folder: str, out_dir: str, m
 
 
 def stream_dedup_ratings(
-    spark: SparkSession, folder: str, out_dir: str, lateness: str = "7 days", max_files_per_trigger: int | None = None,
+    spark: SparkSession, folder: str, out_dir: str, lateness: str = "7 days", max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
     file_glob: str | None = None,
 ) -> DataFrame:
     """Streams the ratings log, dropping rows equal in all columns to an earlier row.
@@ -70,7 +74,7 @@ def stream_dedup_ratings(
     return spark.read.parquet(f"{out_dir}/ratings")
 
 
-def stream_daily_movie_counts(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+def stream_daily_movie_counts(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH, file_glob: str | None = None) -> DataFrame:
     """Running count and mean rating per (UTC day of rating time, movie).
 
     No watermark: a rating given long ago still updates its day, so the
@@ -88,7 +92,7 @@ def stream_daily_movie_counts(spark: SparkSession, folder: str, out_dir: str, ma
     )
 
 
-def stream_late_arrivals(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH, file_glob: str | None = None) -> DataFrame:
     """Per UTC day of arrival: rows, rows that arrived over a day after rating, largest such delay."""
     rows = file_stream(spark, folder, MOVIE_RATINGS_SCHEMA, max_files_per_trigger, file_glob)
     delay_us = F.unix_micros(F.col("arrived_at")) - F.col("rated_ts") * F.lit(1_000_000)
