@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from reelrank import jobs
@@ -85,8 +87,11 @@ def test_resumed_ingest_loads_each_line_once(spark, multi_source_dir, out_dir):
     assert quarantine.count() + final.count() == ingest.corpus_lines(lines).count()
 
 
-def test_approx_raters_within_bounds(spark, sf001):
-    ratings = load(spark, sf001, "movie_ratings")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_raters_within_bounds(spark, scale):
+    from tests.conftest import data_root
+
+    ratings = load(spark, os.path.join(data_root(), scale), "movie_ratings")
     exact = ratings.groupBy("movie_id").agg(F.countDistinct("user_id").alias("n"))
     est = stats.approx_raters_per_movie(ratings).join(exact, "movie_id", "full")
     rows = est.collect()
