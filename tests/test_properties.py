@@ -101,8 +101,13 @@ def test_approx_raters_within_bounds(spark, scale):
     assert all(e <= 0.05 for r, e in zip(rows, err) if r["n"] <= 100)
 
 
-def test_approx_median_rank_within_one_percent(spark, sf001):
-    ratings = load(spark, sf001, "movie_ratings").where("rating IS NOT NULL AND NOT isnan(rating)")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_median_rank_within_one_percent(spark, scale):
+    from tests.conftest import data_root
+
+    ratings = load(spark, os.path.join(data_root(), scale), "movie_ratings").where(
+        "rating IS NOT NULL AND NOT isnan(rating)"
+    )
     med = {r["movie_id"]: (r["median_rating"], r["n_ratings"]) for r in stats.approx_median_rating_per_movie(ratings).collect()}
     values: dict = {}
     for r in ratings.select("movie_id", "rating").collect():
