@@ -87,7 +87,7 @@ def test_resumed_ingest_loads_each_line_once(spark, multi_source_dir, out_dir):
     assert quarantine.count() + final.count() == ingest.corpus_lines(lines).count()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_approx_raters_within_bounds(spark, scale):
     from tests.conftest import data_root
 
