@@ -127,7 +127,7 @@ def rank(span: Column) -> Column:
 
 
 def secret_spans(text: Column, allowed: list[str] = ALLOWED) -> Column:
-    """A struct of two arrays of spans: ``known`` shapes, and ``added`` random strings outside them.
+    """A struct of two arrays of spans: ``known`` shapes, and ``added`` random strings that none of these covers.
 
     Spans have a kind, start, end and value. Known ones are ordered by start,
     then as assign, access, hex.
@@ -147,8 +147,8 @@ def secret_spans(text: Column, allowed: list[str] = ALLOWED) -> Column:
     keyed = F.array_sort(F.transform(known, lambda x: F.struct(x["start"].alias("s"), rank(x).alias("r"), x.alias("span"))))
 
     def add(known: Column) -> Column:
-        apart = lambda x: ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-        added = F.when(has_run, F.filter(_random_strings(text, allowed), apart))
+        new = lambda x: ~F.exists(known, lambda k: (k["start"] <= x["start"]) & (x["end"] <= k["end"]))
+        added = F.when(has_run, F.filter(_random_strings(text, allowed), new))
         return F.struct(known.alias("known"), F.coalesce(added, none).alias("added"))
 
     return _let(F.transform(keyed, lambda x: x["span"]), add)
