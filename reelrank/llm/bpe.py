@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,9 +55,14 @@ class Codec:
             raise ValueError("token ids must follow the order of the merges")
         self.leaf_chars = leaf_chars
         self.words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.piece = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self._ranks = ranks
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
+    @cached_property
+    def piece(self) -> tiktoken.Encoding:
+        """Merges a text as a single piece; built only where a long piece turns up."""
+        return tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=self._ranks, special_tokens={})
+
     def encode(self, text: str | None) -> list[int]:
         if not text:
             return []

@@ -29,6 +29,8 @@ PASSAGE_BYTES = 512
 # Labelled documents that the network is fitted on, at most.
 SAMPLE_DOCUMENTS = 4000
 ACCEPT_SCORE = 0.7
+# Texts whose bytes are expanded into arrays at a time.
+PART_ROWS = 200
 
 # Kinds of characters; what stands in none of them is a byte of a non-ASCII character.
 _KINDS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".?!", b",;:'\"()-", b"#$%&*+/<=>@[\\]^_`{|}~"]
@@ -147,7 +149,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
         model = AttentionModel.random()
         model.fitted = False
         return model
-    return fit(*passages(rows["text"].combine_chunks()), rows["quality"].to_numpy().astype(float))
+    parts = [passages(b["text"]) for b in rows.to_batches(max_chunksize=PART_ROWS)]  # working memory for a few texts at a time
+    first = np.cumsum(np.concatenate([[0], *(np.diff(f) for _, f in parts)]))
+    return fit(np.concatenate([x for x, _ in parts]), first, rows["quality"].to_numpy().astype(float))
 
 
 def score_documents(docs: DataFrame, model: AttentionModel, column: str = "score", at_least: float = 0.0) -> DataFrame:
@@ -155,8 +159,8 @@ def score_documents(docs: DataFrame, model: AttentionModel, column: str = "score
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, PART_ROWS):
+                part = batch.slice(at, PART_ROWS)
                 scores = model.score(*passages(part["text"]))
                 out = pa.RecordBatch.from_arrays([*part.columns, pa.array(scores.astype(float))], [*part.schema.names, column])
                 yield out.filter(pa.array(scores >= at_least)) if at_least else out

@@ -20,8 +20,8 @@ SPACES = b" \t\n\x0b\x0c\r"
 # Every ASCII character that is neither a digit nor a letter.
 NON_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
-# Bytes handled at a time; bounds the working memory of a task to some tens of MB.
-BLOCK_BYTES = 1 << 20
+# Bytes handled at a time; bounds the working memory of a task to some MB.
+BLOCK_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so powers of it have inverses modulo 2^64
 
