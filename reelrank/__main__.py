@@ -1,6 +1,6 @@
 """Runs one job and writes its result as a new Parquet table.
 
-    python -m reelrank <job> <data_dir> <out_path>
+    python -m reelrank <job> <data_dir> <out_path> [--run-dir <folder>]
 
 Cluster settings come from ``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``.
 
@@ -34,9 +34,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir")
     parser.add_argument("out_path")
+    parser.add_argument("--run-dir", help="folder that keeps a resumable job's progress; name it again to resume")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    if args.run_dir and "run_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no progress")
+    options = {"run_dir": args.run_dir} if args.run_dir else {}
     spark = spark or SparkSession.builder.appName(f"reelrank-{args.job}").getOrCreate()
-    getattr(jobs, args.job)(spark, args.data_dir).write.mode("errorifexists").parquet(args.out_path)
+    job(spark, args.data_dir, **options).write.mode("errorifexists").parquet(args.out_path)
     return 0
 
 

@@ -111,9 +111,9 @@ def merge_catalog_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resume_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_rating_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Corpus files loaded one source at a time, resumable after a stop without duplicates."""
-    return ingest.resume_rating_ingest(load(spark, data_dir, "rating_lines"), new_output_dir(spark, "resume_rating_ingest"))
+    return ingest.resume_rating_ingest(load(spark, data_dir, "rating_lines"), run_dir or new_output_dir(spark, "resume_rating_ingest"))
 
 
 def strict_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,12 @@ def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's hold-out RMSE and MAE, ranked."""
     uf, itf = _factors(spark, data_dir)
-    return scoring.model_leaderboard(_holdout(spark, data_dir), uf, itf)
+    return scoring.model_leaderboard(_holdout(spark, data_dir), uf, itf).drop("mse", "r2")
+
+
+def model_leaderboard_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved models ranked by hold-out MSE, MAE and R squared."""
+    return scoring.rank_by_each_metric(scoring.model_leaderboard(_holdout(spark, data_dir), *_factors(spark, data_dir)))
 
 
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,9 +344,9 @@ def als_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.als_grid(_ratings(spark, data_dir), new_output_dir(spark, "als_grid"), seed=SEED)
 
 
-def resume_als_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_als_grid(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Grid tuning that a restart resumes without refitting or re-evaluating finished models."""
-    return tuning.resume_als_grid(_ratings(spark, data_dir), new_output_dir(spark, "resume_als_grid"), seed=SEED)
+    return tuning.resume_als_grid(_ratings(spark, data_dir), run_dir or new_output_dir(spark, "resume_als_grid"), seed=SEED)
 
 
 def recommend_for_you(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,32 +467,32 @@ def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _stream_args(data_dir: str, name: str) -> dict:
-    return {"folder": data_dir.rstrip("/"), "file_glob": f"{name}.parquet"}
+    return {"folder": f"{data_dir.rstrip('/')}/{name}.parquet*"}
 
 
-def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_rating_lines(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rating lines ingested as a stream, accepted and quarantined, exactly once across restarts."""
     from reelrank.streaming import jobs as sj
 
-    return sj.stream_ingest_rating_lines(spark, out_dir=new_output_dir(spark, "stream_ingest"), **_stream_args(data_dir, "rating_lines"))
+    return sj.stream_ingest_rating_lines(spark, out_dir=run_dir or new_output_dir(spark, "stream_ingest"), **_stream_args(data_dir, "rating_lines"))
 
 
-def stream_dedup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_ratings(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The ratings log streamed with exact repeats dropped."""
     from reelrank.streaming import jobs as sj
 
-    return sj.stream_dedup_ratings(spark, out_dir=new_output_dir(spark, "stream_dedup"), **_stream_args(data_dir, "movie_ratings"))
+    return sj.stream_dedup_ratings(spark, out_dir=run_dir or new_output_dir(spark, "stream_dedup"), **_stream_args(data_dir, "movie_ratings"))
 
 
-def stream_daily_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_movie_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running count and mean rating per UTC day and movie from the ratings stream."""
     from reelrank.streaming import jobs as sj
 
-    return sj.stream_daily_movie_counts(spark, out_dir=new_output_dir(spark, "stream_daily"), **_stream_args(data_dir, "movie_ratings"))
+    return sj.stream_daily_movie_counts(spark, out_dir=run_dir or new_output_dir(spark, "stream_daily"), **_stream_args(data_dir, "movie_ratings"))
 
 
-def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per UTC arrival day: rows, rows arriving over a day late, and the largest delay."""
     from reelrank.streaming import jobs as sj
 
-    return sj.stream_late_arrivals(spark, out_dir=new_output_dir(spark, "stream_late"), **_stream_args(data_dir, "movie_ratings"))
+    return sj.stream_late_arrivals(spark, out_dir=run_dir or new_output_dir(spark, "stream_late"), **_stream_args(data_dir, "movie_ratings"))

@@ -68,14 +68,13 @@ def split_ratings(ratings: DataFrame, seed: int = 42, train_percent: int = 80) -
 
 
 def random_split_ratings(ratings: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42) -> DataFrame:
-    """Adds ``split``: the index of the weight range a seeded uniform draw falls in.
+    """Adds ``split``: the index of the weight range a row's draw falls in.
 
-    Like ``DataFrame.randomSplit`` each row is drawn independently, but all
-    parts come back as one DataFrame, in one pass over the input. For an
-    unchanged input read the same way the draw, and so the split, repeats.
+    The draw is a hash of the row's values and the seed, so the split is the
+    same for any file layout and cluster. Exact repeats share a side.
     """
     total = float(sum(weights))
-    draw = F.rand(seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *ratings.columns), F.lit(1 << 30)) / F.lit(1 << 30)
     bounds = []
     acc = 0.0
     for w in weights[:-1]:

@@ -9,6 +9,8 @@ skewed user (such as a shared guest account) across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def preview_predictions(scored: DataFrame, n: int = 50) -> DataFrame:
 def model_leaderboard(holdout: DataFrame, user_factors: DataFrame, item_factors: DataFrame, metric: str = "rmse") -> DataFrame:
     """Every model of ``user_factors`` evaluated on the same hold-out rows.
 
-    Columns ``model_id, rank, n, rmse, mae, position``; ``position`` orders
+    Columns ``model_id, rank, n, rmse, mae, mse, r2, position``; ``position`` orders
     models best first by ``metric`` (ties to the lower model id), from 0.
     Cold-start rows are dropped per model. All models are scored in one pass:
     each hold-out row meets the vectors of every model through the joins.
@@ -95,10 +97,26 @@ def model_leaderboard(holdout: DataFrame, user_factors: DataFrame, item_factors:
     # One row per model: a handful of rows, so the global window is cheap.
     w = Window.orderBy(direction(F.when(is_real(F.col(metric)), F.col(metric))), F.asc("model_id"))
     return board.withColumn("position", (F.row_number().over(w) - 1).cast("int")).select(
-        F.col("model_id").cast("int").alias("model_id"), "rank", "n", "rmse", "mae", "position"
+        F.col("model_id").cast("int").alias("model_id"), "rank", "n", "rmse", "mae", "mse", "r2", "position"
     )
 
 
+def rank_by_each_metric(leaderboard: DataFrame, metrics: Sequence[str] = ("mse", "mae", "r2")) -> DataFrame:
+    """``metric, position, model_id, value``: the models ranked by each metric, best first.
+
+    Ties go to the lower model id; a metric that is null or NaN gives null
+    and comes last.
+    """
+    values = [F.when(is_real(F.col(m)), F.col(m)) for m in metrics]
+    entries = [
+        F.struct(F.lit(m).alias("metric"), v.alias("value"), (-v if LARGER_IS_BETTER[m] else v).alias("cost"))
+        for m, v in zip(metrics, values)
+    ]
+    rows = leaderboard.select("model_id", F.inline(F.array(*entries)))
+    best_first = Window.partitionBy("metric").orderBy(F.asc_nulls_last("cost"), "model_id")
+    return rows.select("metric", (F.row_number().over(best_first) - 1).cast("int").alias("position"), "model_id", "value")
+
+
 def select_model(leaderboard: DataFrame, metric: str = "rmse") -> DataFrame:
     """Two rows, ``pick, model_id, <metric>``.
 

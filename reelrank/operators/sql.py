@@ -111,6 +111,28 @@ SELECT CAST(r.model_id AS INTEGER) AS model_id, r.rank, CAST(coalesce(p.n, 0) AS
 FROM ranks r LEFT JOIN per_model p USING (model_id)
 """
 
+# The saved models ranked by MSE, MAE and R squared.
+MODELS_BY_METRIC = f"""
+WITH scored AS (
+  SELECT u.model_id, h.rating, {_DOT} AS prediction
+  FROM ({_HOLDOUT}) h
+  JOIN ({_all_vectors('user_factors', 'user_id')}) u ON u.user_id = h.user_id
+  JOIN ({_all_vectors('item_factors', 'movie_id')}) i ON i.movie_id = h.movie_id AND i.model_id = u.model_id
+), per_model AS (
+  SELECT model_id, avg((rating - prediction) * (rating - prediction)) AS mse, avg(abs(rating - prediction)) AS mae,
+         1 - sum((rating - prediction) * (rating - prediction)) / nullif(count(*) * var_pop(rating), 0) AS r2
+  FROM scored WHERE NOT isnan(prediction) GROUP BY model_id
+), long AS (
+  SELECT m.model_id, v.metric, CASE v.metric WHEN 'mse' THEN mse WHEN 'mae' THEN mae ELSE r2 END AS value
+  FROM (SELECT DISTINCT model_id FROM user_factors) m LEFT JOIN per_model p USING (model_id),
+       (VALUES ('mse'), ('mae'), ('r2')) v(metric)
+)
+SELECT metric, CAST(row_number() OVER (
+         PARTITION BY metric ORDER BY CASE WHEN metric = 'r2' THEN -value ELSE value END NULLS LAST, model_id) - 1 AS INTEGER) AS position,
+       CAST(model_id AS INTEGER) AS model_id, value
+FROM long
+"""
+
 # The corrected (lowest RMSE) and literal (largest RMSE) model choices.
 SELECTED_MODELS = f"""
 WITH b AS ({MODEL_LEADERBOARD})

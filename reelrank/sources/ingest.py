@@ -14,10 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reelrank.functions.metrics import is_real
-from reelrank.sources.tables import PERSONAL_SOURCE
+from reelrank.sources.tables import PERSONAL_SOURCE, read_if_written
 from reelrank.sources.text import parse_movie_lines, parse_rating_lines, rows_where, valid_ratings
 
 ACCEPTED_RATING_COLUMNS = ("line_id", "source", "user_id", "movie_id", "rating", "rated_ts")
@@ -64,9 +63,8 @@ def read_outcome(spark: SparkSession, path: str, status: str, columns: list[str]
     The table root is read and the partition filtered (only that folder is
     listed), so a streaming sink's commit log decides which files count.
     """
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
+    table = read_if_written(spark, path)
+    if table is None:
         return spark.createDataFrame([], schema)
     return table.where(F.col("status") == status).select(*columns)
 
@@ -196,11 +194,8 @@ def merge_catalog_update(movies: DataFrame, movie_lines: DataFrame, out_dir: str
 
 def _loaded_attempts(spark: SparkSession, progress_dir: str) -> dict[str, str]:
     """Recorded sources and the folder of the attempt that loaded each."""
-    try:
-        rows = spark.read.parquet(progress_dir).select("source", "attempt").collect()
-    except AnalysisException:
-        return {}
-    return {r["source"]: r["attempt"] for r in rows}
+    progress = read_if_written(spark, progress_dir)
+    return {r["source"]: r["attempt"] for r in progress.select("source", "attempt").collect()} if progress else {}
 
 
 def resume_rating_ingest(rating_lines: DataFrame, out_dir: str, max_sources: int | None = None) -> DataFrame:

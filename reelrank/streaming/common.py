@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+
+from reelrank.sources.tables import read_if_written
 
 
 def file_stream(
@@ -25,16 +26,13 @@ def file_stream(
     folder: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """A streaming DataFrame over the Parquet files in ``folder``.
 
-    ``file_glob`` limits the stream to matching file names, so a table kept
-    as one file beside others can be streamed from its folder.
+    ``folder`` may be a pattern: ``<table>.parquet*`` reads a table that is
+    kept as one file and one that is a folder of part files.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -77,9 +75,8 @@ def latest_by_key(spark: SparkSession, out_path: str, keys: Sequence[str], schem
     key updated in many batches is reduced map-side rather than in one task.
     Rows sharing a key and batch id are replays of one batch, hence equal.
     """
-    try:
-        updates = spark.read.parquet(out_path)
-    except AnalysisException:
+    updates = read_if_written(spark, out_path)
+    if updates is None:
         return spark.createDataFrame([], schema)
     cols = [c.split(" ")[0] for c in schema.split(", ")]
     values = [c for c in cols if c not in keys]

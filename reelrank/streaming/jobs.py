@@ -1,7 +1,6 @@
 """Streaming jobs: line ingest, exact-repeat removal and running daily reports.
 
-Each job reads the Parquet files of its table in a folder (optionally only
-the names matching ``file_glob``) as a file stream, runs until all available input
+Each job reads the Parquet files of its table in a folder as a file stream, runs until all available input
 is consumed, and returns its result table read back. Re-running with the
 same output folder resumes from the checkpoint: consumed files are not read
 again and committed output is not written twice.
@@ -15,7 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from reelrank.functions.metrics import is_real
 from reelrank.operators.stats import MICROS_PER_DAY, utc_day_of_epoch_seconds, utc_day_of_timestamp
-from reelrank.sources.tables import PERSONAL_SOURCE
+from reelrank.sources.tables import PERSONAL_SOURCE, read_if_written
 from reelrank.sources.ingest import accepted_rating_table
 from reelrank.sources.text import parse_rating_lines
 from reelrank.streaming.common import append_to_files, file_stream, latest_by_key, run, upsert_by_batch
@@ -38,14 +37,14 @@ MOVIE_RATINGS_SCHEMA = StructType(
 )
 
 
-def stream_ingest_rating_lines(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH, file_glob: str | None = None) -> DataFrame:
+def stream_ingest_rating_lines(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Streams corpus rating lines into one sink partitioned by outcome.
 
     ``out_dir/lines/status=accepted`` receives typed ratings and
     ``status=rejected`` the raw lines with their reason; each line is parsed
     once and written once, exactly once across restarts.
     """
-    lines = file_stream(spark, folder, RATING_LINES_SCHEMA, max_files_per_trigger, file_glob)
+    lines = file_stream(spark, folder, RATING_LINES_SCHEMA, max_files_per_trigger)
     parsed = parse_rating_lines(lines.where(F.col("source") != PERSONAL_SOURCE), keep=("line_id", "source"))
     rejected = F.col("reason").isNotNull()
     tagged = parsed.withColumn("value", F.when(rejected, F.col("value"))).withColumn(
@@ -56,31 +55,38 @@ def stream_ingest_rating_lines(spark: SparkSession, folder: str, out_dir: str, m
 
 
 def stream_dedup_ratings(
-    spark: SparkSession, folder: str, out_dir: str, lateness: str = "7 days", max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
-    file_glob: str | None = None,
+    spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """Streams the ratings log, dropping rows equal in all columns to an earlier row.
 
-    Exact repeats share ``arrived_at``, so it is part of the key and the
-    watermark on it lets the operator forget keys once no repeat can still
-    arrive; ``lateness`` bounds how far out of ``arrived_at`` order rows may
-    come.
+    Rows may come in any order and however late. Exact repeats share
+    ``arrived_at``, so a batch is compared only with written rows from its own
+    range of arrival times, which the file statistics select. A batch that
+    runs again after a failure finds its own rows written and adds nothing.
     """
-    rows = file_stream(spark, folder, MOVIE_RATINGS_SCHEMA, max_files_per_trigger, file_glob)
-    distinct = rows.withWatermark("arrived_at", lateness).dropDuplicates(
-        ["user_id", "movie_id", "rating", "rated_ts", "arrived_at"]
-    )
-    run(append_to_files(distinct, f"{out_dir}/ratings", f"{out_dir}/_checkpoints/ratings"))
-    return spark.read.parquet(f"{out_dir}/ratings")
+    path, columns = f"{out_dir}/ratings", MOVIE_RATINGS_SCHEMA.fieldNames()
+
+    def add_new_rows(batch: DataFrame, _: int) -> None:
+        rows, earlier = batch.distinct(), read_if_written(batch.sparkSession, path)
+        if earlier is not None:
+            first, last = batch.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+            seen = earlier.where(F.col("arrived_at").between(first, last) | F.col("arrived_at").isNull())
+            rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in columns], "left_anti")
+        rows.write.mode("append").parquet(path)
+
+    stream = file_stream(spark, folder, MOVIE_RATINGS_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(add_new_rows)
+    run(stream.option("checkpointLocation", f"{out_dir}/_checkpoints/ratings").trigger(availableNow=True).start())
+    written = read_if_written(spark, path)
+    return spark.createDataFrame([], MOVIE_RATINGS_SCHEMA) if written is None else written
 
 
-def stream_daily_movie_counts(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH, file_glob: str | None = None) -> DataFrame:
+def stream_daily_movie_counts(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Running count and mean rating per (UTC day of rating time, movie).
 
     No watermark: a rating given long ago still updates its day, so the
     state keeps one entry per (day, movie) seen.
     """
-    rows = file_stream(spark, folder, MOVIE_RATINGS_SCHEMA, max_files_per_trigger, file_glob)
+    rows = file_stream(spark, folder, MOVIE_RATINGS_SCHEMA, max_files_per_trigger)
     counts = (
         rows.where(F.col("rated_ts").isNotNull() & is_real(F.col("rating")))
         .groupBy(utc_day_of_epoch_seconds(F.col("rated_ts")).alias("day"), "movie_id")
@@ -92,9 +98,9 @@ def stream_daily_movie_counts(spark: SparkSession, folder: str, out_dir: str, ma
     )
 
 
-def stream_late_arrivals(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH, file_glob: str | None = None) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Per UTC day of arrival: rows, rows that arrived over a day after rating, largest such delay."""
-    rows = file_stream(spark, folder, MOVIE_RATINGS_SCHEMA, max_files_per_trigger, file_glob)
+    rows = file_stream(spark, folder, MOVIE_RATINGS_SCHEMA, max_files_per_trigger)
     delay_us = F.unix_micros(F.col("arrived_at")) - F.col("rated_ts") * F.lit(1_000_000)
     late = F.col("rated_ts").isNotNull() & (delay_us > F.lit(MICROS_PER_DAY))
     report = rows.groupBy(utc_day_of_timestamp(F.col("arrived_at")).alias("day")).agg(

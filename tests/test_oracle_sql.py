@@ -36,6 +36,7 @@ CASES = {
     "regression_metrics": operator_sql.HOLDOUT_METRICS,
     "preview_predictions": operator_sql.PREDICTION_PREVIEW,
     "model_leaderboard": operator_sql.MODEL_LEADERBOARD,
+    "model_leaderboard_by_metric": operator_sql.MODELS_BY_METRIC,
     "select_model": operator_sql.SELECTED_MODELS,
     "cold_start_coverage": operator_sql.COLD_START_COVERAGE,
     "top_k": plan_sql.USER0_TOP_K,

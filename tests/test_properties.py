@@ -87,6 +87,14 @@ def test_resumed_ingest_loads_each_line_once(spark, multi_source_dir, out_dir):
     assert quarantine.count() + final.count() == ingest.corpus_lines(lines).count()
 
 
+def test_random_split_ignores_the_file_layout(spark, sf0001):
+    from reelrank.operators.prepare import random_split_ratings
+
+    ratings = load(spark, sf0001, "movie_ratings")
+    split = lambda df: sorted(map(str, random_split_ratings(df).collect()))
+    assert split(ratings) == split(ratings.repartition(7))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_approx_raters_within_bounds(spark, scale):
     from tests.conftest import data_root

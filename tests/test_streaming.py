@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelrank import jobs
 from reelrank.operators.stats import utc_day_of_epoch_seconds, utc_day_of_timestamp
 from reelrank.sources.tables import load
 from reelrank.streaming import jobs as sj
@@ -66,3 +67,22 @@ def test_running_aggregates_over_batches_and_restart(spark, sf0001, out_dir):
 
     want_dedup = ratings.distinct()
     assert_same_rows(got_dedup.select(*want_dedup.columns).collect(), want_dedup.collect())
+
+
+def test_repeats_go_in_any_order_and_across_a_restart(spark, odd, out_dir):
+    parts = _write_parts(load(spark, odd, "movie_ratings"), f"{out_dir}/parts", 6)
+    want = load(spark, odd, "movie_ratings").distinct()
+    for i, part in enumerate(reversed(parts)):  # newest first, each run resuming the one before
+        _stage(spark, [part], f"{out_dir}/in")
+        got = sj.stream_dedup_ratings(spark, f"{out_dir}/in", f"{out_dir}/dedup", max_files_per_trigger=1)
+    assert_same_rows(got.select(*want.columns).collect(), want.collect())
+
+
+def test_streams_read_tables_of_many_files_and_resume(spark, sf0001, out_dir):
+    for name in ("movie_ratings", "rating_lines"):
+        load(spark, sf0001, name).repartition(3).write.parquet(f"{out_dir}/{name}.parquet")
+    for job in (jobs.stream_ingest_rating_lines, jobs.stream_dedup_ratings, jobs.stream_daily_movie_counts, jobs.stream_late_arrivals):
+        run_dir = f"{out_dir}/{job.__name__}"
+        want = job(spark, sf0001).count()
+        assert want > 0 and job(spark, out_dir, run_dir).count() == want
+        assert job(spark, out_dir, run_dir).count() == want
