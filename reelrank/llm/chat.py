@@ -51,7 +51,7 @@ class Layout:
         if self.messages:
             fields |= {self.messages, f"{self.messages}[].{self.role}", f"{self.messages}[].{self.text}"}
         absent = [set(c) for n in range(len(self.optional) + 1) for c in combinations(self.optional, n)]
-        return {fingerfoundof(fields - a) for a in absent}
+        return {fingerprint_of(fields - a) for a in absent}
 
     def read(self, record: dict) -> list[tuple[str, str]]:
         turns = [(role, [record[f] for f in names if f in record]) for role, names in self.turns]
@@ -85,7 +85,7 @@ def field_paths(value: object, path: str = "") -> Iterator[str]:
             yield from field_paths(item, f"{path}[]")
 
 
-def fingerfoundof(paths: set[str]) -> str:
+def fingerprint_of(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
@@ -145,7 +145,7 @@ def format_records(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, re
         for batch in batches:
             rows: list[tuple] = []
             for value in map(_object, batch[record].to_pylist()):
-                found = fingerfoundof(set(field_paths(value))) if value is not None else None
+                found = fingerprint_of(set(field_paths(value))) if value is not None else None
                 layout = mappings.get(found)
                 if layout is None and value is not None and not any(value.values()):  # an empty list has no items to tell it by
                     layout = next((x for x in layouts if set(value) == {x.messages}), None)
