@@ -112,7 +112,7 @@ def merge_catalog_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_rating_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Corpus files loaded one source at a time, resumable after a stop without duplicates."""
+    """Corpus files loaded in groups, resumable after a stop without duplicates."""
     return ingest.resume_rating_ingest(load(spark, data_dir, "rating_lines"), run_dir or new_output_dir(spark, "resume_rating_ingest"))
 
 

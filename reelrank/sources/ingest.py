@@ -72,7 +72,6 @@ def read_outcome(spark: SparkSession, path: str, status: str, columns: list[str]
 RATING_SCHEMA = "line_id BIGINT, source STRING, user_id INT, movie_id INT, rating DOUBLE, rated_ts BIGINT"
 RATING_REJECT_SCHEMA = "line_id BIGINT, source STRING, value STRING, reason STRING"
 MOVIE_SCHEMA = "line_id BIGINT, movie_id INT, title STRING, genres STRING"
-MOVIE_REJECT_SCHEMA = "line_id BIGINT, value STRING, reason STRING"
 
 
 def accepted_rating_table(spark: SparkSession, path: str) -> DataFrame:
@@ -192,66 +191,58 @@ def merge_catalog_update(movies: DataFrame, movie_lines: DataFrame, out_dir: str
     return spark.read.parquet(f"{out_dir}/catalog")
 
 
-def _loaded_attempts(spark: SparkSession, progress_dir: str) -> dict[str, str]:
-    """Recorded sources and the folder of the attempt that loaded each."""
-    progress = read_if_written(spark, progress_dir)
-    return {r["source"]: r["attempt"] for r in progress.select("source", "attempt").collect()} if progress else {}
+def resume_rating_ingest(
+    rating_lines: DataFrame, out_dir: str, max_sources: int | None = None, group_sources: int = 1000
+) -> DataFrame:
+    """Loads the corpus files in groups, resumable after a stop.
 
-
-def resume_rating_ingest(rating_lines: DataFrame, out_dir: str, max_sources: int | None = None) -> DataFrame:
-    """Loads the corpus files one source at a time, resumable after a stop.
-
-    Each attempt at a source writes its accepted rows and rejects into a
-    folder of its own; only after both writes finish is the (source,
-    attempt) pair appended to ``progress``. A restart skips recorded
-    sources and loads the others in new attempt folders, so a source that
-    was stopped half-way is loaded again without its partial files ever
-    being read: readers follow ``progress``, not the folder listing.
-    Nothing is deleted. ``max_sources`` stops after that many sources (a
-    planned stop); the table returned holds what is loaded so far.
+    Each attempt parses and writes up to ``group_sources`` files in one job,
+    into a partition of its own under ``attempts``; only after that write
+    finishes are its (source, attempt) pairs appended to ``progress``. A
+    restart skips recorded sources and loads the others in new attempts, so
+    the partial files of a stopped attempt are never read: readers follow
+    ``progress``, not the folder listing. Nothing is deleted.
+    ``max_sources`` stops after that many sources (a planned stop); the table
+    returned holds what is loaded so far.
     """
     spark = rating_lines.sparkSession
-    progress = f"{out_dir}/progress"
-    done = _loaded_attempts(spark, progress)
     lines = corpus_lines(rating_lines)
-    # One name per file: a short list, not the data.
-    sources = sorted(r["source"] for r in lines.select("source").distinct().collect())
-    loaded = 0
-    for source in sources:
-        if source in done:
-            continue
-        if max_sources is not None and loaded >= max_sources:
+    left = max_sources
+    while left is None or left > 0:
+        pending = lines.select("source").distinct()
+        done = read_if_written(spark, f"{out_dir}/progress")
+        if done is not None:
+            pending = pending.join(done, "source", "left_anti")
+        size = group_sources if left is None else min(group_sources, left)
+        names = [r["source"] for r in pending.orderBy("source").limit(size).collect()]  # the names of one group
+        if not names:
             break
-        attempt = f"{out_dir}/attempts/{uuid.uuid4().hex}"
-        parsed = parse_rating_lines(lines.where(F.col("source") == source), keep=("line_id", "source"))
-        write_outcomes(parsed, f"{attempt}/lines")
-        spark.createDataFrame([(source, attempt)], "source STRING, attempt STRING").write.mode("append").parquet(progress)
-        done[source] = attempt
-        loaded += 1
+        attempt = f"run-{uuid.uuid4().hex}"
+        parsed = parse_rating_lines(lines.where(F.col("source").isin(names)), keep=("line_id", "source"))
+        write_outcomes(parsed, f"{out_dir}/attempts/attempt={attempt}")
+        recorded = spark.createDataFrame([(n, attempt) for n in names], "source STRING, attempt STRING")
+        recorded.coalesce(1).write.mode("append").parquet(f"{out_dir}/progress")
+        left = None if left is None else left - len(names)
     return loaded_ratings(spark, out_dir)
 
 
+def _recorded(spark: SparkSession, out_dir: str, status: str, columns: list[str], schema: str) -> DataFrame:
+    """One outcome of the recorded attempts, in one read however many there were."""
+    progress = read_if_written(spark, f"{out_dir}/progress")
+    if progress is None:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(f"{out_dir}/attempts").where(F.col("status") == status)
+    return rows.join(progress, ["source", "attempt"], "left_semi").select(*columns)
+
+
 def loaded_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The accepted rows of the recorded attempts of :func:`resume_rating_ingest`."""
-    attempts = sorted(_loaded_attempts(spark, f"{out_dir}/progress").values())
-    if not attempts:
-        return spark.createDataFrame(
-            [], "line_id BIGINT, source STRING, user_id INT, movie_id INT, rating DOUBLE, rated_ts BIGINT"
-        )
-    parts = [accepted_rating_table(spark, f"{a}/lines") for a in attempts]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return _recorded(spark, out_dir, "accepted", list(ACCEPTED_RATING_COLUMNS), RATING_SCHEMA)
 
 
 def loaded_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected lines of the recorded attempts of :func:`resume_rating_ingest`."""
-    attempts = sorted(_loaded_attempts(spark, f"{out_dir}/progress").values())
-    out = spark.createDataFrame([], RATING_REJECT_SCHEMA)
-    for a in attempts:
-        out = out.unionByName(rating_quarantine(spark, f"{a}/lines"))
-    return out
+    return _recorded(spark, out_dir, "rejected", ["line_id", "source", "value", "reason"], RATING_REJECT_SCHEMA)
 
 
 class MalformedLineError(ValueError):

@@ -76,7 +76,7 @@ def test_resumed_ingest_loads_each_line_once(spark, multi_source_dir, out_dir):
     # A run that died half-way through the next source: files written, never recorded.
     if len(sources) > 1:
         half = ingest.accepted_ratings(lines.where(F.col("source") == sources[1])).limit(10)
-        half.withColumn("status", F.lit("accepted")).write.partitionBy("status").parquet(f"{out_dir}/attempts/stopped/lines")
+        half.withColumn("status", F.lit("accepted")).write.partitionBy("status").parquet(f"{out_dir}/attempts/attempt=stopped")
     final = ingest.resume_rating_ingest(lines, out_dir)
     want = ingest.accepted_ratings(ingest.corpus_lines(lines))
     assert final.count() == want.count()
@@ -87,6 +87,19 @@ def test_resumed_ingest_loads_each_line_once(spark, multi_source_dir, out_dir):
     assert quarantine.count() + final.count() == ingest.corpus_lines(lines).count()
 
 
+def test_resumed_ingest_of_many_sources(spark, out_dir):
+    # Made-up files, one valid and one malformed line each.
+    n = 300
+    rows = [(2 * i + k, f"r-{i:03}.dat", v) for i in range(n) for k, v in enumerate([f"{i}::2::3.5::100", f"{i}::x::3::200"])]
+    lines = spark.createDataFrame(rows, "line_id BIGINT, source STRING, value STRING")
+    assert ingest.resume_rating_ingest(lines, out_dir, max_sources=120, group_sources=50).count() == 120
+    loaded = ingest.resume_rating_ingest(lines, out_dir, group_sources=100)
+    assert sorted(r["user_id"] for r in loaded.collect()) == list(range(n))
+    assert {(r["value"], r["reason"]) for r in ingest.loaded_quarantine(spark, out_dir).collect()} == {
+        (f"{i}::x::3::200", "bad_movie_id") for i in range(n)
+    }
+
+
 def test_random_split_ignores_the_file_layout(spark, sf0001):
     from reelrank.operators.prepare import random_split_ratings
 
