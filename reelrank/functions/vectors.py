@@ -4,10 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: Column, right: Column) -> Column:
-    """Dot product of two arrays in DOUBLE; null when either array is null.
+def dot(left: Column, right: Column, longest: int | None = None) -> Column:
+    """Dot product of two arrays in DOUBLE; null when either array is null or their lengths differ.
 
-    Elements are multiplied pairwise and summed left to right.
+    Elements are multiplied pairwise and summed left to right. Where no array
+    has more than ``longest`` elements, the sum is written out term by term,
+    which Spark compiles, while it interprets functions over arrays.
     """
+    if longest is not None:
+        total = F.when(F.size(left) == F.size(right), F.lit(0.0))
+        for i in range(longest):
+            term = F.get(left, F.lit(i)).cast("double") * F.get(right, F.lit(i)).cast("double")
+            total = total + F.when(F.size(left) > i, term).otherwise(F.lit(0.0))
+        return total
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
     return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)

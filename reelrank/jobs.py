@@ -24,6 +24,7 @@ from reelrank.sources.tables import load, rating_at_least, usable
 from reelrank.sources.text import (
     parse_movie_lines,
     parse_rating_lines,
+    read_lines,
     rejected_lines,
     valid_movies,
     valid_ratings,
@@ -393,6 +394,24 @@ def recommend_from_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommend_from_home_folder(spark: SparkSession, home_dir: str) -> DataFrame:
+    """The main job on a folder of text files (``ratings.dat``, ``movies.dat``, ``personalRatings.txt``) instead of tables."""
+
+    def ratings(name: str) -> DataFrame:
+        return valid_ratings(parse_rating_lines(read_lines(spark, f"{home_dir}/{name}"), keep=()), keep=())
+
+    movies = valid_movies(parse_movie_lines(read_lines(spark, f"{home_dir}/movies.dat"), keep=()), ("movie_id", "title"))
+    return tuning.recommend_for_you(
+        ratings("ratings.dat"),
+        ratings("personalRatings.txt"),
+        movies,
+        new_output_dir(spark, "recommend_from_home_folder"),
+        TARGET_USER,
+        seed=SEED,
+        k=TOP_K,
+    )
+
+
 def train_and_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model on all usable ratings and every user's top 50 unrated catalog movies."""
     return tuning.train_and_recommend_all_users(

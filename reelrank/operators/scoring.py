@@ -38,6 +38,11 @@ def all_model_vectors(factors: DataFrame, id_col: str) -> DataFrame:
     return factors.select("model_id", id_col, "features").distinct()
 
 
+def _longest(vectors: DataFrame) -> int:
+    """Length of the longest vector; one aggregate over a catalog-sized table."""
+    return vectors.agg(F.max(F.size("features"))).first()[0] or 0
+
+
 def score_pairs(rows: DataFrame, user_vectors: DataFrame, item_vectors: DataFrame) -> DataFrame:
     """``rows`` plus ``prediction``: the user-movie dot product, null if a vector is missing.
 
@@ -46,7 +51,7 @@ def score_pairs(rows: DataFrame, user_vectors: DataFrame, item_vectors: DataFram
     u = user_vectors.select("user_id", F.col("features").alias("_uf"))
     i = bounded_broadcast(item_vectors.select("movie_id", F.col("features").alias("_if")))
     joined = rows.join(i, "movie_id", "left").join(u, "user_id", "left")
-    return joined.withColumn("prediction", dot(F.col("_uf"), F.col("_if"))).drop("_uf", "_if")
+    return joined.withColumn("prediction", dot(F.col("_uf"), F.col("_if"), _longest(item_vectors))).drop("_uf", "_if")
 
 
 def drop_cold_start(scored: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:
@@ -87,7 +92,7 @@ def model_leaderboard(holdout: DataFrame, user_factors: DataFrame, item_factors:
     scored = (
         rows.join(users, "user_id", "inner")
         .join(items, ["model_id", "movie_id"], "inner")
-        .withColumn("prediction", dot(F.col("_uf"), F.col("_if")))
+        .withColumn("prediction", dot(F.col("_uf"), F.col("_if"), _longest(item_factors)))
     )
     m = metric_columns("rating", "prediction")
     per_model = drop_cold_start(scored).groupBy("model_id").agg(m["n"].alias("n"), m["rmse"].alias("rmse"), m["mae"].alias("mae"), m["mse"].alias("mse"), m["r2"].alias("r2"))

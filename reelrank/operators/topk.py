@@ -10,7 +10,7 @@ matrix-product approach of MLlib's recommenders, with the exclusion of rated
 movies and a deterministic tie order (score descending, then movie id).
 
 The movie matrix travels to the executors as a broadcast variable. Its size
-is checked first; a catalog larger than ``max_items`` is processed in
+is checked first; a catalog beyond it (or ``max_items``) is processed in
 id-hashed chunks, each chunk yielding per-user top-k lists that are merged
 with a windowed ``row_number`` (a per-user top-k over at most
 ``k * chunks`` rows).
@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.session import DEFAULT_BROADCAST_ROWS
+from reelrank.session import MAX_BROADCAST_BYTES
 
 # Task-side code of this module travels by value, so executors need not
 # have the package installed.
@@ -150,7 +150,7 @@ def top_k_by_dot(
     items: DataFrame,
     k: int,
     rated: DataFrame | None = None,
-    max_items: int = DEFAULT_BROADCAST_ROWS,
+    max_items: int | None = None,
 ) -> DataFrame:
     """Each user's ``k`` best movies by dot product, excluding rated pairs.
 
@@ -164,7 +164,8 @@ def top_k_by_dot(
     """
     items = items.select(F.col("movie_id").cast("bigint").alias("movie_id"), "features")
     users = users.select(F.col("user_id").cast("bigint").alias("user_id"), "features")
-    n_items = items.count()
+    n_items, rank = items.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
+    max_items = max_items or max(1, MAX_BROADCAST_BYTES // (8 * (1 + (rank or 0))))
     chunks = max(1, math.ceil(n_items / max_items))
     results = []
     for chunk in range(chunks):

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-# Largest number of rows a side may have to be shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest size that a side may have to be shipped whole to every task.
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,9 +46,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` only after its row count is shown to be small.
+def _value_bytes(field: StructField) -> Column:
+    """Bytes that a column's value takes in memory; array elements are numbers."""
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, ArrayType):
+        return 24 + 8 * F.coalesce(F.size(column), F.lit(0))
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return 16 + F.coalesce(F.octet_length(column), F.lit(0))
+    return F.lit(8)
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast hint for ``df`` only after its measured size is shown to be small.
 
     Larger inputs are returned unchanged, leaving the join to a shuffle.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.sum(sum(map(_value_bytes, df.schema.fields), F.lit(16)))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -11,16 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.fields import field, split_fields
 from reelrank.functions.literals import finite, parse_double_literal, parse_int32, parse_int64
 
-# Reject reasons of a rating line, in the order the rules are checked.
-RATING_REASONS = ("field_count", "bad_user_id", "bad_movie_id", "bad_rating", "bad_timestamp")
-# Reject reasons of a catalog line.
-MOVIE_REASONS = ("field_count", "bad_movie_id")
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a text file, or of all files in a folder: ``source`` (the file's name) and ``value``.
+
+    Only line feeds end a line, so a carriage return stays part of its value.
+    """
+    return spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_name").alias("source"), "value")
 
 
 def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -126,8 +129,3 @@ def parse_movie_lines(lines: DataFrame, n_fields: int = 3, value: str = "value",
 def valid_movies(parsed: DataFrame, columns: Sequence[str] = ("line_id", "movie_id", "title", "genres")) -> DataFrame:
     """The accepted lines of :func:`parse_movie_lines`."""
     return rows_where(parsed, lambda r: r["reason"].isNull(), [*columns, "reason"]).drop("reason")
-
-
-def rejected_movie_lines(parsed: DataFrame) -> DataFrame:
-    """The rejected catalog lines, verbatim, with their reason."""
-    return rows_where(parsed, lambda r: r["reason"].isNotNull(), ["line_id", "value", "reason"])

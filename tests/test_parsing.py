@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelrank.sources.text import parse_movie_lines, parse_rating_lines, with_fields
+from reelrank.sources.text import parse_movie_lines, parse_rating_lines, read_lines, with_fields
 
 # Made-up raw lines for the test, valid and malformed.
 RATING_CASES = [
@@ -85,3 +85,11 @@ def test_two_field_movie_lines(spark):
 def test_split_follows_the_service(spark, value, fields):
     df = spark.createDataFrame([(value,)], "value STRING")
     assert with_fields(df).first()["fields"] == fields
+
+
+def test_text_files_are_read_line_by_line(spark, out_dir):
+    for name, text in (("a.dat", "1::2::3.5::4\n1::3::5::6\r\n\n"), ("b.dat", "7::8::1::9")):
+        with open(f"{out_dir}/{name}", "w", newline="") as f:
+            f.write(text)
+    lines = {(r["source"], r["value"]) for r in read_lines(spark, out_dir).collect()}
+    assert lines == {("a.dat", "1::2::3.5::4"), ("a.dat", "1::3::5::6\r"), ("a.dat", ""), ("b.dat", "7::8::1::9")}

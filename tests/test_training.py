@@ -224,3 +224,14 @@ def test_both_training_engines_recommend_unrated_movies(spark, ratings, out_dir)
             rows.sort()
             assert [p for p, _ in rows] == list(range(len(rows)))
             assert [v for _, v in rows] == sorted((v for _, v in rows), reverse=True)
+
+
+def test_tuning_by_another_metric_on_other_column_names(spark, ratings):
+    named = [f.select(F.col("user_id").alias("who"), F.col("movie_id").alias("what"), F.col("rating").alias("stars")) for f in tuning.training_split(ratings)]
+    points = als.grid((3,), (10.0, 0.1), (3,))
+    names = ("who", "what", "stars")
+    models, r2 = tuning.tune(*named, points, metric="r2", columns=names)
+    mae = tuning.evaluate_models(models, named[1], [0, 1], "mae", names)
+    assert r2[1] > r2[0] and mae[1] < mae[0]
+    assert tuning._choose(r2, metric="r2") == tuning._choose(mae, metric="mae") == 1
+    assert tuning._choose(r2, "largest", "r2") == 1 and tuning._choose(mae, "largest", "mae") == 0
