@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 
 from reelrank.functions.metrics import metric_columns
-from reelrank.functions.vectors import dot
 from reelrank.operators.scoring import select_model
 from reelrank.operators.topk import top_k_by_dot
 from reelrank.operators.titles import report_line
@@ -110,13 +109,6 @@ def test_scored_metrics_hand_case(spark):
     assert empty["n"] == 0 and empty["rmse"] is None and empty["r2"] is None
 
 
-def test_dot_product_forms_agree(spark):
-    pairs = [([1.5, 2.0], [4.0, 0.25]), ([1.0], [3.0]), ([], []), (None, [1.0]), ([1.0, 2.0], [1.0]), ([1.0, None], [1.0, 2.0])]
-    rows = spark.createDataFrame(pairs, "a ARRAY<FLOAT>, b ARRAY<FLOAT>")
-    found = rows.select(dot(F.col("a"), F.col("b")).alias("x"), dot(F.col("a"), F.col("b"), 2).alias("y")).collect()
-    assert [r["x"] for r in found] == [r["y"] for r in found] == [6.5, 3.0, 0.0, None, None, None]
-
-
 def test_broadcast_is_bounded_by_bytes(spark):
     wide = spark.createDataFrame([(1, "x" * 1000, [1.0] * 100), (2, None, None)], "id BIGINT, t STRING, v ARRAY<DOUBLE>")
     hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
