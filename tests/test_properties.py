@@ -145,7 +145,7 @@ def test_approx_median_rank_within_one_percent(spark, scale):
 def test_streaming_restart_adds_nothing(spark, sf0001, out_dir):
     from reelrank.streaming import jobs as sj
 
-    args = {"folder": sf0001, "file_glob": "rating_lines.parquet", "out_dir": out_dir}
+    args = {"folder": f"{sf0001}/rating_lines.parquet*", "out_dir": out_dir}
     first = sj.stream_ingest_rating_lines(spark, **args).count()
     second = sj.stream_ingest_rating_lines(spark, **args).count()
     assert first == second == jobs.ingest_rating_files(spark, sf0001).count()
