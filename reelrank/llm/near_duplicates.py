@@ -12,9 +12,11 @@ Jaccard similarity of their sets reaches a threshold.
 3. In each bucket only the star from its most shared member to the others is
    compared, on the full sets. The most shared member of a group of edited
    copies is the original, so one star joins most of the group.
-4. Buckets whose members still lie in different components are compared
-   further: small ones pair by pair, large ones by a new star in each round,
-   until a round finds no new link.
+4. Buckets whose members still lie in different components get more stars,
+   small ones all of them, for as long as stars find new links.
+5. What large buckets then still hold apart is searched in full: the rarest
+   runs of two similar sets have one in common, so a join on these meets every
+   pair that could link two components, and few others.
 
 Null or blank texts have an empty set and are linked with nothing. A null id
 never names a component that holds a real id. Repeated rows are copies.
@@ -38,8 +40,8 @@ RUN_WORDS = 5
 THRESHOLD_PERCENT = 85
 # 32 buckets of 7 bins: a pair at similarity 0.85 shares none with a probability of 4e-6.
 BANDS, BINS_PER_BAND = 32, 7
-# Up to this size a bucket's remaining pairs are compared one by one: at most half as many per member.
-SMALL_BUCKET = 16
+# Stars per bucket in the first round after the initial one, and how many times more each later round has.
+STARS, MORE_STARS = 16, 8
 
 _PROBES = 64
 
@@ -135,6 +137,27 @@ def _links(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(_similar(threshold), "a long, b long")
 
 
+def _run_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            runs = pa.array([s.view(np.int64) for s in run_sets(part["text"])], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([part["node"], runs], ["node", "runs"])
+
+
+def _rarest_runs(texts: DataFrame, threshold: int) -> DataFrame:
+    """``(node, run)``: so many of each set's rarest runs that two sets as similar as the threshold share one.
+
+    Such sets share at least that part of either. If their rarest runs were
+    disjoint, the runs left over in one of them would be too few for it.
+    """
+    runs = written(texts.mapInArrow(_run_lists, "node long, runs array<long>").select("node", F.explode("runs").alias("run")), "runs")
+    uses = runs.groupBy("run").agg(F.count("*").alias("uses"))
+    ordered = runs.join(uses, "run").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "run"))).alias("runs"))
+    rarest = F.expr(f"slice(runs, 1, int(size(runs) - (size(runs) * {int(threshold)} + 99) div 100 + 1))")
+    return ordered.select("node", F.explode(rarest).alias("rare")).where("rare.uses > 1").select("node", "rare.run")
+
+
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): its set's size and its component.
 
@@ -176,29 +199,36 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT) -> Data
 
     tested = written(ordered(stars(members)), "pairs")
     links = written(_links(tested, texts, threshold), "links")
+    found, done, stars_each, searched = links, 1, STARS, False
     while True:
         labels = written(connected_components(links), "components")
-        labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-        open_buckets = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        labelled = written(labelled.join(open_buckets.select("bucket"), "bucket", "left_semi"), "open-buckets")
-        small = labelled.where(F.col("size") <= SMALL_BUCKET)
-        other = small.select("bucket", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
-        rest = small.join(other, "bucket").where("node < other and label <> other_label").select("node", "n", "other", "other_n")
-        # In large buckets the next centre is the most shared member outside the heaviest one's component.
-        large = labelled.where(F.col("size") > SMALL_BUCKET)
-        top = large.groupBy("bucket").agg(F.max_by("label", F.struct("weight", "node")).alias("top"))
-        tried = tested.select(F.col("a").alias("node")).unionByName(tested.select(F.col("b").alias("node")))
-        degree = tried.groupBy("node").agg(F.count("*").alias("tries"))
-        outside = large.join(top, "bucket").where("label <> top").join(degree, "node", "left")
-        outside = outside.groupBy("bucket").agg(
-            F.max(F.struct(-F.coalesce("tries", F.lit(0)), "weight", "node", "n", "label")).alias("centre")
+        if searched:
+            break
+        labelled = members.where(F.col("size") > done).join(labels, "node", "left")
+        labelled = labelled.withColumn("label", F.coalesce("component", "node")).drop("component")
+        top = labelled.groupBy("bucket").agg(
+            F.min("label").alias("low"), F.max("label").alias("high"), F.max_by("label", F.struct("weight", "node")).alias("top")
         )
-        more = large.join(outside, "bucket").where("label <> centre.label")
-        more = more.select("node", "n", F.col("centre.node").alias("other"), F.col("centre.n").alias("other_n"))
-        fresh = written(ordered(rest.unionByName(more)).join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = written(_links(fresh, texts, threshold), "links")
-        if found.isEmpty():
+        labelled = written(labelled.join(top.where("low < high").select("bucket", "top"), "bucket"), "open-buckets")
+        if labelled.isEmpty():
             break
+        # Of two components in a bucket, one is not that of the most shared member.
+        outside = labelled.where("label <> top")
+        others = [F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("label").alias("other_label")]
+        searched = found.isEmpty()
+        if searched:
+            inside = labelled.select("node", "n", "label").distinct()
+            rarest = written(_rarest_runs(texts.join(inside, "node", "left_semi"), threshold), "rarest-runs")
+            centres = outside.select(*others).distinct().join(rarest.withColumnRenamed("node", "other"), "other")
+            more = inside.join(rarest, "node").join(centres, "run")
+        else:
+            # A node's draw is the same in all its buckets, so they ask for the same pairs.
+            draw = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30)
+            more = labelled.join(outside.where(draw * F.col("size") < stars_each).select("bucket", *others), "bucket")
+            done, stars_each = stars_each, stars_each * MORE_STARS
+        more = more.where("label <> other_label").select("node", "n", "other", "other_n")
+        fresh = written(ordered(more).join(tested, ["a", "b"], "left_anti"), "pairs")
+        found = written(_links(fresh, texts, threshold), "links")
         links, tested = links.unionByName(found), tested.unionByName(fresh)
 
     named = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -48,6 +48,23 @@ def test_components_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_versions_near_the_threshold_without_their_original(spark):
+    rng = random.Random(5)
+    texts = []
+    for group in range(2):
+        base = [f"g{group}w{i}" for i in range(600)]
+        for _ in range(150):
+            copy = list(base)
+            for at in rng.sample(range(600), 6):
+                copy[at] = f"v{rng.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    expected = brute_force(rows)
+    assert 10 < len({least for _, least in expected.values()}) < 290
+    found = nd.near_duplicates(spark.createDataFrame([(i, t, "x", 0) for i, t in rows], SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(2, text, "x", 0), (1, text, "y", 0), (1, text, "y", 0), (None, text, "z", 0), (7, None, "n", 0), (8, "", "e", 0), (None, "only", "o", 0)]
