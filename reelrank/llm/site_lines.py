@@ -2,9 +2,8 @@
 
 For each site, the pages that hold a line are divided by all of its pages, and
 lines beyond a ratio are dropped from every page of the site. Pages with the
-same longest line count as one: copies of an article would otherwise turn its
-own sentences into boilerplate, while menus and footers stand around different
-articles. A page that would lose its whole text keeps it, as it is itself the
+same lines count as one: copies of an article would otherwise turn its own
+sentences into boilerplate. A page that would lose its whole text keeps it, as it is itself the
 repeated thing and document deduplication decides about it.
 
 Lines are compared without surrounding spaces. Blank lines are neither
@@ -41,7 +40,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
     text = docs["text"]
     pages = docs.where(F.trim(text) != "").select(
         docs[site].alias("site"),
-        _key(F.array_max(F.transform(_lines(text), lambda x: F.struct(F.length(x), x.alias("line"))))["line"]).alias("page"),
+        F.xxhash64(F.transform(F.filter(_lines(text), lambda x: F.trim(x) != ""), _key)).alias("page"),
         F.array_distinct(F.transform(F.filter(_lines(text), lambda x: F.trim(x) != ""), _key)).alias("lines"),
     )
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))

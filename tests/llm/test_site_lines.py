@@ -21,3 +21,9 @@ def test_the_ratio_is_relative_to_the_site(spark):
     dropped = site_lines.clean_lines(docs).where("n_dropped > 0").select("doc.source").distinct().collect()
     assert [r.source for r in dropped] == ["small"]
     assert site_lines.drop_boilerplate(docs.where("false")).count() == 0
+
+
+def test_a_repeated_line_may_be_the_longest(spark):
+    notice = "this long notice about cookies stands on every page of the site and is longer than all else"
+    docs = spark.createDataFrame([(i, f"{notice}\nshort text {i}", "a") for i in range(30)], "doc_id long, text string, source string")
+    assert sorted(r.text for r in site_lines.drop_boilerplate(docs).collect()) == sorted(f"short text {i}" for i in range(30))
