@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.tables import written
 
-MAX_RATIO = 0.1
+# Lines that a site repeats on purpose may stand on no more than a twelfth of its pages.
+MAX_RATIO = 0.05
 # A line on fewer pages is never boilerplate, however small the site.
 MIN_PAGES = 5
 

@@ -27,3 +27,9 @@ def test_a_repeated_line_may_be_the_longest(spark):
     notice = "this long notice about cookies stands on every page of the site and is longer than all else"
     docs = spark.createDataFrame([(i, f"{notice}\nshort text {i}", "a") for i in range(30)], "doc_id long, text string, source string")
     assert sorted(r.text for r in site_lines.drop_boilerplate(docs).collect()) == sorted(f"short text {i}" for i in range(30))
+
+
+def test_a_line_on_a_twelfth_of_a_large_site_goes(spark):
+    pages = [(i, f"{'Subscribe now' if i % 25 < 2 else f'opening {i}'}\ntext number {i}", "a") for i in range(500)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string")
+    assert site_lines.clean_lines(docs).where("n_dropped = 1").count() == 40
