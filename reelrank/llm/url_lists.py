@@ -23,12 +23,20 @@ from pyspark.sql import functions as F
 from reelrank.llm.tables import written
 
 
+# Host and path as browsers find them, whatever characters the rest of the URL has; a user name and a port are left out.
+_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\\s]*@)?(\[[^/\]]*\]|[^/?#\\\s:]*)[^/?#\\]*([^?#]*)"
+
+
 def _host(url: Column) -> Column:
-    return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.|\.$", "")
+    return F.regexp_replace(F.lower(F.regexp_extract(url, _URL, 1)), r"^www\.|\.$", "")
+
+
+def _path(url: Column) -> Column:
+    return F.trim(F.regexp_extract(url, _URL, 2))
 
 
 def _segments(path: Column) -> Column:
-    return F.filter(F.split(F.coalesce(path, F.lit("")), "/"), lambda x: x != "")
+    return F.filter(F.split(F.coalesce(path, F.lit("")), r"[/\\]"), lambda x: x != "")
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -38,7 +46,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     for an entry in force to this day.
     """
     url = F.concat(F.lit("http://"), F.regexp_replace(F.trim(F.lower(entries["entry"])), "^[a-z]+://", ""))
-    name = F.concat_ws("/", _host(url), F.array_join(_segments(F.try_parse_url(url, F.lit("PATH"))), "/"))
+    name = F.concat_ws("/", _host(url), F.array_join(_segments(_path(url)), "/"))
     events = entries.where(entries["action"].isin("add", "remove") & entries["listed_at"].isNotNull()).select(
         F.regexp_replace(name, "/$", "").alias("entry"), entries["listed_at"].alias("valid_from"), (entries["action"] == "add").alias("added")
     )
@@ -53,7 +61,7 @@ def lookup_names(url: Column, depth: int) -> Column:
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     if not depth:
         return domains
-    parts = F.slice(_segments(F.try_parse_url(url, F.lit("PATH"))), 1, depth)
+    parts = F.slice(_segments(_path(url)), 1, depth)
     paths = F.transform(parts, lambda _, i: F.lower(F.array_join(F.slice(parts, 1, i + 1), "/")))
     below = F.transform(paths, lambda p: F.concat(_host(url), F.lit("/"), p))
     return F.array_distinct(F.concat(domains, below))

@@ -35,6 +35,22 @@ CAPTURES = [
 ]
 
 
+def test_urls_with_characters_that_strict_parsers_refuse(spark):
+    urls = [
+        "http://bad.example/a?x=1|2",
+        "http://bad.example/a b/100%",
+        "http://my_site.bad.example/a",
+        "http://user:word@bad.example:8080?q",
+        " https://BAD.example\\a#c",
+        "http://under_score.example/f|g/1",
+    ]
+    harmless = ["http://good.example/?u=http://bad.example/", "http://bad.example@good.example/", "http://score.example/f|g"]
+    captures = spark.createDataFrame([(u, DAY(9)) for u in urls + harmless], "url string, fetched_at timestamp")
+    entries = [("bad.example", "add", DAY(1)), ("under_score.example/f|g", "add", DAY(1))]
+    found = url_lists.judge_captures(captures, spark.createDataFrame(entries, "entry string, action string, listed_at timestamp"))
+    assert {r.url for r in found.where("blocked").collect()} == set(urls)
+
+
 def test_entries_count_only_while_in_force(spark):
     captures = spark.createDataFrame([(*c, i) for i, c in enumerate(CAPTURES)], "url string, fetched_at timestamp, expected boolean, entry int")
     entries = spark.createDataFrame(ENTRIES, "entry string, action string, listed_at timestamp")
