@@ -4,8 +4,9 @@ Known shapes are assignments of a password or token, access key ids and long
 hexadecimal runs. Beyond these, every long run of key-like characters is a
 candidate: a window slides over it and the Shannon entropy of the window's
 characters is kept up to date from their counts, one character entering and
-one leaving. A run of hexadecimal digits needs less entropy than one of mixed
-letters. Candidates on an allow-list are passed over; known shapes are always
+one leaving. The fewer different characters a kind of key draws from, the less
+entropy it needs. Letters alone can be a long word too: many such words reach
+the entropy of random letters and are reported with them. Candidates on an allow-list are passed over; known shapes are always
 reported. All of it is column expressions.
 
 Positions count code points and ends are exclusive. Null counts as an empty
@@ -26,8 +27,12 @@ MIN_VALUE, MIN_ACCESS_KEY, MIN_HEXADECIMAL = 6, 20, 24
 
 WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/=_-]{{{WINDOW},}}"
-# Bits per character that a window must reach; 20 different characters have 4.3.
-MIN_HEX_ENTROPY, MIN_MIXED_ENTROPY = 3.0, 3.9
+# Bits per character that a window must reach; 20 different characters have 4.3. About 99 of 100 random strings of
+# each class reach its bound: hexadecimal, letters of one case with and without digits, of both cases without and with.
+MIN_HEX_ENTROPY, MIN_ONE_CASE_ENTROPY, MIN_ONE_CASE_LETTERS_ENTROPY = 2.9, 3.3, 3.2
+MIN_LETTERS_ENTROPY, MIN_MIXED_ENTROPY = 3.5, 3.6
+# Paths and names joined by hyphens lack digits or one case, as random base64 hardly ever does.
+MIN_JOINED_ENTROPY = 3.9
 # Harmless candidates: UUIDs, embedded images, documentation samples, one repeated word part.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
@@ -62,7 +67,14 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
 def _hot_windows(value: Column) -> Column:
     """Offsets of the first and last window of ``value`` with enough entropy; null if there is none."""
     bits = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
-    least = F.when(value.rlike("^[0-9a-fA-F]+$"), MIN_HEX_ENTROPY).otherwise(MIN_MIXED_ENTROPY)
+    least = (
+        F.when(value.rlike("^([a-z]+|[A-Z]+)$"), MIN_ONE_CASE_LETTERS_ENTROPY)
+        .when(value.rlike("^[0-9a-fA-F]+$"), MIN_HEX_ENTROPY)
+        .when(value.rlike("^([a-z0-9]+|[A-Z0-9]+)$"), MIN_ONE_CASE_ENTROPY)
+        .when(value.rlike("^[A-Za-z]+$"), MIN_LETTERS_ENTROPY)
+        .when(value.rlike("[a-z]") & value.rlike("[A-Z]") & value.rlike("[0-9]"), MIN_MIXED_ENTROPY)
+        .otherwise(MIN_JOINED_ENTROPY)
+    )
     slots = F.transform(F.split(value, ""), lambda c: F.ascii(c) - _FIRST)
 
     def slide(codes: Column) -> Column:
@@ -101,10 +113,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _random_strings(text: Column, allowed: list[str]) -> Column:
-    """Candidates with letters and digits and a window of high entropy, cut to their random part."""
-    mixed = lambda x: x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]")
+    """Candidates with letters and a window of high entropy, cut to their random part."""
+    lettered = lambda x: x["value"].rlike("[A-Za-z]")
     harmless = lambda x: F.exists(F.array(*map(F.lit, allowed)), lambda p: F.regexp(x["value"], p)) if allowed else F.lit(False)
-    candidates = F.filter(_matches(text, CANDIDATE, "entropy"), lambda x: mixed(x) & ~harmless(x))
+    candidates = F.filter(_matches(text, CANDIDATE, "entropy"), lambda x: lettered(x) & ~harmless(x))
 
     def narrowed(x: Column) -> Column:
         def cut(hot: Column) -> Column:
