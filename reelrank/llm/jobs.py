@@ -63,9 +63,9 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines that its source repeats, and how many went."""
+    """Every document's text without the lines that its source repeats, how many went, and whether it has no others."""
     cleaned = site_lines.clean_lines(load(spark, data_dir, "documents").select("doc_id", "source", "text"))
-    return cleaned.select("doc.doc_id", "doc.source", "text", "n_dropped")
+    return cleaned.select("doc.doc_id", "doc.source", "text", "n_dropped", "only_boilerplate")
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ For each site, the pages that hold a line are divided by all of its pages, and
 lines beyond a ratio are dropped from every page of the site. Pages with the
 same lines count as one: copies of an article would otherwise turn its own
 sentences into boilerplate. A page that would lose its whole text keeps it, as it is itself the
-repeated thing and document deduplication decides about it.
+repeated thing; a column marks such pages, so that they can be left out.
 
 Lines are compared without surrounding spaces. Blank lines are neither
 counted nor dropped. Pages without a site form a site of their own. Null texts
@@ -52,17 +52,22 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
 
 
 def clean_lines(docs: DataFrame, site: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``docs`` in a struct ``doc``, with the cleaned ``text`` and ``n_dropped`` lines beside it."""
+    """``docs`` in a struct ``doc``, with the cleaned ``text`` and ``n_dropped`` lines beside it.
+
+    ``only_boilerplate`` marks pages that keep their text because nothing else is in it.
+    """
     common = written(boilerplate_lines(docs, site, max_ratio, min_pages), "boilerplate")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     joined = rows.join(common, F.col(f"doc.`{site}`").eqNullSafe(common["site"]), "left")
     kept = F.filter(_lines(F.col("doc.text")), lambda x: ~F.array_contains("lines", _key(x)))
     joined = joined.select("doc", F.when(F.col("lines").isNotNull(), kept).alias("kept"))
     changed = F.exists("kept", lambda x: F.trim(x) != "")
+    written_on = F.exists(_lines(F.col("doc.text")), lambda x: F.trim(x) != "")
     return joined.select(
         "doc",
         F.when(changed, F.array_join("kept", "\n")).otherwise(F.col("doc.text")).alias("text"),
         F.when(changed, F.size(_lines(F.col("doc.text"))) - F.size("kept")).otherwise(0).cast("long").alias("n_dropped"),
+        F.coalesce(~changed & written_on, F.lit(False)).alias("only_boilerplate"),
     )
 
 

@@ -33,3 +33,10 @@ def test_a_line_on_a_twelfth_of_a_large_site_goes(spark):
     pages = [(i, f"{'Subscribe now' if i % 25 < 2 else f'opening {i}'}\ntext number {i}", "a") for i in range(500)]
     docs = spark.createDataFrame(pages, "doc_id long, text string, source string")
     assert site_lines.clean_lines(docs).where("n_dropped = 1").count() == 40
+
+
+def test_pages_of_boilerplate_alone_are_marked(spark):
+    pages = [(i, f"Menu\nFooter\ntext number {i}", "a") for i in range(20)]
+    pages += [(20, "Menu", "a"), (21, "Footer\n\nMenu", "a"), (22, " \n", "a"), (23, None, "a"), (24, "Menu", "b")]
+    cleaned = site_lines.clean_lines(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    assert sorted(r.doc_id for r in cleaned.where("only_boilerplate").select("doc.doc_id").collect()) == [20, 21]
