@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, decontamination, licences, near_duplicates, quality_model, quality_rules, secrets, site_lines
+from reelrank.llm import (
+    bpe,
+    decontamination,
+    filter_audit,
+    licences,
+    near_duplicates,
+    quality_model,
+    quality_rules,
+    secrets,
+    site_lines,
+    source_mix,
+)
 from reelrank.sources.tables import load
 
 
@@ -84,3 +95,14 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(places(F.col("known")), 256).alias("base_sha256"),
         places(F.transform(everything, lambda x: x["span"])).alias("spans"),
     )
+
+
+def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes from every source, in every order of the filters."""
+    return filter_audit.audit_text_filters(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size and the words that a mix of all sources takes of it."""
+    mixed = source_mix.mix_sources(load(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -14,6 +14,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # White space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
@@ -26,6 +28,11 @@ BLOCK_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15  # odd, so powers of it have inverses modulo 2^64
 
 
+def word_list(text: Column) -> Column:
+    """A text's words between white space, as written; null has none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), "")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Bijective scrambling of 64-bit values (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
