@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def titles(movies: DataFrame) -> DataFrame:
+def titles(movies: DataFrame, item: str = "movie_id", title: str = "title") -> DataFrame:
     """One row per catalog id: its smallest non-null title by code-point order.
 
     Spark compares strings by their UTF-8 bytes, which orders code points.
     Ids whose titles are all null get a null title.
     """
-    return movies.groupBy("movie_id").agg(F.min("title").alias("title"))
+    return movies.groupBy(item).agg(F.min(title).alias(title))
 
 
 def catalog_ids(movies: DataFrame) -> DataFrame:

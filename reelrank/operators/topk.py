@@ -151,6 +151,7 @@ def top_k_by_dot(
     k: int,
     rated: DataFrame | None = None,
     max_items: int | None = None,
+    columns: tuple[str, str] = ("user_id", "movie_id"),
 ) -> DataFrame:
     """Each user's ``k`` best movies by dot product, excluding rated pairs.
 
@@ -160,10 +161,12 @@ def top_k_by_dot(
     Order is score descending then movie id ascending; ``position`` counts
     from 0. Users with fewer candidates get fewer rows, users with no vector
     none. Returns ``user_id BIGINT, position INT, movie_id BIGINT,
-    prediction DOUBLE``.
+    prediction DOUBLE``. ``columns`` names user and movie in all inputs and
+    in the result, where they are called otherwise.
     """
-    items = items.select(F.col("movie_id").cast("bigint").alias("movie_id"), "features")
-    users = users.select(F.col("user_id").cast("bigint").alias("user_id"), "features")
+    user, item = (F.col(given).cast("bigint").alias(name) for given, name in zip(columns, ("user_id", "movie_id")))
+    items = items.select(item, "features")
+    users = users.select(user, "features")
     n_items, rank = items.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
     max_items = max_items or max(1, MAX_BROADCAST_BYTES // (8 * (1 + (rank or 0))))
     chunks = max(1, math.ceil(n_items / max_items))
@@ -176,7 +179,7 @@ def top_k_by_dot(
             # bounded by the (checked) chunk size.
             ids = part.select("movie_id")
             lists = (
-                rated.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"))
+                rated.select(user, item)
                 .join(F.broadcast(ids), "movie_id", "left_semi")
                 .groupBy("user_id")
                 .agg(F.collect_set("movie_id").alias("rated"))
@@ -185,13 +188,12 @@ def top_k_by_dot(
         else:
             scored_in = users
         results.append(scored_in.mapInArrow(_make_scorer(item_bc, k, rated is not None), RESULT_SCHEMA))
+    named = [F.col("user_id").alias(columns[0]), "position", F.col("movie_id").alias(columns[1]), "prediction"]
     if chunks == 1:
-        return results[0]
+        return results[0].select(*named)
     merged = results[0]
     for r in results[1:]:
         merged = merged.unionByName(r)
     w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("movie_id"))
     ranked = merged.withColumn("_rn", F.row_number().over(w))
-    return ranked.where(F.col("_rn") <= k).select(
-        "user_id", (F.col("_rn") - 1).cast("int").alias("position"), "movie_id", "prediction"
-    )
+    return ranked.where(F.col("_rn") <= k).withColumn("position", (F.col("_rn") - 1).cast("int")).select(*named)

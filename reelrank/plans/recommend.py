@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.scoring import model_vectors
-from reelrank.operators.titles import catalog_ids, report_line, titles
+from reelrank.operators.titles import report_line, titles
 from reelrank.operators.topk import top_k_by_dot
 
 DEFAULT_K = 50
@@ -26,25 +26,31 @@ def rated_pairs(*sources: DataFrame) -> DataFrame:
     return out
 
 
-def candidate_vectors(item_vectors: DataFrame, movies: DataFrame) -> DataFrame:
+def candidate_vectors(item_vectors: DataFrame, movies: DataFrame, item: str = "movie_id") -> DataFrame:
     """Vectors of the movies that are in the catalog."""
-    return item_vectors.join(catalog_ids(movies), "movie_id", "left_semi")
+    return item_vectors.join(movies.select(item).distinct(), item, "left_semi")
 
 
 def recommend(
     user_vectors: DataFrame,
     item_vectors: DataFrame,
-    movies: DataFrame,
+    movies: DataFrame | None,
     rated: DataFrame | None,
     k: int = DEFAULT_K,
+    columns: tuple[str, str] = ("user_id", "movie_id"),
 ) -> DataFrame:
-    """``user_id, position, movie_id, prediction`` for every user with a vector."""
-    return top_k_by_dot(user_vectors, candidate_vectors(item_vectors, movies), k, rated)
+    """``user_id, position, movie_id, prediction`` for every user with a vector.
+
+    Without a catalog, every movie with a vector is a candidate. ``columns``
+    names user and movie in all inputs and in the result.
+    """
+    items = item_vectors if movies is None else candidate_vectors(item_vectors, movies, columns[1])
+    return top_k_by_dot(user_vectors, items, k, rated, columns=columns)
 
 
-def with_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
+def with_titles(recs: DataFrame, movies: DataFrame, item: str = "movie_id", title: str = "title") -> DataFrame:
     """Adds ``title``: the movie's smallest non-null title, or null."""
-    return recs.join(titles(movies), "movie_id", "left")
+    return recs.join(titles(movies, item, title), item, "left")
 
 
 def requesting_users(requests: DataFrame, user_vectors: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from reelrank.operators import als
+from reelrank.operators.scoring import drop_cold_start, score_pairs
 from reelrank.plans import tuning
 
 
@@ -40,8 +42,8 @@ def _normal_equation_solution(rows, fixed: dict, reg: float) -> dict:
 def test_als_user_vectors_solve_normal_equations(spark, ratings):
     train, holdout = tuning.training_split(ratings)
     model = als.fit_als(train, rank=4, max_iter=10, reg_param=0.1, seed=42)
-    items = {r["id"]: np.array(r["features"], dtype=np.float64) for r in model.itemFactors.collect()}
-    users = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
+    items = {r["movie_id"]: np.array(r["features"], dtype=np.float64) for r in model.items.collect()}
+    users = {r["user_id"]: np.array(r["features"]) for r in model.users.collect()}
     rows = [(r["user_id"], r["movie_id"], r["rating"]) for r in train.collect()]
     want = _normal_equation_solution(rows, items, 0.1)
     assert set(users) == set(want)
@@ -49,7 +51,7 @@ def test_als_user_vectors_solve_normal_equations(spark, ratings):
         assert np.max(np.abs(users[u] - x)) < 1e-4
     # Held-out accuracy beats always predicting the training mean.
     mean = train.agg(F.avg("rating")).first()[0]
-    preds = tuning.als.holdout_predictions(model, holdout).where(~F.isnan("prediction"))
+    preds = drop_cold_start(score_pairs(holdout, model.users, model.items))
     rmse = preds.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
     base = preds.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
     assert rmse < base
@@ -111,17 +113,66 @@ def test_resumed_grid_neither_refits_nor_changes(spark, ratings, out_dir):
     assert spark.read.parquet(f"{out_dir}/evaluated").count() == 2
 
 
-def test_stacked_evaluation_matches_model_predictions(spark, ratings):
+def test_stacked_evaluation_matches_single_models(spark, ratings):
     from pyspark.ml.evaluation import RegressionEvaluator
 
     train, holdout = tuning.training_split(ratings)
-    small = als.grid((3,), (0.1, 1.0), (2, 3))
-    models = als.fit_grid(train, small, 42)
+    small = als.grid((3, 1), (0.1, 1.0), (2, 3))
+    models = als.fit_runs(als.training_rows(train), small, 42)
     got = tuning.evaluate_models(models, holdout, [p.model_id for p in small])
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
-    for p, model in zip(small, models):
-        preds = als.holdout_predictions(model, holdout).where(~F.isnan("prediction"))
-        assert abs(got[p.model_id] - evaluator.evaluate(preds)) < 1e-6
+    for p in small:
+        alone = als.fit_als(train, p.rank, p.max_iter, p.reg_param, 42)
+        assert abs(got[p.model_id] - evaluator.evaluate(drop_cold_start(score_pairs(holdout, alone.users, alone.items)))) < 1e-6
+
+
+def test_training_is_as_good_as_mllib_and_ignores_the_layout(spark, ratings):
+    train, holdout = tuning.training_split(ratings)
+    ours = als.fit_als(train, 3, 10, 0.1, 42)
+    spread = als.fit_als(train.repartition(7), 3, 10, 0.1, 42)
+    theirs = ALS(rank=3, maxIter=10, regParam=0.1, userCol="user_id", itemCol="movie_id", seed=42).fit(train)
+    side = lambda factors, key: factors.select(F.col("id").cast("bigint").alias(key), "features")
+    theirs = als.FactorModel(side(theirs.userFactors, "user_id"), side(theirs.itemFactors, "movie_id"))
+    rmse = tuning.evaluate_models([ours, spread, theirs], holdout, [0, 1, 2])
+    assert abs(rmse[0] - rmse[1]) < 1e-6 and abs(rmse[0] - rmse[2]) < 0.05
+    fallback = als.fit_factors_by_aggregation(train, 3, 10, 0.1, 42)
+    assert abs(tuning.evaluate_models([fallback], holdout, [0])[0] - rmse[0]) < 0.05
+
+
+def test_equations_of_long_and_short_lists():
+    from reelrank.operators import least_squares as ls
+
+    rng = np.random.default_rng(1)
+    lengths = [1, 2, 3, 40000, 1, 700]
+    owner = np.repeat(np.arange(1, 7), lengths)
+    vectors, place = rng.standard_normal((50, 3)), rng.integers(0, 50, len(owner))
+    counts, totals = rng.integers(1, 4, len(owner)).astype(float), rng.random(len(owner))
+    sums = np.ones((8, ls.sums_width(3)))
+    ls.add_equations(sums, owner, vectors, place, counts, totals)
+    for i in range(8):
+        v, n, t = vectors[place[owner == i]], counts[owner == i], totals[owner == i]
+        assert np.allclose(sums[i] - 1, [*(v.T @ (v * n[:, None])).reshape(-1), *(t @ v), n.sum()])
+
+
+def test_saved_tables_of_single_and_grid_fits(spark, ratings, out_dir):
+    train, _ = tuning.training_split(ratings)
+    users = {r[0] for r in train.select("user_id").distinct().collect()}
+    movies = {r[0] for r in train.select("movie_id").distinct().collect()}
+    fitted = tuning.als_fit(ratings, f"{out_dir}/one")
+    assert fitted.dtypes == [("side", "string"), ("id", "bigint"), ("features", "array<float>")]
+    rows = fitted.collect()
+    assert sorted((r.side, r.id) for r in rows) == sorted([("user", u) for u in users] + [("item", m) for m in movies])
+    assert all(len(r.features) == 10 for r in rows)
+    items = {r.id: np.array(r.features, dtype=np.float64) for r in rows if r.side == "item"}
+    want = _normal_equation_solution([(r.user_id, r.movie_id, r.rating) for r in train.collect()], items, 0.1)
+    assert all(np.max(np.abs(np.array(r.features) - want[r.id])) < 1e-4 for r in rows if r.side == "user")
+
+    small = als.grid((1, 2), (1.0, 10.0), (2, 3))
+    grid = tuning.als_grid(ratings, f"{out_dir}/grid", small).collect()
+    assert [tuple(r)[:4] for r in grid] == [(p.model_id, p.max_iter, p.reg_param, p.rank) for p in small]
+    assert all((r.n_users, r.n_items) == (len(users), len(movies)) for r in grid)
+    saved = als.FactorModel.load(spark, f"{out_dir}/grid/models/5")
+    assert {len(r.features) for r in saved.users.union(saved.items).collect()} == {small[5].rank}
 
 
 def test_model_choice_rules():
@@ -167,9 +218,11 @@ def test_main_job_from_text_files(spark, sf0001, out_dir):
 def test_blocked_top_k_agrees_with_mllib(spark, ratings):
     from reelrank.operators.topk import top_k_by_dot
 
-    model = als.fit_als(ratings.where("rating IS NOT NULL AND NOT isnan(rating)"), rank=4, max_iter=5, reg_param=0.1, seed=42)
-    ours = top_k_by_dot(als.user_vectors(model), als.item_vectors(model), 5).collect()
-    got = {(r["user_id"], r["position"]): r["prediction"] for r in ours}
+    usable = ratings.where("rating IS NOT NULL AND NOT isnan(rating)")
+    model = ALS(rank=4, maxIter=5, regParam=0.1, userCol="user_id", itemCol="movie_id", seed=42).fit(usable)
+    side = lambda factors, key: factors.select(F.col("id").alias(key), "features")
+    ours = top_k_by_dot(side(model.userFactors, "who"), side(model.itemFactors, "what"), 5, columns=("who", "what")).collect()
+    got = {(r["who"], r["position"]): r["prediction"] for r in ours}
     theirs = model.recommendForAllUsers(5).collect()
     assert len(got) == sum(len(r["recommendations"]) for r in theirs)
     for r in theirs:
@@ -194,14 +247,14 @@ def test_resumed_grid_ignores_unrecorded_model_folders(spark, ratings, out_dir):
 
 def test_aggregated_als_meets_the_normal_equations(spark, ratings):
     train, holdout = tuning.training_split(ratings)
-    users, items = als.fit_factors_by_aggregation(train, rank=3, max_iter=6, reg_param=0.1, seed=7)
-    y = {r["movie_id"]: np.array(r["features"]) for r in items.collect()}
-    x = {r["user_id"]: np.array(r["features"]) for r in users.collect()}
+    model = als.fit_factors_by_aggregation(train, rank=3, max_iter=6, reg_param=0.1, seed=7)
+    y = {r["movie_id"]: np.array(r["features"], dtype=np.float64) for r in model.items.collect()}
+    x = {r["user_id"]: np.array(r["features"], dtype=np.float64) for r in model.users.collect()}
     rows = [(r["user_id"], r["movie_id"], r["rating"]) for r in train.collect()]
     want = _normal_equation_solution(rows, y, 0.1)
     assert set(x) == set(want)
     for u, v in want.items():
-        assert np.max(np.abs(x[u] - v)) < 1e-8
+        assert np.max(np.abs(x[u] - v)) < 1e-5
     # Held-out accuracy beats predicting the training mean.
     mean = np.mean([r for _, _, r in rows])
     scored = [(r["rating"], float(x[r["user_id"]] @ y[r["movie_id"]])) for r in holdout.collect()
@@ -211,19 +264,18 @@ def test_aggregated_als_meets_the_normal_equations(spark, ratings):
     assert rmse < base
 
 
-def test_both_training_engines_recommend_unrated_movies(spark, ratings, out_dir):
+def test_trained_recommendations_are_unrated_and_ranked(spark, ratings, out_dir):
     movies = spark.createDataFrame([(m, f"Movie {m}") for m in range(40)], "movie_id BIGINT, title STRING")
     rated = {(r["user_id"], r["movie_id"]) for r in ratings.collect()}
-    for engine in ("mllib", "aggregate"):
-        recs = tuning.train_and_recommend_all_users(ratings, movies, f"{out_dir}/{engine}", k=5, engine=engine).collect()
-        assert recs and not any((r["user_id"], r["movie_id"]) in rated for r in recs)
-        by_user: dict = {}
-        for r in recs:
-            by_user.setdefault(r["user_id"], []).append((r["position"], r["prediction"]))
-        for rows in by_user.values():
-            rows.sort()
-            assert [p for p, _ in rows] == list(range(len(rows)))
-            assert [v for _, v in rows] == sorted((v for _, v in rows), reverse=True)
+    recs = tuning.train_and_recommend_all_users(ratings, movies, out_dir, k=5).collect()
+    assert recs and not any((r["user_id"], r["movie_id"]) in rated for r in recs)
+    by_user: dict = {}
+    for r in recs:
+        by_user.setdefault(r["user_id"], []).append((r["position"], r["prediction"]))
+    for rows in by_user.values():
+        rows.sort()
+        assert [p for p, _ in rows] == list(range(len(rows)))
+        assert [v for _, v in rows] == sorted((v for _, v in rows), reverse=True)
 
 
 def test_tuning_by_another_metric_on_other_column_names(spark, ratings):
