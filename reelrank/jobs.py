@@ -16,10 +16,10 @@ from reelrank.operators import prepare, scoring, stats
 from reelrank.operators.scoring import model_vectors
 from reelrank.operators.titles import lookup_titles as join_titles
 from reelrank.operators.titles import report_line
+from reelrank.plans import evaluation, films, tuning
 from reelrank.plans import recommend as rec
-from reelrank.plans import tuning
 from reelrank.session import new_output_dir
-from reelrank.sources import ingest
+from reelrank.sources import home_folder, ingest
 from reelrank.sources.tables import load, rating_at_least, usable
 from reelrank.sources.text import (
     parse_movie_lines,
@@ -327,6 +327,43 @@ def recommend_with_best_factor_model(spark: SparkSession, data_dir: str) -> Data
     return recs.select(F.lit(model_id).cast("int").alias("model_id"), "*")
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 catalog movies most like each movie, by the vectors of saved model 0."""
+    return films.similar_movies(load(spark, data_dir, "movies"), load(spark, data_dir, "item_factors"), 0, TOP_K)
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asking users' top 50 under saved model 1, with what each movie they rated adds to every prediction."""
+    return rec.explain_recommendations(
+        load(spark, data_dir, "rec_requests"),
+        union_ratings(spark, data_dir),
+        _rated_with_personal(spark, data_dir),
+        load(spark, data_dir, "movies"),
+        load(spark, data_dir, "item_factors"),
+        1,
+        0.1,
+        TOP_K,
+    )
+
+
+# --- evaluation ---------------------------------------------------------------
+
+
+def evaluate_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and NDCG of every saved model's top 50 on the movies that users liked in the hold-out."""
+    return evaluation.evaluate_top_lists(_ratings(spark, data_dir), load(spark, data_dir, "movies"), *_factors(spark, data_dir), TOP_K)
+
+
+def compare_models_with_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The difference in hold-out RMSE of each pair of saved models, with a 95% interval over users."""
+    return evaluation.compare_models(_holdout(spark, data_dir), *_factors(spark, data_dir), seed=SEED)
+
+
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each year, a model of the ratings that had arrived before it, tested on that year's ratings."""
+    return evaluation.backtest_by_year(_ratings(spark, data_dir), new_output_dir(spark, "backtest_by_year"), SEED)
+
+
 # --- training -----------------------------------------------------------------
 
 
@@ -419,6 +456,19 @@ def train_and_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def recommend_parts_to_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's 50 best parts not bought yet, from a model of the quantities they ordered."""
+    orders = load(spark, data_dir, "orders").select(F.col("o_orderkey").alias("l_orderkey"), F.col("o_custkey").alias("customer_id"))
+    lines = load(spark, data_dir, "lineitem").select("l_orderkey", F.col("l_partkey").alias("part_id"), F.col("l_quantity").cast("double").alias("quantity"))
+    bought = lines.join(orders, "l_orderkey").where("customer_id is not null and part_id is not null")
+    purchases = usable(bought, "quantity").where(F.abs("quantity") < float("inf"))
+    recs = tuning.train_and_recommend(
+        purchases, bought, new_output_dir(spark, "recommend_parts"), k=TOP_K, seed=SEED, columns=("customer_id", "part_id", "quantity")
+    )
+    parts = load(spark, data_dir, "part").select(F.col("p_partkey").alias("part_id"), F.col("p_name").alias("name"))
+    return rec.with_titles(recs, parts, "part_id", "name").select("customer_id", "position", "part_id", "name", "prediction")
+
+
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's vector re-solved against the fixed movie vectors of saved model 1."""
     return tuning.fold_in_users(_ratings(spark, data_dir), load(spark, data_dir, "item_factors"), 1, 0.1)
@@ -429,6 +479,21 @@ def warm_start_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.warm_start_als(_ratings(spark, data_dir), load(spark, data_dir, "item_factors"), 1, 2, 0.1, SEED)
 
 
+# --- catalog and exchange -------------------------------------------------------
+
+
+def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings log with one id for each film that the catalog lists under several."""
+    return films.merge_duplicate_movies(_ratings(spark, data_dir), load(spark, data_dir, "movies"), new_output_dir(spark, "merge_duplicate_movies"))
+
+
+def export_home_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings log, the personal ratings and the catalog as the service's text files, read back."""
+    return home_folder.export_home_folder(
+        _ratings(spark, data_dir), read_personal_ratings(spark, data_dir), load(spark, data_dir, "movies"), new_output_dir(spark, "export_home_folder")
+    )
+
+
 # --- reports ----------------------------------------------------------------------
 
 
@@ -515,3 +580,11 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str, run_dir: str | None
     from reelrank.streaming import jobs as sj
 
     return sj.stream_late_arrivals(spark, out_dir=run_dir or new_output_dir(spark, "stream_late"), **_stream_args(data_dir, "movie_ratings"))
+
+
+def live_user_vectors(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every user's vector against the movies of saved model 1, updated with each batch of the ratings stream."""
+    from reelrank.streaming import jobs as sj
+
+    items = model_vectors(load(spark, data_dir, "item_factors"), 1, "movie_id")
+    return sj.live_user_vectors(spark, items=items, out_dir=run_dir or new_output_dir(spark, "live_user_vectors"), **_stream_args(data_dir, "movie_ratings"))

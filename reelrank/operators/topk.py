@@ -97,7 +97,13 @@ def _mask_rated(scores: np.ndarray, rows: np.ndarray, rated_ids: np.ndarray, ids
     scores[rows[ok], pos[ok]] = -np.inf
 
 
-def _make_scorer(item_bc, k: int, has_rated: bool):
+def _rounded(scores: np.ndarray, decimals: int) -> np.ndarray:
+    """Scores rounded half away from zero, as SQL rounds."""
+    scale = 10.0**decimals
+    return np.copysign(np.floor(np.abs(scores) * scale + 0.5) / scale, scores)
+
+
+def _make_scorer(item_bc, k: int, has_rated: bool, decimals: int | None):
     def score(batches):
         ids, matrix = item_bc.value
         n = ids.size
@@ -123,13 +129,13 @@ def _make_scorer(item_bc, k: int, has_rated: bool):
                     _mask_rated(
                         scores, np.repeat(np.arange(hi - lo), span), rated_ids[starts[lo] : starts[hi]], ids
                     )
-                rows, cols, vals = _top_k_block(scores, k)
+                rows, cols, vals = _top_k_block(scores if decimals is None else _rounded(scores, decimals), k)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(users[lo:hi][rows], pa.int64()),
                         pa.array(_positions(rows), pa.int32()),
                         pa.array(ids[cols], pa.int64()),
-                        pa.array(vals, pa.float64()),
+                        pa.array(vals if decimals is None else scores[rows, cols], pa.float64()),
                     ],
                     names=["user_id", "position", "movie_id", "prediction"],
                 )
@@ -152,6 +158,7 @@ def top_k_by_dot(
     rated: DataFrame | None = None,
     max_items: int | None = None,
     columns: tuple[str, str] = ("user_id", "movie_id"),
+    decimals: int | None = None,
 ) -> DataFrame:
     """Each user's ``k`` best movies by dot product, excluding rated pairs.
 
@@ -162,7 +169,8 @@ def top_k_by_dot(
     from 0. Users with fewer candidates get fewer rows, users with no vector
     none. Returns ``user_id BIGINT, position INT, movie_id BIGINT,
     prediction DOUBLE``. ``columns`` names user and movie in all inputs and
-    in the result, where they are called otherwise.
+    in the result, where they are called otherwise. With ``decimals``, scores
+    that are equal once rounded count as ties.
     """
     user, item = (F.col(given).cast("bigint").alias(name) for given, name in zip(columns, ("user_id", "movie_id")))
     items = items.select(item, "features")
@@ -187,13 +195,14 @@ def top_k_by_dot(
             scored_in = users.join(lists, "user_id", "left")
         else:
             scored_in = users
-        results.append(scored_in.mapInArrow(_make_scorer(item_bc, k, rated is not None), RESULT_SCHEMA))
+        results.append(scored_in.mapInArrow(_make_scorer(item_bc, k, rated is not None, decimals), RESULT_SCHEMA))
     named = [F.col("user_id").alias(columns[0]), "position", F.col("movie_id").alias(columns[1]), "prediction"]
     if chunks == 1:
         return results[0].select(*named)
     merged = results[0]
     for r in results[1:]:
         merged = merged.unionByName(r)
-    w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("movie_id"))
+    score = F.col("prediction") if decimals is None else F.round("prediction", decimals)
+    w = Window.partitionBy("user_id").orderBy(score.desc(), F.asc("movie_id"))
     ranked = merged.withColumn("_rn", F.row_number().over(w))
     return ranked.where(F.col("_rn") <= k).withColumn("position", (F.col("_rn") - 1).cast("int")).select(*named)

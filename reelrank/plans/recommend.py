@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.vectors import dot
+from reelrank.operators.als import solve_side, vector_rank
 from reelrank.operators.scoring import model_vectors
 from reelrank.operators.titles import report_line, titles
 from reelrank.operators.topk import top_k_by_dot
+from reelrank.session import bounded_broadcast, cut_lineage
 
 DEFAULT_K = 50
 
@@ -123,3 +126,41 @@ def write_report(recs: DataFrame, out_dir: str, keys: tuple[str, ...] = ("user_i
     table = spark.read.parquet(f"{out_dir}/table")
     table.select("line").write.text(f"{out_dir}/lines")
     return table
+
+
+def explain_recommendations(
+    requests: DataFrame,
+    ratings: DataFrame,
+    rated: DataFrame,
+    movies: DataFrame,
+    item_factors: DataFrame,
+    model_id: int = 1,
+    reg_param: float = 0.1,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Each asking user's top ``k``, with the share of every movie they rated in each prediction.
+
+    A user's vector solves least-squares equations over their ratings, so it is
+    a sum with one term for each rated movie, and so is every prediction. One
+    row per list entry and rated movie; an entry's shares add up to its
+    ``prediction``. ``rated`` holds the pairs never to recommend.
+    """
+    asked = requests.select(F.col("user_id").cast("bigint")).distinct()
+    items = cut_lineage(model_vectors(item_factors, model_id, "movie_id"))
+    rank = vector_rank(items)
+    own = ratings.join(asked, "user_id", "left_semi").select("user_id", "movie_id", "rating")
+    users = cut_lineage(solve_side(own, items, "movie_id", "user_id", rank, reg_param, with_inverse=True))
+    lists = top_k_by_dot(users, candidate_vectors(items, movies), k, rated.join(asked, "user_id", "left_semi"), decimals=6)
+
+    vectors = bounded_broadcast(items)
+    entries = lists.join(vectors, "movie_id").join(users.select("user_id", "inverse"), "user_id")
+    # The inverse matrix times the recommended movie's vector.
+    pull = F.transform(F.sequence(F.lit(0), F.lit(rank - 1)), lambda i: dot(F.slice("inverse", i * rank + 1, rank), F.col("features")))
+    entries = with_titles(entries.select("user_id", "position", "movie_id", "prediction", pull.alias("pull")), movies)
+    because = own.groupBy("user_id", "movie_id").agg(F.sum("rating").alias("total")).join(vectors, "movie_id")
+    because = with_titles(because, movies).select("user_id", F.col("movie_id").alias("because_id"), F.col("title").alias("because_title"), "total", "features")
+    share = dot(F.col("pull"), F.col("features")) * F.col("total")
+    explained = entries.join(because, "user_id").withColumn("share", share)
+    return explained.select(
+        "user_id", "position", "movie_id", "title", "prediction", "because_id", "because_title", F.when(F.abs("share") >= 1e-12, F.col("share")).otherwise(0.0).alias("share")
+    )

@@ -4,7 +4,7 @@ These state the answers by brute force, scoring every candidate pair, which
 is fine for a test oracle on small tables.
 """
 
-from reelrank.operators.sql import MODEL_LEADERBOARD
+from reelrank.operators.sql import KEYED_SPLIT, MODEL_LEADERBOARD
 from reelrank.sources.sql import VALID_PERSONAL_RATINGS
 
 _TITLES = "SELECT movie_id, min(title) AS title FROM movies GROUP BY movie_id"
@@ -78,3 +78,46 @@ SELECT (SELECT model_id FROM best) AS model_id, r.user_id, r.position, r.movie_i
 FROM ({_ranked('SELECT user_id FROM rec_requests', '(SELECT model_id FROM best)', _RATED)}) r
 LEFT JOIN ({_TITLES}) t USING (movie_id)
 """
+
+_TRAINING_PAIRS = f"SELECT user_id, movie_id FROM ({KEYED_SPLIT}) WHERE split = 0"
+_LISTS = " UNION ALL ".join(
+    f"SELECT {model} AS model_id, * FROM ({_ranked('SELECT user_id FROM liked', str(model), _TRAINING_PAIRS)})" for model in range(3)
+)
+
+# Mean precision, recall and NDCG of the saved models' top 50 on liked hold-out movies.
+EVALUATED_TOP_LISTS = f"""
+WITH liked AS (SELECT DISTINCT user_id, movie_id FROM ({KEYED_SPLIT}) WHERE split = 1 AND rating >= 4.0),
+     users AS (SELECT user_id, count(*) AS n_liked FROM liked GROUP BY user_id),
+     hits AS (SELECT model_id, user_id, count(*) AS hits, sum(1 / log2(position + 2)) AS gain
+              FROM ({_LISTS}) JOIN liked USING (user_id, movie_id) GROUP BY model_id, user_id)
+SELECT m.model_id, count(*) AS n_users, avg(coalesce(hits, 0) / 50.0) AS precision, avg(coalesce(hits, 0) / n_liked) AS recall,
+       avg(coalesce(gain, 0) / list_sum(list_transform(range(least(50, n_liked)), lambda p: 1 / log2(p + 2)))) AS ndcg
+FROM (SELECT DISTINCT model_id FROM user_factors) m CROSS JOIN users u
+LEFT JOIN hits h ON h.model_id = m.model_id AND h.user_id = u.user_id
+GROUP BY m.model_id
+"""
+
+# Each catalog movie's 50 nearest others by cosine under model 0.
+SIMILAR_MOVIES = f"""
+WITH vectors AS (
+  SELECT movie_id, any_value(CAST(features AS DOUBLE[])) AS f FROM item_factors
+  WHERE model_id = 0 AND movie_id IN (SELECT movie_id FROM movies) GROUP BY movie_id
+  HAVING list_dot_product(any_value(CAST(features AS DOUBLE[])), any_value(CAST(features AS DOUBLE[]))) > 0
+), pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, round(list_cosine_similarity(a.f, b.f), 6) + 0.0 AS similarity
+  FROM vectors a JOIN vectors b ON a.movie_id <> b.movie_id
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS rn FROM pairs)
+SELECT r.movie_id, CAST(rn - 1 AS INTEGER) AS position, similar_id, title, similarity
+FROM ranked r LEFT JOIN ({_TITLES}) t ON t.movie_id = r.similar_id WHERE rn <= 50
+"""
+
+# The ratings log with one id for each film.
+RATINGS_BY_FILM = r"""
+WITH named AS (
+  SELECT movie_id, min(name) AS name
+  FROM (SELECT movie_id, trim(regexp_replace(lower(nfc_normalize(title)), '\s+', ' ', 'g')) AS name FROM movies)
+  WHERE name <> '' GROUP BY movie_id
+), films AS (SELECT name, min(movie_id) AS film_id FROM named GROUP BY name)
+SELECT user_id, coalesce(film_id, r.movie_id) AS film_id, r.movie_id, rating, rated_ts
+FROM movie_ratings r LEFT JOIN named n ON n.movie_id = r.movie_id LEFT JOIN films f ON f.name = n.name
+"""

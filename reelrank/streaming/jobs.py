@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from reelrank.functions.metrics import is_real
+from reelrank.operators.als import equation_sums, solve_sums, vector_rank
 from reelrank.operators.stats import MICROS_PER_DAY, utc_day_of_epoch_seconds, utc_day_of_timestamp
+from reelrank.session import bounded_broadcast
 from reelrank.sources.tables import PERSONAL_SOURCE, read_if_written
 from reelrank.sources.ingest import accepted_rating_table
 from reelrank.sources.text import parse_rating_lines
@@ -110,3 +112,27 @@ def stream_late_arrivals(spark: SparkSession, folder: str, out_dir: str, max_fil
     )
     run(upsert_by_batch(report, f"{out_dir}/updates", f"{out_dir}/_checkpoints/updates"))
     return latest_by_key(spark, f"{out_dir}/updates", ["day"], "day DATE, n_rows BIGINT, n_late BIGINT, max_delay_s BIGINT")
+
+
+def live_user_vectors(
+    spark: SparkSession,
+    folder: str,
+    items: DataFrame,
+    out_dir: str,
+    reg_param: float = 0.1,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
+) -> DataFrame:
+    """Every user's vector against fixed movie vectors, kept current while ratings stream in.
+
+    A user's least-squares equations are sums over their ratings, so the state
+    is one row of sums for each user, and late ratings count in full. Each
+    batch publishes the vectors of the users it changed. ``items`` holds
+    ``movie_id, features``, one row for each movie.
+    """
+    rank = vector_rank(items)
+    vectors = bounded_broadcast(items.select("movie_id", F.col("features").alias("_y")))
+    rows = file_stream(spark, folder, MOVIE_RATINGS_SCHEMA, max_files_per_trigger).where(is_real(F.col("rating")))
+    sums = rows.withColumnRenamed("rating", "_r").join(vectors, "movie_id").groupBy("user_id").agg(*equation_sums(rank), F.max("arrived_at").alias("last_arrived"))
+    solved = solve_sums(sums, ["user_id", F.col("_n").alias("n_ratings"), "last_arrived"], rank, reg_param).drop("inverse")
+    run(upsert_by_batch(solved, f"{out_dir}/updates", f"{out_dir}/_checkpoints/updates"))
+    return latest_by_key(spark, f"{out_dir}/updates", ["user_id"], "user_id BIGINT, n_ratings BIGINT, last_arrived TIMESTAMP, features ARRAY<DOUBLE>")

@@ -48,6 +48,9 @@ CASES = {
     "recommend_all_users": plan_sql.ALL_USER_RECOMMENDATIONS,
     "write_report": plan_sql.REQUEST_REPORT_LINES,
     "recommend_with_best_factor_model": plan_sql.BEST_MODEL_REQUEST_RECOMMENDATIONS,
+    "evaluate_top_lists": plan_sql.EVALUATED_TOP_LISTS,
+    "similar_movies": plan_sql.SIMILAR_MOVIES,
+    "merge_duplicate_movies": plan_sql.RATINGS_BY_FILM,
     "movie_rating_stats": operator_sql.MOVIE_RATING_STATS,
     "user_rating_stats": operator_sql.USER_RATING_STATS,
     "rating_histogram": operator_sql.RATING_HISTOGRAM,

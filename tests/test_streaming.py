@@ -86,3 +86,23 @@ def test_streams_read_tables_of_many_files_and_resume(spark, sf0001, out_dir):
         want = job(spark, sf0001).count()
         assert want > 0 and job(spark, out_dir, run_dir).count() == want
         assert job(spark, out_dir, run_dir).count() == want
+
+
+def test_live_vectors_equal_a_fold_in_after_any_batches(spark, sf0001, out_dir):
+    from reelrank.operators.scoring import model_vectors
+    from reelrank.plans import tuning
+
+    ratings, factors = load(spark, sf0001, "movie_ratings"), load(spark, sf0001, "item_factors")
+    items = model_vectors(factors, 1, "movie_id")
+    parts = _write_parts(ratings, f"{out_dir}/parts", 3)
+    published = []
+    for more in (parts[:2], parts[2:]):  # the second run starts from the first one's state
+        _stage(spark, more, f"{out_dir}/in")
+        rows = sj.live_user_vectors(spark, f"{out_dir}/in", items, f"{out_dir}/live", max_files_per_trigger=1).collect()
+        published.append({r.user_id: r for r in rows})
+    for got, read in zip(published, (ratings.sparkSession.read.parquet(*parts[:2]), ratings)):
+        want = {r.user_id: r.features for r in tuning.fold_in_users(read, factors).collect()}
+        assert set(got) == set(want)
+        assert all(abs(a - b) < 1e-9 for u, x in want.items() for a, b in zip(got[u].features, x))
+    counted = ratings.where("rating IS NOT NULL AND NOT isnan(rating)").join(items, "movie_id").groupBy("user_id").agg(F.count("*").alias("n"), F.max("arrived_at").alias("last"))
+    assert {(r.user_id, r.n, r["last"]) for r in counted.collect()} == {(r.user_id, r.n_ratings, r.last_arrived) for r in published[1].values()}
