@@ -9,14 +9,20 @@ Jaccard similarity of their sets reaches a threshold.
 2. One hash per run fills the bins of a signature; an empty bin borrows from a
    bin drawn at random for it, again and again until a full one is met
    (optimal densification). Groups of bins are the bucket keys.
-3. In each bucket only the star from its most shared member to the others is
-   compared, on the full sets. The most shared member of a group of edited
-   copies is the original, so one star joins most of the group.
-4. Buckets whose members still lie in different components get more stars,
-   small ones all of them, for as long as stars find new links.
-5. What large buckets then still hold apart is searched in full: the rarest
-   runs of two similar sets have one in common, so a join on these meets every
-   pair that could link two components, and few others.
+3. In each bucket only the star from its most shared member, the centre, to the
+   others is compared, on the full sets. This also gives each member's
+   differences from the centre: runs it adds and runs it lacks.
+4. Members of one centre whose sets differ from the centre in what most of them
+   hold are measured against that common set instead. Counts then settle every
+   link between members that share no difference from it: with ``c`` runs in the
+   common set and a cost of 100 for each run that a member lacks and 85 for each
+   that it adds, two members are linked exactly if their costs add up to at most
+   ``15 c + 185 s``, where ``s`` counts the differences that both share. So for
+   ``s = 0`` all links lead to the member with the least cost.
+5. All other links need shared differences. A join on these, with bounds on how
+   many a pair can share, leaves few pairs to compare on their full sets.
+
+No link between two members of a bucket is lost, however large the bucket is.
 
 Null or blank texts have an empty set and are linked with nothing. A null id
 never names a component that holds a real id. Repeated rows are copies.
@@ -29,7 +35,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
@@ -40,8 +46,6 @@ RUN_WORDS = 5
 THRESHOLD_PERCENT = 85
 # 32 buckets of 7 bins: a pair at similarity 0.85 shares none with a probability of 4e-6.
 BANDS, BINS_PER_BAND = 32, 7
-# Stars per bucket in the first round after the initial one, and how many times more each later round has.
-STARS, MORE_STARS = 16, 8
 
 _PROBES = 64
 
@@ -130,32 +134,102 @@ def _similar(threshold: int):
     return compare
 
 
-def _links(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
-    """The pairs of nodes (``a``, ``b``) whose full sets are similar enough."""
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of nodes (``a``, ``b``) with both texts."""
     a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(_similar(threshold), "a long, b long")
+    return pairs.join(b, "b").join(a, "a")
 
 
-def _run_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            runs = pa.array([s.view(np.int64) for s in run_sets(part["text"])], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([part["node"], runs], ["node", "runs"])
+def _differences(threshold: int):
+    """Compares nodes with their centres: whether they are linked, and the runs that a node adds and lacks."""
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                both = [part[c].dictionary_encode() for c in ("text_a", "text_b")]
+                nodes, centres = (run_sets(x.dictionary) for x in both)
+                adds, lacks, linked = [], [], []
+                for i, j in zip(both[0].indices.to_numpy(), both[1].indices.to_numpy()):
+                    adds.append(np.setdiff1d(nodes[i], centres[j], assume_unique=True).view(np.int64))
+                    lacks.append(np.setdiff1d(centres[j], nodes[i], assume_unique=True).view(np.int64))
+                    shared = len(nodes[i]) - len(adds[-1])
+                    linked.append(100 * shared >= threshold * (len(centres[j]) + len(adds[-1])))
+                lists = [pa.array(x, pa.list_(pa.int64())) for x in (adds, lacks)]
+                columns = [part["a"], part["b"], part["n"], part["centre_n"], pa.array(linked, pa.bool_()), *lists]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "centre", "n", "centre_n", "linked", "adds", "lacks"])
+
+    return compare
+
+
+def _tagged(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per difference: ``added`` tells whether the node adds the ``run`` or lacks it."""
+    tag = lambda runs, added: F.transform(runs, lambda r: F.struct(F.lit(added).alias("added"), r.alias("run")))
+    return rows.select(*keep, F.inline(F.concat(tag("adds", True), tag("lacks", False))))
 
-def _rarest_runs(texts: DataFrame, threshold: int) -> DataFrame:
-    """``(node, run)``: so many of each set's rarest runs that two sets as similar as the threshold share one.
 
-    Such sets share at least that part of either. If their rarest runs were
-    disjoint, the runs left over in one of them would be too few for it.
+def _against_common_sets(stars: DataFrame, threshold: int) -> DataFrame:
+    """The members of centres that are not linked to all of theirs, with their differences from the members' common set.
+
+    ``cost`` is what the differences cost, ``room`` what two members without a
+    shared difference may cost together, and ``core`` the cheapest member.
     """
-    runs = written(texts.mapInArrow(_run_lists, "node long, runs array<long>").select("node", F.explode("runs").alias("run")), "runs")
-    uses = runs.groupBy("run").agg(F.count("*").alias("uses"))
-    ordered = runs.join(uses, "run").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "run"))).alias("runs"))
-    rarest = F.expr(f"slice(runs, 1, int(size(runs) - (size(runs) * {int(threshold)} + 99) div 100 + 1))")
-    return ordered.select("node", F.explode(rarest).alias("rare")).where("rare.uses > 1").select("node", "rare.run")
+    groups = stars.groupBy("centre").agg(F.count("*").alias("size"), F.min("linked").alias("closed")).where("size > 2 and not closed")
+    members = stars.join(groups.drop("closed"), "centre")
+    most = _tagged(members, "centre", "size").groupBy("centre", "size", "added", "run").agg(F.count("*").alias("uses")).where("2 * uses > size")
+    common = most.groupBy("centre").agg(F.collect_list(F.expr("if(added, run, null)")).alias("more"), F.collect_list(F.expr("if(added, null, run)")).alias("less"))
+    members = members.join(common, "centre", "left")
+    for c in ("more", "less"):
+        members = members.withColumn(c, F.coalesce(c, F.array().cast("array<long>")))
+    # What most members add belongs to the common set, so it is lacked by those who do not add it.
+    swapped = lambda own, common_own, common_other, other: F.concat(F.array_except(own, common_own), F.array_except(common_other, other))
+    members = members.select(
+        "centre",
+        "node",
+        "n",
+        swapped("adds", "more", "less", "lacks").alias("adds"),
+        swapped("lacks", "less", "more", "adds").alias("lacks"),
+        ((100 - threshold) * (F.col("centre_n") + F.size("more") - F.size("less"))).alias("room"),
+    )
+    members = written(members.withColumn("cost", 100 * F.size("lacks") + threshold * F.size("adds")), "differences")
+    return members.join(members.groupBy("centre").agg(F.min(F.struct("cost", "node")).alias("core")), "centre")
+
+
+def _pairs_with_shared_differences(members: DataFrame, labels: DataFrame, threshold: int) -> DataFrame:
+    """``(node, other)``: the pairs of different components that shared differences from their common set may link."""
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    split = labelled.groupBy("centre").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    labelled = labelled.join(split.select("centre"), "centre").withColumn("far", F.expr("cost + core.cost > room")).withColumn("n_adds", F.size("adds"))
+    rows = _tagged(labelled, "centre", "node", "n", "n_adds", "cost", "room", "label", "far")
+    uses = rows.groupBy("centre", "added", "run").agg(F.count("*").alias("uses")).where("uses > 1")
+    own = Window.partitionBy("centre", "node")
+    rows = rows.join(uses, ["centre", "added", "run"])
+    rows = rows.withColumn("r_adds", F.sum(F.expr("int(added)")).over(own)).withColumn("r_lacks", F.sum(F.expr("int(not added)")).over(own))
+    rows = written(rows.withColumn("place", F.row_number().over(Window.partitionBy("centre", "node", "added").orderBy("uses", "run"))), "shared-differences")
+
+    both = 100 + threshold  # what a shared difference saves
+    # A set shares at least the threshold's part of its runs with a linked one: those that the common set lacks are
+    # shared additions. If so many must be shared, one of them is among a set's rarest.
+    needed = F.greatest(F.lit(1), F.ceil(threshold * F.col("n") / 100 - (F.col("n") - F.col("n_adds"))))
+    adds = rows.where(F.col("added") & (F.col("place") <= F.col("r_adds") - needed + 1))
+    # Without a shared addition, shared gaps must make up for the whole excess. Few members have that many.
+    gain = (F.col("cost") - both * F.col("r_lacks")).alias("gain")
+    lacks = rows.where("not added").withColumn("gain", gain)
+    limits = rows.withColumn("gain", gain).groupBy("centre").agg(F.min("gain").alias("best_gain"), F.min(F.expr("if(far, cost, null)")).alias("least_far"))
+    lacks = lacks.join(limits, "centre")
+    needed = F.greatest(F.lit(1), F.ceil((F.col("cost") - F.col("room")) / threshold))
+    far_lacks = lacks.where(F.col("far") & (F.col("cost") + F.col("best_gain") <= F.col("room")) & (F.col("place") <= F.col("r_lacks") - needed + 1))
+
+    def joined(left: DataFrame, right: DataFrame, shared: str) -> DataFrame:
+        a, b = left.alias("a"), right.alias("b")
+        pairs = a.join(b, F.expr("a.centre = b.centre and a.run = b.run and a.label <> b.label"))
+        near = f"a.cost + b.cost - a.room <= {both} * ({shared}) and 100 * least(a.n, b.n) >= {threshold} * greatest(a.n, b.n)"
+        return pairs.where(near).select("a.node", F.col("b.node").alias("other"))
+
+    gaps = "least(a.r_lacks, b.r_lacks)"
+    by_adds = joined(adds.where("far"), adds, f"{gaps} + least(a.r_adds, b.r_adds)")
+    return by_adds.unionByName(joined(far_lacks, lacks.where("gain + least_far <= room"), gaps))
 
 
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -183,53 +257,22 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT) -> Data
     members = written(members.join(shared, "bucket"), "buckets")
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     members = written(members.join(weights, "node"), "weighted-buckets")
-    comparable = F.expr(f"100 * least(n, other_n) >= {int(threshold)} * greatest(n, other_n)")
-
     texts = rows.join(nodes.join(weights, "node", "left_semi").select("node", "row_key"), "row_key").groupBy("node")
     texts = written(texts.agg(F.first("text").alias("text")), "candidate-texts")
 
-    def stars(members: DataFrame) -> DataFrame:
-        centre = F.max(F.struct("weight", "node", "n")).alias("centre")
-        found = members.join(members.groupBy("bucket").agg(centre), "bucket")
-        return found.select("node", "n", F.col("centre.node").alias("other"), F.col("centre.n").alias("other_n"))
-
-    def ordered(pairs: DataFrame) -> DataFrame:
-        kept = pairs.where(comparable & (F.col("node") != F.col("other")))
-        return kept.select(F.greatest("node", "other").alias("b"), F.least("node", "other").alias("a")).distinct()
-
-    tested = written(ordered(stars(members)), "pairs")
-    links = written(_links(tested, texts, threshold), "links")
-    found, done, stars_each, searched = links, 1, STARS, False
-    while True:
-        labels = written(connected_components(links), "components")
-        if searched:
-            break
-        labelled = members.where(F.col("size") > done).join(labels, "node", "left")
-        labelled = labelled.withColumn("label", F.coalesce("component", "node")).drop("component")
-        top = labelled.groupBy("bucket").agg(
-            F.min("label").alias("low"), F.max("label").alias("high"), F.max_by("label", F.struct("weight", "node")).alias("top")
-        )
-        labelled = written(labelled.join(top.where("low < high").select("bucket", "top"), "bucket"), "open-buckets")
-        if labelled.isEmpty():
-            break
-        # Of two components in a bucket, one is not that of the most shared member.
-        outside = labelled.where("label <> top")
-        others = [F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("label").alias("other_label")]
-        searched = found.isEmpty()
-        if searched:
-            inside = labelled.select("node", "n", "label").distinct()
-            rarest = written(_rarest_runs(texts.join(inside, "node", "left_semi"), threshold), "rarest-runs")
-            centres = outside.select(*others).distinct().join(rarest.withColumnRenamed("node", "other"), "other")
-            more = inside.join(rarest, "node").join(centres, "run")
-        else:
-            # A node's draw is the same in all its buckets, so they ask for the same pairs.
-            draw = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30)
-            more = labelled.join(outside.where(draw * F.col("size") < stars_each).select("bucket", *others), "bucket")
-            done, stars_each = stars_each, stars_each * MORE_STARS
-        more = more.where("label <> other_label").select("node", "n", "other", "other_n")
-        fresh = written(ordered(more).join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = written(_links(fresh, texts, threshold), "links")
-        links, tested = links.unionByName(found), tested.unionByName(fresh)
+    centre = F.max(F.struct("weight", "node", "n")).alias("centre")
+    stars = members.join(members.groupBy("bucket").agg(centre), "bucket")
+    stars = stars.select(F.col("node").alias("a"), "n", F.col("centre.node").alias("b"), F.col("centre.n").alias("centre_n")).distinct()
+    schema = "node long, centre long, n long, centre_n long, linked boolean, adds array<long>, lacks array<long>"
+    stars = written(_with_texts(stars, texts).mapInArrow(_differences(threshold), schema), "stars")
+    members = written(_against_common_sets(stars, threshold), "members")
+    links = stars.where("linked").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    links = links.unionByName(members.where("cost + core.cost <= room").select(F.col("node").alias("a"), F.col("core.node").alias("b")))
+    labels = written(connected_components(links), "components")
+    pairs = _pairs_with_shared_differences(members, labels, threshold)
+    pairs = written(pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct(), "pairs")
+    found = written(_with_texts(pairs, texts).mapInArrow(_similar(threshold), "a long, b long"), "links")
+    labels = written(connected_components(links.unionByName(found)), "components")
 
     named = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
