@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.components import connected_components
 from reelrank.llm.tables import row_key, without, written
 from reelrank.llm.words import SPACES, hash_runs, hash_words, mix
+from reelrank.session import bounded_broadcast
 
 RUN_WORDS = 5
 THRESHOLD_PERCENT = 85
@@ -169,6 +170,11 @@ def _tagged(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.select(*keep, F.inline(F.concat(tag("adds", True), tag("lacks", False))))
 
 
+def _with_centre_facts(members: DataFrame, facts: DataFrame, name: str, how: str = "inner") -> DataFrame:
+    """``members`` with the columns of ``facts``, one small row per centre, without gathering a centre's members if it can be helped."""
+    return members.join(bounded_broadcast(written(facts, name)), "centre", how)
+
+
 def _against_common_sets(stars: DataFrame, threshold: int) -> DataFrame:
     """The members of centres that are not linked to all of theirs, with their differences from the members' common set.
 
@@ -176,10 +182,10 @@ def _against_common_sets(stars: DataFrame, threshold: int) -> DataFrame:
     shared difference may cost together, and ``core`` the cheapest member.
     """
     groups = stars.groupBy("centre").agg(F.count("*").alias("size"), F.min("linked").alias("closed")).where("size > 2 and not closed")
-    members = stars.join(groups.drop("closed"), "centre")
+    members = _with_centre_facts(stars, groups.drop("closed"), "open-centres")
     most = _tagged(members, "centre", "size").groupBy("centre", "size", "added", "run").agg(F.count("*").alias("uses")).where("2 * uses > size")
     common = most.groupBy("centre").agg(F.collect_list(F.expr("if(added, run, null)")).alias("more"), F.collect_list(F.expr("if(added, null, run)")).alias("less"))
-    members = members.join(common, "centre", "left")
+    members = _with_centre_facts(members, common, "common-differences", "left")
     for c in ("more", "less"):
         members = members.withColumn(c, F.coalesce(c, F.array().cast("array<long>")))
     # What most members add belongs to the common set, so it is lacked by those who do not add it.
@@ -193,14 +199,14 @@ def _against_common_sets(stars: DataFrame, threshold: int) -> DataFrame:
         ((100 - threshold) * (F.col("centre_n") + F.size("more") - F.size("less"))).alias("room"),
     )
     members = written(members.withColumn("cost", 100 * F.size("lacks") + threshold * F.size("adds")), "differences")
-    return members.join(members.groupBy("centre").agg(F.min(F.struct("cost", "node")).alias("core")), "centre")
+    return _with_centre_facts(members, members.groupBy("centre").agg(F.min(F.struct("cost", "node")).alias("core")), "cores")
 
 
 def _pairs_with_shared_differences(members: DataFrame, labels: DataFrame, threshold: int) -> DataFrame:
     """``(node, other)``: the pairs of different components that shared differences from their common set may link."""
     labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
     split = labelled.groupBy("centre").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    labelled = labelled.join(split.select("centre"), "centre").withColumn("far", F.expr("cost + core.cost > room")).withColumn("n_adds", F.size("adds"))
+    labelled = _with_centre_facts(labelled, split.select("centre"), "split-centres").withColumn("far", F.expr("cost + core.cost > room")).withColumn("n_adds", F.size("adds"))
     rows = _tagged(labelled, "centre", "node", "n", "n_adds", "cost", "room", "label", "far")
     uses = rows.groupBy("centre", "added", "run").agg(F.count("*").alias("uses")).where("uses > 1")
     own = Window.partitionBy("centre", "node")
@@ -217,7 +223,7 @@ def _pairs_with_shared_differences(members: DataFrame, labels: DataFrame, thresh
     gain = (F.col("cost") - both * F.col("r_lacks")).alias("gain")
     lacks = rows.where("not added").withColumn("gain", gain)
     limits = rows.withColumn("gain", gain).groupBy("centre").agg(F.min("gain").alias("best_gain"), F.min(F.expr("if(far, cost, null)")).alias("least_far"))
-    lacks = lacks.join(limits, "centre")
+    lacks = _with_centre_facts(lacks, limits, "limits")
     needed = F.greatest(F.lit(1), F.ceil((F.col("cost") - F.col("room")) / threshold))
     far_lacks = lacks.where(F.col("far") & (F.col("cost") + F.col("best_gain") <= F.col("room")) & (F.col("place") <= F.col("r_lacks") - needed + 1))
 
