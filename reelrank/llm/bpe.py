@@ -11,13 +11,15 @@ anew until its first and last tokens equal those of the two sides. A sequence
 of tokens is a text's encoding exactly if every two neighbours are the
 encoding of their own text, so an agreed join is exact.
 
-Null counts as an empty text, which has no tokens.
+Null counts as an empty text, which has no tokens. Repeated rows are encoded
+each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -56,6 +58,7 @@ class Codec:
         self.leaf_chars = leaf_chars
         self.words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._ranks = ranks
+        self._gap = re.compile(rf"\s{{{leaf_chars}}}")
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     @cached_property
@@ -83,7 +86,7 @@ class Codec:
     def _has_long_piece(self, text: str) -> bool:
         """Whether a piece may be long; white space only forms long pieces in long runs."""
         n = self.leaf_chars
-        return len(text) > n and (max(map(len, text.split(" "))) >= n or " " * n in text)
+        return len(text) > n and (max(map(len, text.split(" "))) >= n or self._gap.search(text) is not None)
 
     def encode_long_piece(self, piece: str) -> list[int]:
         """A piece without word boundaries, encoded as a tree of halves."""
@@ -124,7 +127,11 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with the column ``text`` replaced by its token ids, ``array<int>`` and never null."""
+    """``docs`` with the column ``text`` replaced by its token ids, ``array<int>`` and never null.
+
+    A column that is already called ``ids`` gives way.
+    """
+    docs = docs if ids == text else docs.drop(ids)
     kept = [f for f in docs.schema.fields if f.name != text]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,8 +26,13 @@ def test_long_unbroken_texts():
         assert codec.encode(text) == PLAIN.encode(text, add_special_tokens=False).ids
 
 
+def test_long_mixed_white_space():
+    text = "a\n" + "\n \n\t\u3000" * 400_000 + " b"
+    assert bpe.Codec(SOURCE).encode(text) == PLAIN.encode(text, add_special_tokens=False).ids
+
+
 def test_encode_and_decode_columns(spark):
-    docs = spark.createDataFrame([(1, "one two", "k"), (1, None, None), (None, "", "k")], "doc_id long, text string, extra string")
+    docs = spark.createDataFrame([(1, "one two", "k", 0), (1, None, None, 0), (None, "", "k", 0)], "doc_id long, text string, extra string, token_ids int")
     ids = bpe.encode_texts(docs, SOURCE)
     assert ids.columns == ["doc_id", "extra", "token_ids"]
     rows = ids.select("token_ids", bpe.decode(ids["token_ids"], SOURCE).alias("t"), bpe.id_bytes(ids["token_ids"]).alias("b")).collect()
