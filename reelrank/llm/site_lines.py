@@ -1,7 +1,7 @@
 """Boilerplate lines removed by how many of a site's pages carry them.
 
 For each site, the pages that hold a line are divided by all of its pages, and
-lines beyond a ratio are dropped from every page of the site. Pages with the
+lines that are surely beyond a ratio are dropped from every page of the site. Pages with the
 same lines count as one: copies of an article would otherwise turn its own
 sentences into boilerplate. A page that would lose its whole text keeps it, as it is itself the
 repeated thing; a column marks such pages, so that they can be left out.
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.tables import written
 
-# Lines that a site repeats on purpose may stand on no more than a twelfth of its pages.
+# Lines that a site repeats on purpose may stand on no more than a twentieth of its pages.
 MAX_RATIO = 0.05
-# A line on fewer pages is never boilerplate, however small the site.
-MIN_PAGES = 5
+# Two pages with a line in common may be versions of one text; a third makes it the site's.
+MIN_PAGES = 3
+# How sure the ratio must be, in standard deviations: a few pages of a small site may share a line by chance.
+CERTAINTY = 2.5
 
 
 def _lines(text: Column) -> Column:
@@ -32,6 +34,13 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def least_ratio(n: Column, pages: Column) -> Column:
+    """The lower end of Wilson's interval for the share of pages that carry a line, given ``n`` of ``pages``."""
+    z, share = CERTAINTY, n / pages
+    spread = z * F.sqrt(share * (1 - share) / pages + z * z / (4 * pages * pages))
+    return (share + z * z / (2 * pages) - spread) / (1 + z * z / pages)
+
+
 def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site with any: the keys of its boilerplate lines.
 
@@ -48,7 +57,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
     counts = pages.select("site", "page", F.explode("lines").alias("line")).distinct().groupBy("site", "line").agg(F.count("*").alias("n"))
     totals = totals.withColumnRenamed("site", "host")
     common = counts.where(F.col("n") >= min_pages).join(totals, F.col("site").eqNullSafe(F.col("host")))
-    return common.where(F.col("n") > max_ratio * F.col("pages")).groupBy("site").agg(F.collect_set("line").alias("lines"))
+    return common.where(least_ratio(F.col("n"), F.col("pages")) > max_ratio).groupBy("site").agg(F.collect_set("line").alias("lines"))
 
 
 def clean_lines(docs: DataFrame, site: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -1,3 +1,6 @@
+import math
+import random
+
 from reelrank.llm import site_lines
 
 
@@ -40,3 +43,27 @@ def test_pages_of_boilerplate_alone_are_marked(spark):
     pages += [(20, "Menu", "a"), (21, "Footer\n\nMenu", "a"), (22, " \n", "a"), (23, None, "a"), (24, "Menu", "b")]
     cleaned = site_lines.clean_lines(spark.createDataFrame(pages, "doc_id long, text string, source string"))
     assert sorted(r.doc_id for r in cleaned.where("only_boilerplate").select("doc.doc_id").collect()) == [20, 21]
+
+
+def test_small_sites_lose_notices_but_not_shared_text(spark):
+    pages = [(i, f"All rights reserved\nthe text of page {i}", "four") for i in range(4)]
+    pages += [(10 + i, f"a sentence in two versions\nversion {i}", "two") for i in range(2)] + [(20, "alone\non its site", "one")]
+    cleaned = site_lines.clean_lines(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    assert sorted(r[0] for r in cleaned.where("n_dropped > 0").select("doc.doc_id").collect()) == [0, 1, 2, 3]
+
+
+def test_dropped_lines_equal_brute_force(spark):
+    rng = random.Random(5)
+    pages = [(i, "\n".join([f"own line {i}", *(f"line {k}" for k in range(12) if rng.random() < k / 40)]), rng.choice("abc")) for i in range(150)]
+    kept = {}
+    for site in "abc":
+        texts = {t for _, t, s in pages if s == site}
+        n, z = len(texts), site_lines.CERTAINTY
+        for line in {x for t in texts for x in t.split("\n")}:
+            on = sum(line in t.split("\n") for t in texts)
+            low = (on / n + z * z / (2 * n) - z * math.sqrt(on / n * (1 - on / n) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+            kept[site, line] = on < 3 or low <= 0.05
+    assert len(set(kept.values())) == 2
+    cleaned = site_lines.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()
+    want = {i: "\n".join(x for x in t.split("\n") if kept[s, x]) for i, t, s in pages}
+    assert {r.doc_id: r.text for r in cleaned} == want
