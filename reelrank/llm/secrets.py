@@ -5,9 +5,11 @@ hexadecimal runs. Beyond these, every long run of key-like characters is a
 candidate: a window slides over it and the Shannon entropy of the window's
 characters is kept up to date from their counts, one character entering and
 one leaving. The fewer different characters a kind of key draws from, the less
-entropy it needs. Letters alone can be a long word too: many such words reach
-the entropy of random letters and are reported with them. Candidates on an allow-list are passed over; known shapes are always
-reported. All of it is column expressions.
+entropy it needs. Long words, names in code and paths reach the entropy of
+random letters too, but most of their neighbouring letters are pairs that words
+are made of, which few pairs of random letters are. Candidates on an allow-list
+are passed over; known shapes are always reported. All of it is column
+expressions.
 
 Positions count code points and ends are exclusive. Null counts as an empty
 text, which has no secrets. Repeated rows get equal results.
@@ -41,6 +43,14 @@ ALLOWED = [
     r"^(.{1,8})\1+$",
 ]
 
+# Letter pairs that are frequent in the words of European languages: about a quarter of all pairs.
+WORD_PAIRS = (
+    "ab ac ad ag ai al am an ap ar as at au av ba be bi bl bo br ca ce ch ci ck cl co cr ct cu da de di do du ea ec ed ef eg ei el em en ep er es et "
+    "eu ev ex fa fe fi fo fr ga ge gh gi gr ha he hi ho ia ic id ie if ig il im in io ir is it iv iz ke la ld le li ll lo ls lt lu ly ma me mi mm mo mp "
+    "na nc nd ne ng ni no ns nt oc od of og ol om on oo op or os ot ou ov ow pa pe ph pl po pr qu ra rd re ri rm ro rs rt ry sa sc se sh si so sp ss st "
+    "su ta te th ti to tr ts tt tu uc ue ul um un ur us ut va ve vi vo"
+).split()
+
 KINDS = ["assign", "access", "hex", "entropy"]
 
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -112,6 +122,14 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _like_words(value: Column) -> Column:
+    """Whether half of the neighbouring letters or more are pairs as in words. Strings of letters and digits alone have too few to tell."""
+    lower = F.lower(value)
+    pairs = F.filter(F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: F.substr(lower, i, F.lit(2))), lambda p: p.rlike("^[a-z]{2}$"))
+    common = F.size(F.filter(pairs, lambda p: p.isin(WORD_PAIRS)))
+    return value.rlike("[+/=_-]|^[A-Za-z]+$") & (2 * common >= F.size(pairs)) & (F.size(pairs) > 0)
+
+
 def _random_strings(text: Column, allowed: list[str]) -> Column:
     """Candidates with letters and a window of high entropy, cut to their random part."""
     lettered = lambda x: x["value"].rlike("[A-Za-z]")
@@ -130,7 +148,7 @@ def _random_strings(text: Column, allowed: list[str]) -> Column:
 
         return _let(_hot_windows(x["value"]), cut)
 
-    return F.filter(F.transform(candidates, narrowed), lambda x: x["start"].isNotNull())
+    return F.filter(F.transform(candidates, narrowed), lambda x: x["start"].isNotNull() & ~_like_words(x["value"]))
 
 
 def rank(span: Column) -> Column:
