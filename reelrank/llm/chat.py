@@ -134,10 +134,11 @@ def format_records(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, re
     """``records`` with the JSON column ``record`` replaced by its training text.
 
     Adds ``fingerprint``, ``layout``, ``formatted`` and ``loss_spans`` (code
-    points, ends exclusive).
+    points, ends exclusive). Columns that are already called so give way.
     """
-    kept = [f for f in records.schema.fields if f.name != record]
     added = StructType.fromDDL("fingerprint string, layout string, formatted string, loss_spans array<struct<start:int,end:int>>")
+    records = records.drop(*(set(added.names) - {record}))
+    kept = [f for f in records.schema.fields if f.name != record]
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,7 +51,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.regexp_replace(name, "/$", "").alias("entry"), entries["listed_at"].alias("valid_from"), (entries["action"] == "add").alias("added")
     )
     events = events.where("entry <> ''").groupBy("entry", "valid_from").agg(F.min("added").alias("added"))
-    following = F.lead("valid_from").over(Window.partitionBy("entry").orderBy("valid_from"))
+    # An entry added again while in force stays in force since its first addition.
+    in_order = Window.partitionBy("entry").orderBy("valid_from")
+    events = events.withColumn("before", F.lag("added").over(in_order)).where("before is null or before <> added").drop("before")
+    following = F.lead("valid_from").over(in_order)
     return events.withColumn("valid_until", following).where("added").select("entry", "valid_from", "valid_until")
 
 
@@ -71,8 +74,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``captures`` (``url``, ``fetched_at`` and more) with the entries active at fetch time.
 
     Adds ``blocked``, ``n_entries`` and, of the longest-standing one,
-    ``blocked_by`` and ``blocked_since``.
+    ``blocked_by`` and ``blocked_since``. Columns that are already called so
+    give way.
     """
+    captures = captures.drop("blocked", "n_entries", "blocked_by", "blocked_since")
     intervals = written(validity_intervals(entries), "list-intervals")
     depth = intervals.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0
     fetched = captures.select(captures["url"], captures["fetched_at"]).distinct()

@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 
 from reelrank.llm import url_lists
@@ -61,3 +62,25 @@ def test_entries_count_only_while_in_force(spark):
     assert url_lists.judge_captures(captures, entries.where("false")).where("blocked").count() == 0
     assert url_lists.judge_captures(captures.where("false"), entries).count() == 0
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def brute_force(url, at, entries):
+    """Since when the host's entries have been in force without a break, by replaying the list."""
+    since = None
+    for entry, action, listed in sorted(entries, key=lambda e: (e[2], e[1] == "remove")):
+        if listed <= at and entry == url.split("/")[2]:
+            since = None if action == "remove" else since or listed
+    return since
+
+
+def test_any_log_equals_replaying_it(spark):
+    rng = random.Random(8)
+    entries = [(f"h{rng.randrange(6)}.example", rng.choice(["add", "add", "remove"]), DAY(rng.randrange(1, 25))) for _ in range(60)]
+    captures = [(f"http://h{rng.randrange(7)}.example/x", DAY(rng.randrange(1, 28)), "mine") for _ in range(200)]
+    found = url_lists.judge_captures(
+        spark.createDataFrame(captures, "url string, fetched_at timestamp, blocked string"),
+        spark.createDataFrame(entries, "entry string, action string, listed_at timestamp"),
+    ).collect()
+    assert len(found) == len(captures)
+    for r in found:
+        assert (r.blocked, r.blocked_since) == ((since := brute_force(r.url, r.fetched_at, entries)) is not None, since)
