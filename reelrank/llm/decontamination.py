@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.tables import row_key, without, written
@@ -33,11 +34,11 @@ from reelrank.llm.words import NON_ALPHANUMERIC, hash_words
 WINDOW_WORDS = 10
 # How far a word may stand from its place in a proximity match.
 SLOP_WORDS = 1
-# A benchmark travels to every task, so its text is checked against this size.
-MAX_BENCHMARK_BYTES = 64 << 20
+# A benchmark travels to every task. One with more text than this is searched in parts of about this size.
+PART_BYTES = 64 << 20
 
 _INDEX = "doc_id long, row_key long, n_words long, terms array<long>, positions array<int>"
-_FOUND = "doc_id long, row_key long, n_words long, n_hit long, items array<string>, near_items array<string>"
+_FOUND = "doc_id long, row_key long, n_words long, hits array<struct<start:int,end:int>>, items array<string>, near_items array<string>"
 
 
 @dataclass
@@ -56,9 +57,6 @@ class Windows:
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> Windows:
     """All runs of ``window`` words of each item (``item_id``, ``text``); a shorter item is one run."""
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search it in parts of up to {MAX_BENCHMARK_BYTES}")
     rows = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text").distinct().collect()
     words, first = hash_words(pa.array([r[1] for r in rows], pa.string()), NON_ALPHANUMERIC)
     vocabulary, numbers = np.unique(words, return_inverse=True)
@@ -171,18 +169,22 @@ def _matcher(windows: Windows, frequency: np.ndarray, slop: int) -> Callable:
         change = np.zeros(room + 1, np.int64)
         np.add.at(change, begin, 1)
         np.add.at(change, begin + lengths[window], -1)
-        hit = np.concatenate([[0], np.cumsum(np.cumsum(change) > 0)])
+        edges = np.diff(np.cumsum(change) > 0, prepend=False, append=False)
+        start, end = np.flatnonzero(edges).reshape(-1, 2).T  # stretches of words inside matches, none across documents
+        text = np.searchsorted(base, start, side="right") - 1
+        stretches = pa.StructArray.from_arrays([pa.array((x - base[text]).astype(np.int32)) for x in (start, end)], ["start", "end"])
+        hits = pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(n_words) + 1)).astype(np.int32), stretches)
         near = match(keys, room, slop) if slop else (window, begin)
         return pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"],
                 batch["row_key"],
                 batch["n_words"],
-                pa.array(hit[base[:-1] + n_words] - hit[base[:-1]]),
+                hits,
                 listed(window, begin),
                 listed(*near),
             ],
-            ["doc_id", "row_key", "n_words", "n_hit", "items", "near_items"],
+            ["doc_id", "row_key", "n_words", "hits", "items", "near_items"],
         )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,13 +195,8 @@ def _matcher(windows: Windows, frequency: np.ndarray, slop: int) -> Callable:
     return search
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = SLOP_WORDS) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): the benchmark text it holds.
-
-    ``n_hit`` counts the document's words inside an exact match of a window,
-    ``items`` lists the items matched exactly, and ``near_items`` those with a
-    window whose every word stands within ``slop`` words of its place.
-    """
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
+    """What each row of ``docs`` holds of a benchmark that fits a task."""
     windows = benchmark_windows(benchmark, window)
     index = build_index(docs, windows, slop)
     counts = index.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count().collect()
@@ -209,6 +206,41 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     return index.mapInArrow(_matcher(windows, frequency, slop), _FOUND)
 
 
+def _covered(stretches: Column) -> Column:
+    """Words in at least one of the stretches."""
+    start = F.struct(F.lit(0).alias("reached"), F.lit(0).cast("long").alias("n"))
+
+    def step(state: Column, x: Column) -> Column:
+        fresh = F.greatest(F.lit(0), x["end"] - F.greatest(x["start"], state["reached"]))
+        return F.struct(F.greatest(state["reached"], x["end"]).alias("reached"), (state["n"] + fresh).alias("n"))
+
+    return F.aggregate(F.array_sort(stretches), start, step, lambda state: state["n"])
+
+
+def find_benchmark_text(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = SLOP_WORDS, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """One row per row of ``docs`` (``doc_id``, ``text``): the benchmark text it holds.
+
+    ``n_hit`` counts the document's words inside an exact match of a window,
+    ``items`` lists the items matched exactly, and ``near_items`` those with a
+    window whose every word stands within ``slop`` words of its place. A
+    benchmark beyond ``part_bytes`` is searched part by part, with the same result.
+    """
+    parts = 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
+    if parts == 1:
+        found = _search(docs, benchmark, window, slop)
+    else:
+        part = F.pmod(F.xxhash64(benchmark["item_id"], benchmark["text"]), F.lit(parts))
+        each = [written(_search(docs, benchmark.where(part == i), window, slop), "found-in-part") for i in range(parts)]
+        together = reduce(DataFrame.unionByName, each).groupBy("doc_id", "row_key", "n_words")
+        union = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c)
+        found = together.agg(F.count("*").alias("n"), *map(union, ("hits", "items", "near_items")))
+        # Every part lists a repeated row as often as it occurs.
+        found = found.withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("n") / parts).cast("int")))).drop("n", "copy")
+    return found.select("doc_id", "row_key", "n_words", _covered(F.col("hits")).alias("n_hit"), "items", "near_items")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark window word for word, columns unchanged."""
     found = written(find_benchmark_text(docs, benchmark, slop=0).where("n_hit > 0").select("row_key").distinct(), "contaminated")

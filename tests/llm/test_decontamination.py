@@ -54,3 +54,11 @@ def test_contaminated_documents_go(spark):
     kept = dc.drop_contaminated(docs, spark.createDataFrame(ITEMS[:1], "item_id long, text string"))
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["2", "3", "4", "5", "5", "7", "7"]
+
+
+def test_a_benchmark_searched_in_parts_gives_the_same_rows(spark):
+    items = spark.createDataFrame(ITEMS + [(20 + i, " ".join(PASSAGE.split()[i:])) for i in range(9)], "item_id long, text string")
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string")
+    whole, parts = (sorted(map(str, dc.find_benchmark_text(docs, items, part_bytes=n).collect())) for n in (1 << 20, 60))
+    assert whole == parts and len(whole) == len(DOCS)
+    assert dc.find_benchmark_text(docs.where("false"), items, part_bytes=60).count() == 0
