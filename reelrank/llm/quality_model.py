@@ -2,8 +2,10 @@
 
 Only whole documents carry labels, while junk may fill just a part of one. A
 document is therefore a bag of passages. Each is encoded from how often one
-kind of character follows another and how often a word repeats the one before,
-which needs no dictionary and works in any language. A gated attention network learns from document labels alone which
+kind of character follows another, which pairs of letters it has (hashed) and how
+often a word repeats the one before, which needs no dictionary and works in any
+language. Labels seldom cover every kind of junk, so the network also learns from
+good texts whose letters were replaced at random. A gated attention network learns from document labels alone which
 passages decide, and the attention-weighted mean of a document's passages
 gives its score. The small network is fitted with numpy on a bounded sample;
 scoring reads every passage of every document inside the tasks.
@@ -14,11 +16,12 @@ Repeated rows get equal scores. Without labelled rows every score is 0.5.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -29,8 +32,8 @@ PASSAGE_BYTES = 512
 # Labelled documents that the network is fitted on, at most.
 SAMPLE_DOCUMENTS = 4000
 ACCEPT_SCORE = 0.7
-# Texts whose bytes are expanded into arrays at a time.
-PART_ROWS = 200
+# Bytes of text that are expanded into arrays at a time; a longer text is expanded alone.
+PART_BYTES = 1 << 20
 
 # Kinds of characters; what stands in none of them is a byte of a non-ASCII character.
 _KINDS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".?!", b",;:'\"()-", b"#$%&*+/<=>@[\\]^_`{|}~"]
@@ -39,7 +42,22 @@ _KIND[:128] = len(_KINDS)  # control characters
 for _i, _bytes in enumerate(_KINDS):
     _KIND[list(_bytes)] = _i
 _N = len(_KINDS) + 2
-FEATURES = _N * _N + 2
+# Buckets that pairs of letters are hashed into; bytes of non-ASCII letters count as letters.
+PAIR_BUCKETS = 96
+_LETTER = np.array([32 + (b | 32) if chr(b).isalpha() or b >= 128 else 0 for b in range(256)], np.int64)
+FEATURES = _N * _N + PAIR_BUCKETS + 2
+# One in so many good texts is learned from a second time as junk, with random letters.
+SCRAMBLED = 3
+
+
+def slices(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The columns' texts in order, in slices of about :data:`PART_BYTES`."""
+    for texts in columns:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.flatnonzero(np.diff(ends // PART_BYTES)) + 1 if len(texts) else []
+        for lo, hi in zip([0, *cuts], [*cuts, len(texts)]):
+            if hi > lo:
+                yield texts.slice(lo, hi - lo)
 
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,13 +72,26 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     kind = _KIND[part]
     pairs = np.bincount(passage[1:] * _N * _N + kind[:-1] * _N + kind[1:], minlength=first[-1] * _N * _N).reshape(first[-1], -1)
     length = np.bincount(passage, minlength=first[-1])
-    shares = np.sqrt(pairs / np.maximum(1, length)[:, None])
+    one, other = _LETTER[part[:-1]], _LETTER[part[1:]]
+    inside = (one > 0) & (other > 0)
+    bucket = (one[inside] * 40503 + other[inside] * 9973) % 65521 % PAIR_BUCKETS
+    letters = np.bincount(passage[1:][inside] * PAIR_BUCKETS + bucket, minlength=first[-1] * PAIR_BUCKETS).reshape(first[-1], -1)
+    shares = np.sqrt(np.column_stack([pairs, letters]) / np.maximum(1, length)[:, None])
     words, _, begins = find_words(texts, SPACES)
     again = begins[1:][words[1:] == words[:-1]] - offsets[0]  # words that repeat the one before
     repeats = np.bincount(passage[again], minlength=first[-1]) * 8 / PASSAGE_BYTES
     return np.column_stack([shares, length / PASSAGE_BYTES, repeats]).astype(np.float32), first
 
 
+def scrambled(texts: pa.Array, rng: np.random.Generator) -> pa.Array:
+    """The texts with every small letter replaced by a random one."""
+    data, offsets = text_bytes(texts)
+    data = data.copy()
+    small = (data >= ord("a")) & (data <= ord("z"))
+    data[small] = rng.integers(ord("a"), ord("z") + 1, small.sum())
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(data)])
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -149,9 +180,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
         model = AttentionModel.random()
         model.fitted = False
         return model
-    parts = [passages(b["text"]) for b in rows.to_batches(max_chunksize=PART_ROWS)]  # working memory for a few texts at a time
+    good = rows.filter(pc.equal(rows["quality"], 1))["text"]
+    good = good.take(np.arange(0, len(good), SCRAMBLED))
+    junk = [scrambled(chunk, np.random.default_rng(7)) for chunk in good.chunks]
+    parts = [passages(t) for t in slices(rows["text"].chunks + junk)]
     first = np.cumsum(np.concatenate([[0], *(np.diff(f) for _, f in parts)]))
-    return fit(np.concatenate([x for x, _ in parts]), first, rows["quality"].to_numpy().astype(float))
+    return fit(np.concatenate([x for x, _ in parts]), first, np.concatenate([rows["quality"].to_numpy(), np.zeros(len(good))]).astype(float))
 
 
 def score_documents(docs: DataFrame, model: AttentionModel, column: str = "score", at_least: float = 0.0) -> DataFrame:
@@ -159,9 +193,11 @@ def score_documents(docs: DataFrame, model: AttentionModel, column: str = "score
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, PART_ROWS):
-                part = batch.slice(at, PART_ROWS)
-                scores = model.score(*passages(part["text"]))
+            at = 0
+            for texts in slices([batch["text"]]):
+                part = batch.slice(at, len(texts))
+                at += len(texts)
+                scores = model.score(*passages(texts))
                 out = pa.RecordBatch.from_arrays([*part.columns, pa.array(scores.astype(float))], [*part.schema.names, column])
                 yield out.filter(pa.array(scores >= at_least)) if at_least else out
 

@@ -6,7 +6,8 @@ document fails the base rules if it has fewer than 50 words or if more than
 half of its words lie in repeated runs of three; otherwise each row of
 ``RULES`` must hold.
 
-Null texts count as empty. A ratio over nothing is null and passes its rule.
+Null texts count as empty. Repeated rows get equal results, and an empty table an
+empty one. A ratio over nothing is null and passes its rule.
 Repeated runs are found by 64-bit hashes of their words.
 """
 
@@ -26,12 +27,17 @@ RUN_WORDS = 3
 _SPACES = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
 
-# Common function words of English, French, German and Spanish.
+# Common function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Polish and Russian.
 STOP_WORDS = (
     "a an and are as at be by for from has have in is it of on or that the this to was were with "
     "au aux ce dans de des du elle en est et il la le les ne par pas pour que qui sur un une "
     "auf das dem den der die ein eine für im ist mit nicht sich sie und von zu "
-    "con como del el las lo los más no por se su una y"
+    "con como del el las lo los más no por se su una y "
+    "che di gli nel della sono non più alla per i "
+    "o os as da do dos em não com uma ao mais foi "
+    "het een van niet zijn dat voor op met "
+    "w z na się nie jest że do "
+    "и в не на что с как это по к из он но"
 ).split()
 
 
@@ -50,7 +56,7 @@ RULES = [
     Rule("word_length", "word_chars", "n_words", low=2, high=15),
     Rule("symbols", "n_symbols", "n_words", high=0.1),
     Rule("capitals", "n_capitals", "word_chars", high=0.3),
-    Rule("stop_words", "n_stop_words", "n_words", low=0.02),
+    Rule("stop_words", "n_stop_words", "n_alphabetic", low=0.02),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.5),
     Rule("bullet_lines", "n_bullet_lines", "n_lines", high=0.9),
     Rule("cut_lines", "n_cut_lines", "n_lines", high=0.3),
@@ -97,6 +103,8 @@ def _measures(text: Column, words: Column, lines: Column) -> Column:
         "n_symbols": F.length(text) - F.length(_without(text, _SYMBOLS)),
         "n_capitals": F.length(text) - F.length(_without(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
+        # Words in the alphabets of the stop words; texts in other scripts have none to miss.
+        "n_alphabetic": F.size(F.filter(words, lambda w: w.rlike("[A-Za-z\u00c0-\u024f\u0400-\u04ff]"))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": count(lambda x: F.ltrim(x).rlike("^[-*•]")),

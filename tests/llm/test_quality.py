@@ -37,6 +37,18 @@ def test_rules_run_without_user_functions(spark, sf0001):
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
 
 
+def test_ordinary_text_of_many_languages_stays(spark):
+    texts = {
+        "it": "La casa che abbiamo visto ieri si trova vicino al fiume e non è molto grande, ma il giardino della famiglia è più bello di quelli del paese.",
+        "pt": "O menino que mora perto da escola não gosta de acordar cedo, mas a mãe dele diz que o café da manhã com a família é importante para todos.",
+        "ru": "Мы долго шли по узкой дороге и не знали, что за лесом начинается деревня, где живёт старый друг отца и его большая семья с детьми.",
+        "el": "Το παλιό σπίτι δίπλα στο ποτάμι είναι μικρό αλλά ο κήπος του μένει πράσινος όλο τον χρόνο και τα παιδιά παίζουν εκεί κάθε απόγευμα.",
+    }
+    rows = [(k, " ".join(f"{t} {i}." for i, t in enumerate([t, " ".join(reversed(t.split())), " ".join(sorted(t.split()))]))) for k, t in texts.items()]
+    found = qr.apply_rules(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: (r.failed_rules, r.kept) for r in found} == {k: ([], True) for k in texts}
+
+
 def test_rules_follow_the_labels(spark, sf001):
     labels = load(spark, sf001, "labels").dropDuplicates(["doc_id"])
     rows = qr.apply_rules(load(spark, sf001, "documents")).where("not base_failed").join(labels, "doc_id").collect()
@@ -71,6 +83,14 @@ def test_held_out_accuracy(spark, sf001):
     assert len(rows) > 50 and np.mean([(r.score >= 0.7) == (r.quality == 1) for r in rows]) > 0.95
 
 
+def test_random_letters_score_below_the_originals(spark, sf001):
+    docs, labels = load(spark, sf001, "documents"), load(spark, sf001, "labels")
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi").where(qm.held_out(docs["doc_id"])).select("text").toArrow()["text"].combine_chunks()
+    model = qm.train(docs, labels)
+    before, after = (model.score(*qm.passages(t)) for t in (good, qm.scrambled(good, np.random.default_rng(9))))
+    assert len(good) > 50 and np.mean(before >= 0.7) > 0.95 and np.mean(after < 0.5) > 0.9
+
+
 def test_odd_rows_get_a_score(spark):
     docs = spark.createDataFrame([(1, None, "a"), (1, "", "b"), (None, "x" * 100_000, "c"), (2, "one two", "d")], "doc_id long, text string, score string")
     none = spark.createDataFrame([], "doc_id long, quality int")
