@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import prepare, scoring, stats
+from reelrank.operators import history, prepare, scoring, stats
 from reelrank.operators.scoring import model_vectors
 from reelrank.operators.titles import lookup_titles as join_titles
 from reelrank.operators.titles import report_line
-from reelrank.plans import evaluation, films, tuning
+from reelrank.plans import evaluation, films, newcomers, tuning
 from reelrank.plans import recommend as rec
 from reelrank.session import new_output_dir
-from reelrank.sources import home_folder, ingest
+from reelrank.sources import home_folder, ingest, records
 from reelrank.sources.tables import load, rating_at_least, usable
 from reelrank.sources.text import (
     parse_movie_lines,
@@ -346,6 +346,17 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def choose_movies_to_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 50 movies to ask a new user about, so that nearly everyone knows ten of them."""
+    return newcomers.choose_movies_to_rate(_ratings(spark, data_dir), load(spark, data_dir, "movies"), TOP_K)
+
+
+def find_fans_of_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each new movie of the catalog update file, the 50 users likely to enjoy it most, judged by its genres."""
+    updates = valid_movies(parse_movie_lines(load(spark, data_dir, "movie_lines")))
+    return newcomers.find_fans_of_new_movies(updates, load(spark, data_dir, "movies"), _ratings(spark, data_dir), *_factors(spark, data_dir), k=TOP_K)
+
+
 # --- evaluation ---------------------------------------------------------------
 
 
@@ -494,9 +505,19 @@ def export_home_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_purchase_files(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """A shop's purchases from its text files ``orders.txt`` and ``lineitem.txt`` in a folder, bad lines quarantined."""
+    return records.load_purchases(spark, shop_dir, new_output_dir(spark, "load_purchase_files"))
+
+
 # --- reports ----------------------------------------------------------------------
 
 
+def rating_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable rating with the count and mean of its user's and its movie's ratings known before it."""
+    return history.rating_features_as_of(_ratings(spark, data_dir))
+
+
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rated movie: count, raters, mean, range and title."""
     return stats.movie_rating_stats(_ratings(spark, data_dir), load(spark, data_dir, "movies"))

@@ -222,3 +222,24 @@ SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, n_ratings DESC, movie_i
 FROM s LEFT JOIN ({_TITLES}) t USING (movie_id)
 ORDER BY position LIMIT 100
 """
+
+
+def _known_before(key: str) -> str:
+    return f"""
+  SELECT {key}, t, sum(n) OVER earlier AS n, sum(total) OVER earlier AS total
+  FROM (SELECT {key}, known AS t, count(*) AS n, sum(rating) AS total FROM given GROUP BY ALL
+        UNION ALL SELECT DISTINCT {key}, rated_ts, 0, 0 FROM given)
+  WINDOW earlier AS (PARTITION BY {key} ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
+# Every usable rating with what was known of its user and movie before it.
+RATINGS_WITH_HISTORY = f"""
+WITH given AS (SELECT user_id, movie_id, rating, rated_ts, greatest(rated_ts, epoch_us(arrived_at) // 1000000) AS known
+               FROM ({_USABLE}) WHERE rated_ts IS NOT NULL),
+     users AS (SELECT user_id, t, any_value(n) AS n, any_value(total) AS total FROM ({_known_before("user_id")}) GROUP BY user_id, t),
+     movies AS (SELECT movie_id, t, any_value(n) AS n, any_value(total) AS total FROM ({_known_before("movie_id")}) GROUP BY movie_id, t)
+SELECT g.user_id, g.movie_id, rating, rated_ts, CAST(coalesce(u.n, 0) AS BIGINT) AS user_n, CASE WHEN u.n > 0 THEN u.total / u.n END AS user_mean,
+       CAST(coalesce(m.n, 0) AS BIGINT) AS movie_n, CASE WHEN m.n > 0 THEN m.total / m.n END AS movie_mean
+FROM given g JOIN users u ON u.user_id = g.user_id AND u.t = rated_ts JOIN movies m ON m.movie_id = g.movie_id AND m.t = rated_ts
+"""
