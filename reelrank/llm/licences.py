@@ -86,16 +86,43 @@ TEMPLATES = {
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ],
-    "BSD": [
-        "Licensed under the BSD License.",
+    # A notice that does not say which of the family's texts it means.
+    "BSD": ["Licensed under the BSD License."],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License.",
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
         the following conditions are met: Redistributions of source code must retain the above copyright notice, this
-        list of conditions and the following disclaimer.""",
+        list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
+        copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution. This software is provided by the copyright holders and contributors
+        "as is" and any express or implied warranties""",
+    ],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: Redistributions of source code must retain the above copyright notice, this
+        list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
+        copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution. Neither the name of the copyright holder nor the names of its
+        contributors may be used to endorse or promote products derived from this software without specific prior
+        written permission.""",
+    ],
+    "BSD-4-Clause": [
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: Redistributions of source code must retain the above copyright notice, this
+        list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
+        copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution. All advertising materials mentioning features or use of this software
+        must display the following acknowledgement: This product includes software developed by""",
     ],
     "ISC": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ],
+    "0BSD": [
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted. The software is provided "as is" and the author disclaims all warranties""",
+    ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -145,6 +172,10 @@ TEMPLATES = {
     ],
 }
 
+# Source files often name their licence in one such line; of an expression, the first name counts.
+for _name, _texts in TEMPLATES.items():
+    _texts.append(f"SPDX-License-Identifier: {_name}")
+
 _FOUND = "doc_id long, n_words long, licences array<struct<licence:string,dice:double,first_word:int,n_words:int>>"
 
 
