@@ -62,24 +62,31 @@ def stream_dedup_ratings(
     """Streams the ratings log, dropping rows equal in all columns to an earlier row.
 
     Rows may come in any order and however late. Exact repeats share
-    ``arrived_at``, so a batch is compared only with written rows from its own
-    range of arrival times, which the file statistics select. A batch that
-    runs again after a failure finds its own rows written and adds nothing.
+    ``arrived_at``, so the output is kept by UTC month of arrival, in order of
+    time, and a batch is compared only with the stretch of each month that it
+    touches. A batch that runs again after a failure finds its own rows written
+    and adds nothing.
     """
     path, columns = f"{out_dir}/ratings", MOVIE_RATINGS_SCHEMA.fieldNames()
+    month, at = F.col("arrival_month"), F.col("arrived_at")
 
     def add_new_rows(batch: DataFrame, _: int) -> None:
-        rows, earlier = batch.distinct(), read_if_written(batch.sparkSession, path)
+        rows = batch.distinct().withColumn("arrival_month", F.trunc(utc_day_of_timestamp(at), "month"))
+        earlier = read_if_written(batch.sparkSession, path)
         if earlier is not None:
-            first, last = batch.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-            seen = earlier.where(F.col("arrived_at").between(first, last) | F.col("arrived_at").isNull())
-            rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in columns], "left_anti")
-        rows.write.mode("append").parquet(path)
+            seen = month.isNull()
+            for touched, first, last in rows.where(month.isNotNull()).groupBy(month).agg(*[F.unix_micros(f(at)) for f in (F.min, F.max)]).collect():
+                seen |= (month == F.lit(touched)) & at.between(*[F.timestamp_micros(F.lit(t)) for t in (first, last)])
+            earlier = earlier.where(seen)
+            rows = rows.join(earlier, [rows[c].eqNullSafe(earlier[c]) for c in columns], "left_anti")
+        # One month's rows meet in few files; a month with very many is split.
+        rows = rows.hint("rebalance", month).sortWithinPartitions(month, at)
+        rows.write.mode("append").partitionBy("arrival_month").parquet(path)
 
     stream = file_stream(spark, folder, MOVIE_RATINGS_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(add_new_rows)
     run(stream.option("checkpointLocation", f"{out_dir}/_checkpoints/ratings").trigger(availableNow=True).start())
     written = read_if_written(spark, path)
-    return spark.createDataFrame([], MOVIE_RATINGS_SCHEMA) if written is None else written
+    return spark.createDataFrame([], MOVIE_RATINGS_SCHEMA) if written is None else written.select(columns)
 
 
 def stream_daily_movie_counts(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
