@@ -287,3 +287,19 @@ def test_tuning_by_another_metric_on_other_column_names(spark, ratings):
     assert r2[1] > r2[0] and mae[1] < mae[0]
     assert tuning._choose(r2, metric="r2") == tuning._choose(mae, metric="mae") == 1
     assert tuning._choose(r2, "largest", "r2") == 1 and tuning._choose(mae, "largest", "mae") == 0
+
+
+def test_a_large_catalog_trains_in_passes_over_the_lists(spark, monkeypatch):
+    monkeypatch.setattr(als, "fit_factors_by_aggregation", None)
+    rows = spark.range(80_000).selectExpr("id % 500 as user_id", "id as movie_id", "1 + id % 5.0D as rating")
+    model = als.fit_als(rows, rank=20, max_iter=1)
+    assert (model.users.count(), model.items.count()) == (500, 80_000)
+
+
+def test_models_too_large_for_a_task_are_scored_alike(spark, ratings, monkeypatch):
+    train, holdout = tuning.training_split(ratings)
+    models = als.fit_runs(als.training_rows(train), als.grid((1,), (0.1,), (2, 3)))
+    together = tuning.evaluate_models(models, holdout, [0, 1], "mae")
+    monkeypatch.setattr(als, "MAX_VECTOR_BYTES", 0)
+    joined = tuning.evaluate_models(models, holdout, [0, 1], "mae")
+    assert all(abs(together[i] - joined[i]) < 1e-9 for i in (0, 1))
