@@ -9,6 +9,11 @@ and only the best ``k`` per user leave the task. This is the blocked
 matrix-product approach of MLlib's recommenders, with the exclusion of rated
 movies and a deterministic tie order (score descending, then movie id).
 
+In a large catalog most movies need no score. Movies with similar vectors form
+groups, and a group's box and ball of vectors bound what its movies can score
+for a user. Groups whose bound lies below a user's ``k``-th best score so far
+are passed over, so the result stays exact.
+
 The movie matrix travels to the executors as a broadcast variable. Its size
 is checked first; a catalog beyond it (or ``max_items``) is processed in
 id-hashed chunks, each chunk yielding per-user top-k lists that are merged
@@ -20,6 +25,7 @@ from __future__ import annotations
 
 import math
 import sys
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +45,106 @@ RESULT_SCHEMA = "user_id BIGINT, position INT, movie_id BIGINT, prediction DOUBL
 # Scores held in memory at once per task (rows x movies), about 64 MB of doubles.
 _BLOCK_CELLS = 8_000_000
 
+# Least number of movies in a group and largest number of groups; the movies whose scores set a user's first
+# threshold; and the least catalog that is grouped.
+_GROUP = 64
+_MAX_GROUPS = 1 << 13
+_FIRST_MOVIES = 1 << 11
+_GROUPED_ITEMS = 2 * _FIRST_MOVIES
+
+
+@dataclass(frozen=True)
+class MovieGroups:
+    """Movies' places in groups of similar vectors, and what bounds each group's vectors after a rotation."""
+
+    places: np.ndarray  # (groups, movies); -1 fills up the last group
+    vectors: np.ndarray  # (groups, movies, rank)
+    rotation: np.ndarray
+    corners: np.ndarray  # upper, then lower corner of each group's box
+    centers: np.ndarray
+    radii: np.ndarray
+    longest: float
+
+    def bounds(self, users: np.ndarray) -> np.ndarray:
+        """At least the best score of each user in each group."""
+        turned = users @ self.rotation
+        box = np.concatenate([np.maximum(turned, 0), np.minimum(turned, 0)], axis=1) @ self.corners.T
+        ball = turned @ self.centers.T
+        ball += np.linalg.norm(users, axis=1)[:, None] * self.radii
+        return np.minimum(box, ball, out=box)
+
+
+def group_movies(matrix: np.ndarray) -> MovieGroups | None:
+    """Groups of a catalog's vectors; None where scoring all movies is as cheap."""
+    n, rank = matrix.shape
+    if n < _GROUPED_ITEMS or not np.isfinite(matrix).all():
+        return None
+    size = _GROUP
+    while size * _MAX_GROUPS < n:
+        size *= 2
+    rotation = np.linalg.eigh(matrix.T @ matrix)[1]
+    turned = matrix @ rotation
+    parts, order = [np.arange(n)], []
+    while parts:
+        part = parts.pop()
+        if len(part) <= size:
+            order.append(part)
+            continue
+        # Halves along the widest side; all groups but one are full.
+        values = turned[part]
+        half = -(-len(part) // (2 * size)) * size
+        part = part[np.argpartition(values[:, np.argmax(np.ptp(values, axis=0))], half - 1)]
+        parts += [part[half:], part[:half]] if half < len(part) else [part]
+    places = np.concatenate(sorted(order, key=len, reverse=True))
+    places = np.concatenate([places, np.full(-n % size, -1)]).reshape(-1, size)
+    filled = np.where(places < 0, places[:, :1], places)
+    boxes = turned[filled]
+    centers = (boxes.max(axis=1) + boxes.min(axis=1)) / 2
+    radii = np.linalg.norm(boxes - centers[:, None], axis=2).max(axis=1)
+    corners = np.concatenate([boxes.max(axis=1), boxes.min(axis=1)], axis=1)
+    return MovieGroups(places, matrix[filled], rotation, corners, centers, radii, float(np.linalg.norm(matrix, axis=1).max()))
+
+
+def _top_k_grouped(
+    users: np.ndarray, groups: MovieGroups, k: int, rows: np.ndarray, rated: np.ndarray, decimals: int | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`_top_k_block`, without the rated pairs (``rows``, ``rated`` places), from the groups that can matter."""
+    n_users, n = len(users), groups.places.size
+    bounds = groups.bounds(users)
+    # Rounding may part a score from its bound, or from the same score computed elsewhere.
+    slack = 1e-9 * (1 + np.linalg.norm(users, axis=1) * groups.longest) + (0 if decimals is None else 10.0**-decimals)
+    size = groups.places.shape[1]
+    n_first = max(1, _FIRST_MOVIES // size)
+    best = np.argpartition(-bounds, n_first - 1, axis=1)[:, :n_first]
+    first = np.empty((n_users, n_first, size))
+    for i in range(n_first):
+        first[:, i] = np.matmul(groups.vectors[best[:, i]], users[:, :, None])[:, :, 0]
+    first[groups.places[best] < 0] = -np.inf
+    slot = np.empty(n, np.int64)
+    inside = groups.places.ravel() >= 0
+    slot[groups.places.ravel()[inside]] = np.flatnonzero(inside)
+    pair, which = np.nonzero(best[rows] == (slot[rated] // size)[:, None])
+    first[rows[pair], which, slot[rated[pair]] % size] = -np.inf
+    first = first.reshape(n_users, -1)
+    least = np.partition(first, first.shape[1] - k, axis=1)[:, first.shape[1] - k] - slack
+    found = []
+    active = np.ascontiguousarray((bounds >= least[:, None]).T)
+    for g in np.flatnonzero(active.any(axis=1)):
+        some = np.flatnonzero(active[g])
+        scores = users[some] @ groups.vectors[g].T
+        row, col = np.nonzero(scores >= least[some, None])
+        found.append((some[row], groups.places[g, col], scores[row, col]))
+    row, col, score = (np.concatenate(x) for x in zip(*found))
+    taken = np.sort(rows * n + rated)
+    key = row * n + col
+    keep = col >= 0
+    if len(taken):
+        keep &= taken[np.minimum(np.searchsorted(taken, key), len(taken) - 1)] != key
+    row, col, score = row[keep], col[keep], score[keep]
+    order = np.lexsort((col, -(score if decimals is None else _rounded(score, decimals)), row))
+    order = order[_positions(row[order]) < k]
+    return row[order], col[order], score[order]
+
 
 def _top_k_block(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and score of each row's best ``k`` finite scores.
@@ -87,14 +193,12 @@ def _matrix(lists: pa.Array, rows: int) -> np.ndarray:
     return flat.reshape(rows, -1) if rows else np.zeros((0, 0))
 
 
-def _mask_rated(scores: np.ndarray, rows: np.ndarray, rated_ids: np.ndarray, ids: np.ndarray) -> None:
-    """Sets ``scores[row, column of id]`` to -inf for each (row, rated id) pair, in place."""
-    if rated_ids.size == 0:
-        return
+def _rated_places(rows: np.ndarray, rated_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and place among ``ids`` of each (row, rated id) pair whose id is there."""
     pos = np.searchsorted(ids, rated_ids)
     ok = pos < ids.size
     ok[ok] = ids[pos[ok]] == rated_ids[ok]
-    scores[rows[ok], pos[ok]] = -np.inf
+    return rows[ok], pos[ok]
 
 
 def _rounded(scores: np.ndarray, decimals: int) -> np.ndarray:
@@ -105,37 +209,42 @@ def _rounded(scores: np.ndarray, decimals: int) -> np.ndarray:
 
 def _make_scorer(item_bc, k: int, has_rated: bool, decimals: int | None):
     def score(batches):
-        ids, matrix = item_bc.value
+        ids, matrix, grouping = item_bc.value
         n = ids.size
         if n == 0:
             return
-        block = max(1, _BLOCK_CELLS // n)
+        groups = MovieGroups(*grouping) if grouping and k <= _FIRST_MOVIES // 2 else None
+        block = 0 if groups is None else 2 * _BLOCK_CELLS // (len(groups.places) + _FIRST_MOVIES)
         for batch in batches:
             count = batch.num_rows
             if count == 0:
                 continue
             users = batch.column("user_id").to_numpy(zero_copy_only=False).astype(np.int64)
             vecs = _matrix(batch.column("features"), count)
+            lengths, rated_ids = np.zeros(count, np.int64), np.zeros(0, np.int64)
             if has_rated:
                 rated = batch.column("rated")
                 lengths = _list_lengths(rated)
                 rated_ids = rated.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                starts = np.r_[0, np.cumsum(lengths)]
-            for lo in range(0, count, block):
-                hi = min(count, lo + block)
-                scores = vecs[lo:hi] @ matrix.T
-                if has_rated:
-                    span = lengths[lo:hi]
-                    _mask_rated(
-                        scores, np.repeat(np.arange(hi - lo), span), rated_ids[starts[lo] : starts[hi]], ids
-                    )
-                rows, cols, vals = _top_k_block(scores if decimals is None else _rounded(scores, decimals), k)
+            starts = np.r_[0, np.cumsum(lengths)]
+            grouped = groups is not None and np.isfinite(vecs).all()
+            step = block if grouped else max(1, _BLOCK_CELLS // n)
+            for lo in range(0, count, step):
+                hi = min(count, lo + step)
+                seen = _rated_places(np.repeat(np.arange(hi - lo), lengths[lo:hi]), rated_ids[starts[lo] : starts[hi]], ids)
+                if grouped:
+                    rows, cols, vals = _top_k_grouped(vecs[lo:hi], groups, k, *seen, decimals)
+                else:
+                    scores = vecs[lo:hi] @ matrix.T
+                    scores[seen] = -np.inf
+                    rows, cols, vals = _top_k_block(scores if decimals is None else _rounded(scores, decimals), k)
+                    vals = vals if decimals is None else scores[rows, cols]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(users[lo:hi][rows], pa.int64()),
                         pa.array(_positions(rows), pa.int32()),
                         pa.array(ids[cols], pa.int64()),
-                        pa.array(vals if decimals is None else scores[rows, cols], pa.float64()),
+                        pa.array(vals, pa.float64()),
                     ],
                     names=["user_id", "position", "movie_id", "prediction"],
                 )
@@ -148,7 +257,9 @@ def _broadcast_items(items: DataFrame):
     ids = table.column("movie_id").to_numpy().astype(np.int64)
     matrix = _matrix(table.column("features").combine_chunks(), ids.size)
     order = np.argsort(ids, kind="stable")
-    return items.sparkSession.sparkContext.broadcast((ids[order], matrix[order]))
+    groups = group_movies(matrix[order])
+    # Plain arrays, as executors need not have the package installed.
+    return items.sparkSession.sparkContext.broadcast((ids[order], matrix[order], groups and tuple(vars(groups).values())))
 
 
 def top_k_by_dot(
@@ -178,6 +289,8 @@ def top_k_by_dot(
     n_items, rank = items.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
     max_items = max_items or max(1, MAX_BROADCAST_BYTES // (8 * (1 + (rank or 0))))
     chunks = max(1, math.ceil(n_items / max_items))
+    # Scoring takes much time for few bytes, so the tasks must not be merged for their small input.
+    users = users.repartition(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
     results = []
     for chunk in range(chunks):
         part = items if chunks == 1 else items.where(F.pmod(F.xxhash64("movie_id"), F.lit(chunks)) == chunk)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from reelrank.functions.metrics import metric_columns
 from reelrank.operators.scoring import select_model
@@ -113,3 +114,24 @@ def test_broadcast_is_bounded_by_bytes(spark):
     wide = spark.createDataFrame([(1, "x" * 1000, [1.0] * 100), (2, None, None)], "id BIGINT, t STRING, v ARRAY<DOUBLE>")
     hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
     assert hinted(bounded_broadcast(wide, 2500)) and not hinted(bounded_broadcast(wide, 1500))
+
+
+@pytest.mark.parametrize("decimals", [None, 1])
+def test_grouped_catalog_gives_the_same_lists_as_scoring_every_movie(decimals):
+    from reelrank.operators import topk
+
+    rng = np.random.default_rng(8)
+    # Multiples of 1/4 make many equal scores; the first user rated nearly everything.
+    movies, users = rng.integers(-6, 7, (5000, 4)) / 4, rng.integers(-6, 7, (40, 4)) / 4
+    rows = np.r_[np.zeros(4980, int), rng.integers(1, 40, 3000)]
+    rated = np.r_[rng.permutation(5000)[:4980], rng.integers(0, 5000, 3000)]
+    groups = topk.group_movies(movies)
+    assert sorted(groups.places[groups.places >= 0]) == list(range(5000))
+    scores = users @ movies.T
+    best = np.array([[scores[u, p[p >= 0]].max() for p in groups.places] for u in range(40)])
+    assert (groups.bounds(users) >= best - 1e-9).all()
+    scores[rows, rated] = -np.inf
+    want = topk._top_k_block(scores if decimals is None else topk._rounded(scores, decimals), 30)
+    got = topk._top_k_grouped(users, groups, 30, rows, rated, decimals)
+    assert np.array_equal(got[0], want[0]) and np.array_equal(got[1], want[1])
+    assert np.array_equal(got[2], scores[want[:2]])
