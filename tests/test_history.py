@@ -45,3 +45,8 @@ def test_whole_log_equals_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         found = jobs.rating_features_as_of(spark, folder)
         assert_close([tuple(r) for r in found.collect()], duckdb_rows(folder, RATINGS_WITH_HISTORY, found.columns))
+
+
+def test_running_totals_share_one_shuffle_by_hour(spark, sf0001):
+    plan = jobs.rating_features_as_of(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 6
