@@ -80,13 +80,24 @@ class Codec:
                 ids += self.piece.encode_ordinary(piece) if len(piece) <= self.leaf_chars else self.encode_long_piece(piece)
         return ids
 
+    def encode_to_array(self, text: str | None) -> np.ndarray:
+        """The ids of :meth:`encode` as 32-bit integers, in most cases without a Python object for each."""
+        if not text or self._has_long_piece(text):
+            return np.array(self.encode(text), np.int32)
+        return self.words.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+
     def decode(self, ids: list[int]) -> str:
         return self.words.decode_bytes(ids).decode("utf-8", errors="replace")
 
     def _has_long_piece(self, text: str) -> bool:
         """Whether a piece may be long; white space only forms long pieces in long runs."""
         n = self.leaf_chars
-        return len(text) > n and (max(map(len, text.split(" "))) >= n or self._gap.search(text) is not None)
+        if len(text) <= n:
+            return False
+        # A stretch of n characters covers one of these windows whole, so most texts need no closer look.
+        half = max(1, n // 2)
+        windows = (text[at : at + half] for at in range(0, len(text) - half + 1, half))
+        return any(" " not in w or w.isspace() for w in windows) and (max(map(len, text.split(" "))) >= n or self._gap.search(text) is not None)
 
     def encode_long_piece(self, piece: str) -> list[int]:
         """A piece without word boundaries, encoded as a tree of halves."""
@@ -139,7 +150,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                parts = [np.array(codec.encode(t.as_py()), np.int32) for t in part[text]]
+                parts = [codec.encode_to_array(t.as_py()) for t in part[text]]
                 offsets = pa.array(np.cumsum([0, *map(len, parts)], dtype=np.int32))
                 tokens = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts)))
                 yield pa.RecordBatch.from_arrays([*(part[f.name] for f in kept), tokens], [*(f.name for f in kept), ids])

@@ -17,9 +17,22 @@ def test_tree_encoding_equals_the_plain_one(text, leaf):
     codec = bpe.Codec(SOURCE, leaf_chars=leaf)
     expected = PLAIN.encode(text, add_special_tokens=False).ids
     assert codec.encode(text) == expected
+    assert codec.encode_to_array(text).tolist() == expected
     assert codec.decode(expected) == PLAIN.decode(expected, skip_special_tokens=False) == text
 
 
+def test_ordinary_texts_are_not_split_to_look_for_long_pieces():
+    class Text(str):
+        def split(self, *args):
+            raise AssertionError("split")
+
+    codec = bpe.Codec(SOURCE, leaf_chars=16)
+    assert not codec._has_long_piece(Text("some short words " * 50))
+    for start in range(40):
+        for piece in ("x" * 16, "\n" * 16):
+            assert codec._has_long_piece("ab " * start + "c" * (start % 3) + piece + " d")
+
+
 def test_long_unbroken_texts():
     codec = bpe.Codec(SOURCE)
     for text in ["a" * 50_000, "x" + " " * 50_000 + "y", "abcé" * 9_000, "漢字" * 9_000]:
