@@ -113,6 +113,23 @@ def test_resumed_grid_neither_refits_nor_changes(spark, ratings, out_dir):
     assert spark.read.parquet(f"{out_dir}/evaluated").count() == 2
 
 
+def test_runs_of_a_pass_fetch_their_vectors_together():
+    from reelrank.operators import least_squares as ls
+
+    rng = np.random.default_rng(1)
+    lengths = np.array([3, 20_000, 1, 40])
+    n = lengths.sum()
+    block = {"ids": np.arange(4), "lengths": lengths, "places": rng.integers(0, 50, n), "counts": rng.integers(1, 4, n).astype(float), "totals": rng.random(n) * 5}
+    vectors = rng.standard_normal((50, 5)).astype(np.float32)
+    got = ls._solved(block, vectors, [2, 3], [0.1, 1.0])
+    for i, end in enumerate(np.cumsum(lengths)):
+        places, counts, totals = (block[c][end - lengths[i] : end] for c in ("places", "counts", "totals"))
+        for run, reg in ((slice(0, 2), 0.1), (slice(2, 5), 1.0)):
+            y = vectors[places, run].astype(float)
+            want = np.linalg.solve((y * counts[:, None]).T @ y + reg * counts.sum() * np.eye(y.shape[1]), y.T @ totals)
+            assert np.abs(got[i, run] - want).max() < 1e-5
+
+
 def test_stacked_evaluation_matches_single_models(spark, ratings):
     from pyspark.ml.evaluation import RegressionEvaluator
 
