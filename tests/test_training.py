@@ -113,6 +113,16 @@ def test_resumed_grid_neither_refits_nor_changes(spark, ratings, out_dir):
     assert spark.read.parquet(f"{out_dir}/evaluated").count() == 2
 
 
+def test_resumable_grid_shares_the_passes_over_the_ratings(spark, ratings, out_dir, monkeypatch):
+    passes = []
+    monkeypatch.setattr(als, "solve_lists", lambda *args, solve=als.solve_lists: passes.append(1) or solve(*args))
+    points = als.grid((1, 2), (0.1, 1.0), (2,))
+    resumed = {r["model_id"]: r["rmse"] for r in tuning.resume_als_grid(ratings, out_dir, points).collect()}
+    # Two iterations, each with a pass for the users and one for the movies, serve all four models.
+    assert len(passes) == 4
+    assert resumed == pytest.approx({r["model_id"]: r["rmse"] for r in tuning.tune_als(ratings, points).collect()}, abs=1e-6)
+
+
 def test_runs_of_a_pass_fetch_their_vectors_together():
     from reelrank.operators import least_squares as ls
 
