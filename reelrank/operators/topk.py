@@ -34,7 +34,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.session import MAX_BROADCAST_BYTES
+from reelrank.session import MAX_BROADCAST_BYTES, dealt_out
 
 # Task-side code of this module travels by value, so executors need not
 # have the package installed.
@@ -289,8 +289,7 @@ def top_k_by_dot(
     n_items, rank = items.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
     max_items = max_items or max(1, MAX_BROADCAST_BYTES // (8 * (1 + (rank or 0))))
     chunks = max(1, math.ceil(n_items / max_items))
-    # Scoring takes much time for few bytes, so the tasks must not be merged for their small input.
-    users = users.repartition(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    users = dealt_out(users, "user_id")
     results = []
     for chunk in range(chunks):
         part = items if chunks == 1 else items.where(F.pmod(F.xxhash64("movie_id"), F.lit(chunks)) == chunk)

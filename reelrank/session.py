@@ -46,6 +46,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def dealt_out(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt by ``key`` to tasks that take much time for few bytes.
+
+    Spark merges tasks with little input, which would leave most cores idle. It
+    keeps a count that was asked for, but drops the request if the rows are
+    already dealt to the usual number of partitions, hence one more.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1, key)
+
+
 def _value_bytes(field: StructField) -> Column:
     """Bytes that a column's value takes in memory; array elements are numbers."""
     column = F.col(f"`{field.name}`")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from reelrank import jobs
+from reelrank.operators.topk import top_k_by_dot
 
 
 def _plan(df) -> str:
@@ -65,3 +68,13 @@ def test_no_row_at_a_time_python(spark, sf0001):
     ]
     for name in names:
         assert "BatchEvalPython" not in _plan(getattr(jobs, name)(spark, sf0001)), name
+
+
+def test_scoring_tasks_are_not_merged(spark):
+    vector = F.array(F.lit(1.0), F.col("id").cast("double")).alias("features")
+    users = spark.range(100).select(F.col("id").alias("user_id"), vector).dropDuplicates(["user_id"])
+    movies = spark.range(20).select(F.col("id").alias("movie_id"), vector)
+    rated = spark.range(100).select(F.col("id").alias("user_id"), F.lit(19).alias("movie_id"))
+    recs = top_k_by_dot(users, movies, 3, rated)
+    assert recs.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r.movie_id for r in recs.where("position = 0 and user_id > 0").collect()} == {18}
