@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import dot
+from reelrank.functions.vectors import dot, dot_of_length
 from reelrank.operators.als import solve_side, vector_rank
 from reelrank.operators.scoring import model_vectors
 from reelrank.operators.titles import report_line, titles
 from reelrank.operators.topk import top_k_by_dot
-from reelrank.session import bounded_broadcast, cut_lineage
+from reelrank.session import bounded_broadcast, cut_lineage, dealt_out
 
 DEFAULT_K = 50
 
@@ -159,8 +159,8 @@ def explain_recommendations(
     entries = with_titles(entries.select("user_id", "position", "movie_id", "prediction", pull.alias("pull")), movies)
     because = own.groupBy("user_id", "movie_id").agg(F.sum("rating").alias("total")).join(vectors, "movie_id")
     because = with_titles(because, movies).select("user_id", F.col("movie_id").alias("because_id"), F.col("title").alias("because_title"), "total", "features")
-    share = dot(F.col("pull"), F.col("features")) * F.col("total")
-    explained = entries.join(because, "user_id").withColumn("share", share)
+    share = dot_of_length(F.col("pull"), F.col("features"), rank) * F.col("total")
+    explained = dealt_out(entries, "user_id").join(because, "user_id").withColumn("share", share)
     return explained.select(
         "user_id", "position", "movie_id", "title", "prediction", "because_id", "because_title", F.when(F.abs("share") >= 1e-12, F.col("share")).otherwise(0.0).alias("share")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelrank import jobs
+from reelrank.functions.vectors import dot, dot_of_length
 from reelrank.operators.topk import top_k_by_dot
 
 
@@ -78,3 +79,11 @@ def test_scoring_tasks_are_not_merged(spark):
     recs = top_k_by_dot(users, movies, 3, rated)
     assert recs.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert {r.movie_id for r in recs.where("position = 0 and user_id > 0").collect()} == {18}
+
+
+def test_products_of_explanations_are_compiled(spark, sf0001):
+    pair = spark.createDataFrame([([1.5, -2.0, 0.1], [4.0, 0.25, 3.0]), (None, [1.0, 1.0, 1.0])], "a ARRAY<DOUBLE>, b ARRAY<FLOAT>")
+    both = pair.select(dot(F.col("a"), F.col("b")).alias("x"), dot_of_length(F.col("a"), F.col("b"), 3).alias("y")).collect()
+    assert both[0].x == both[0].y and both[1].x is None and both[1].y is None
+    plan = _plan(jobs.explain_recommendations(spark, sf0001))
+    assert not [line for line in plan.splitlines() if "AS share" in line and "lambda" in line]
