@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from reelrank.operators import als
+from reelrank.operators import als, least_squares
 from reelrank.operators.scoring import drop_cold_start, score_pairs
 from reelrank.plans import tuning
 
@@ -330,3 +330,27 @@ def test_models_too_large_for_a_task_are_scored_alike(spark, ratings, monkeypatc
     monkeypatch.setattr(als, "MAX_VECTOR_BYTES", 0)
     joined = tuning.evaluate_models(models, holdout, [0, 1], "mae")
     assert all(abs(together[i] - joined[i]) < 1e-9 for i in (0, 1))
+
+
+def test_rating_lists_hold_each_pair_once_and_keep_all_cores_busy(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "_BLOCK_ENTRIES", 7)
+    monkeypatch.setattr(least_squares, "_DEALT_ROWS", 50)
+    # A shared account that rates the same movies over and over, and users with a few ratings.
+    rows = [(1, i % 40 * 10**10, i % 5 + 0.5) for i in range(300)] + [(i, i * i % 40 * 10**10, 3.0) for i in range(2, 60)]
+    blocks = least_squares.rating_blocks(spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE").repartition(3))
+    expected: dict = {}
+    for user, movie, rating in rows:
+        n, total = expected.get((user, movie), (0, 0.0))
+        expected[user, movie] = n + 1, total + rating
+    for lists, others, is_user in ((blocks.by_user, blocks.movies, True), (blocks.by_movie, blocks.users, False)):
+        found, owners = {}, []
+        for block in least_squares._blocks(lists.toArrow().to_batches()):
+            owners += block["ids"].tolist()
+            for owner, other, *sums in zip(np.repeat(block["ids"], block["lengths"]), others[block["places"]], block["counts"], block["totals"], strict=True):
+                pair = (int(owner), int(other)) if is_user else (int(other), int(owner))
+                assert pair not in found
+                found[pair] = tuple(sums)
+        assert found == expected
+        assert len(owners) == len(set(owners))
+        # Spark would merge so small an input into one task.
+        assert lists.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
