@@ -39,11 +39,11 @@ def parse_double_literal(text: Column) -> Column:
     """The field as DOUBLE when it is a floating literal, else null.
 
     The number part (without padding and type suffix) is cast, which keeps
-    the value: the suffix does not change how the digits are read. The
-    result may be infinite when the literal overflows; see :func:`finite`.
+    the value: the suffix does not change how the digits are read. Other text
+    has no number part, and the empty string casts to null. The result may be
+    infinite when the literal overflows; see :func:`finite`.
     """
-    number = F.regexp_extract(text, FLOAT_LITERAL, 1)
-    return F.when(text.rlike(FLOAT_LITERAL), number.try_cast("double"))
+    return F.regexp_extract(text, FLOAT_LITERAL, 1).try_cast("double")
 
 
 def finite(value: Column) -> Column:

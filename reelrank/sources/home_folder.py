@@ -32,7 +32,9 @@ def _split_records(df: DataFrame, line: Column, parse, fields: tuple[str, ...],
     kept = F.col("reason").isNull() & ~F.col("value").rlike("[\\r\\n]")
     for s in same:
         kept &= s
-    parsed.select("record", "value", kept.alias("written")).write.partitionBy("written").parquet(out_dir)
+    outcome = parsed.select("record", "value", kept.alias("written"))
+    # A record that is written needs only its line, any other only its fields.
+    outcome.select(F.when(~F.col("written"), F.col("record")).alias("record"), F.when(F.col("written"), F.col("value")).alias("value"), "written").write.partitionBy("written").parquet(out_dir)
     records = df.sparkSession.read.schema(f"record {given.schema['record'].dataType.simpleString()}, value STRING, written BOOLEAN").parquet(out_dir)
     return records.where("written").select("value"), records.where("not written").select("record.*")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelrank import jobs
 from reelrank.functions.vectors import dot, dot_of_length
 from reelrank.operators.topk import top_k_by_dot
+from reelrank.sources.text import parse_rating_lines
 
 
 def _plan(df) -> str:
@@ -35,6 +36,12 @@ def test_aggregations_combine_map_side(spark, sf001):
         assert "partial_" in plan, name
 
 
+def test_lines_are_split_and_numbers_matched_once(spark):
+    plan = _plan(parse_rating_lines(spark.createDataFrame([(1, "1::2::3.5::4")], "line_id BIGINT, value STRING")))
+    assert "WHEN NOT EndsWith(value" in plan
+    assert plan.count("[fFdD]?") == 1
+
+
 def test_movie_side_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in _plan(jobs.score_pairs(spark, sf001))
 
