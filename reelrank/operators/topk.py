evaluate_top_lists: gather users' rated movies once for all models

Symptom: Evaluating the saved models' lists spent more CPU in joins, sorts and grouping than in reading, and the work grew with every model.
Evidence: On 0.12 GB the tasks took 653 CPU seconds a GB (JVM 341, Python 249) and wrote 224 MB of shuffles. Each model sorted and grouped all training pairs again, and all 10 million list entries were shuffled to find the few that users had liked.
Fix: What each user rated and liked is gathered once and kept for all models. The scorer still ranks the whole top 50, but returns only the entries that the user liked, with their positions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1261 -> 958 s, shuffle 2.30 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 607 -> 204 MB; at 6 GB of input CPU 5178 -> 3641 s, shuffle 13.52 -> 6.42 GB, spill 0.62 -> 0.31 GB, read 5.25 -> 5.25 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 1751 -> 235 MB; with hot keys, at 1 GB of input CPU 1195 -> 869 s, shuffle 2.12 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 977 -> 204 MB.

@@ -207,7 +207,12 @@ def _rounded(scores: np.ndarray, decimals: int) -> np.ndarray:
     return np.copysign(np.floor(np.abs(scores) * scale + 0.5) / scale, scores)
 
 
-def _make_scorer(item_bc, k: int, has_rated: bool, decimals: int | None):
+def _ids_by_row(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each entry's ids start, with the end of the last, and all ids in one array."""
+    return np.r_[0, np.cumsum(_list_lengths(lists))], lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _make_scorer(item_bc, k: int, decimals: int | None):
     def score(batches):
         ids, matrix, grouping = item_bc.value
         n = ids.size
@@ -221,17 +226,17 @@ def _make_scorer(item_bc, k: int, has_rated: bool, decimals: int | None):
                 continue
             users = batch.column("user_id").to_numpy(zero_copy_only=False).astype(np.int64)
             vecs = _matrix(batch.column("features"), count)
-            lengths, rated_ids = np.zeros(count, np.int64), np.zeros(0, np.int64)
-            if has_rated:
-                rated = batch.column("rated")
-                lengths = _list_lengths(rated)
-                rated_ids = rated.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            starts = np.r_[0, np.cumsum(lengths)]
+            lists = {name: _ids_by_row(batch.column(name)) for name in ("rated", "wanted") if name in batch.schema.names}
+
+            def places(name: str, lo: int, hi: int) -> tuple[np.ndarray, np.ndarray]:
+                starts, listed = lists.get(name, (np.zeros(count + 1, np.int64), np.zeros(0, np.int64)))
+                return _rated_places(np.repeat(np.arange(hi - lo), np.diff(starts[lo : hi + 1])), listed[starts[lo] : starts[hi]], ids)
+
             grouped = groups is not None and np.isfinite(vecs).all()
             step = block if grouped else max(1, _BLOCK_CELLS // n)
             for lo in range(0, count, step):
                 hi = min(count, lo + step)
-                seen = _rated_places(np.repeat(np.arange(hi - lo), lengths[lo:hi]), rated_ids[starts[lo] : starts[hi]], ids)
+                seen = places("rated", lo, hi)
                 if grouped:
                     rows, cols, vals = _top_k_grouped(vecs[lo:hi], groups, k, *seen, decimals)
                 else:
@@ -239,10 +244,15 @@ def _make_scorer(item_bc, k: int, has_rated: bool, decimals: int | None):
                     scores[seen] = -np.inf
                     rows, cols, vals = _top_k_block(scores if decimals is None else _rounded(scores, decimals), k)
                     vals = vals if decimals is None else scores[rows, cols]
+                positions = _positions(rows)
+                if "wanted" in lists:
+                    row, place = places("wanted", lo, hi)
+                    asked = np.isin(rows * n + cols, row * n + place)
+                    rows, cols, vals, positions = rows[asked], cols[asked], vals[asked], positions[asked]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(users[lo:hi][rows], pa.int64()),
-                        pa.array(_positions(rows), pa.int32()),
+                        pa.array(positions, pa.int32()),
                         pa.array(ids[cols], pa.int64()),
                         pa.array(vals, pa.float64()),
                     ],
@@ -270,6 +280,7 @@ def top_k_by_dot(
     max_items: int | None = None,
     columns: tuple[str, str] = ("user_id", "movie_id"),
     decimals: int | None = None,
+    lists: DataFrame | None = None,
 ) -> DataFrame:
     """Each user's ``k`` best movies by dot product, excluding rated pairs.
 
@@ -282,6 +293,11 @@ def top_k_by_dot(
     prediction DOUBLE``. ``columns`` names user and movie in all inputs and
     in the result, where they are called otherwise. With ``decimals``, scores
     that are equal once rounded count as ties.
+
+    ``lists`` stands in for ``rated`` where several models rank for the same
+    users: one row per user with ``rated``, the movies never to recommend, and
+    ``wanted``, the movies whose entries are returned. Positions still count in
+    the whole top ``k``. Users without a row there get no entries.
     """
     user, item = (F.col(given).cast("bigint").alias(name) for given, name in zip(columns, ("user_id", "movie_id")))
     items = items.select(item, "features")
@@ -290,6 +306,8 @@ def top_k_by_dot(
     max_items = max_items or max(1, MAX_BROADCAST_BYTES // (8 * (1 + (rank or 0))))
     chunks = max(1, math.ceil(n_items / max_items))
     users = dealt_out(users, "user_id")
+    if lists is not None:
+        lists = lists.select(user, "rated", "wanted")
     results = []
     for chunk in range(chunks):
         part = items if chunks == 1 else items.where(F.pmod(F.xxhash64("movie_id"), F.lit(chunks)) == chunk)
@@ -298,16 +316,19 @@ def top_k_by_dot(
             # Rated pairs restricted to this chunk's movies: a user's list is
             # bounded by the (checked) chunk size.
             ids = part.select("movie_id")
-            lists = (
+            own = (
                 rated.select(user, item)
                 .join(F.broadcast(ids), "movie_id", "left_semi")
                 .groupBy("user_id")
                 .agg(F.collect_set("movie_id").alias("rated"))
             )
-            scored_in = users.join(lists, "user_id", "left")
+            scored_in = users.join(own, "user_id", "left")
+        elif lists is not None:
+            # Lists of several chunks are merged before entries are picked.
+            scored_in = users.join(lists if chunks == 1 else lists.drop("wanted"), "user_id")
         else:
             scored_in = users
-        results.append(scored_in.mapInArrow(_make_scorer(item_bc, k, rated is not None, decimals), RESULT_SCHEMA))
+        results.append(scored_in.mapInArrow(_make_scorer(item_bc, k, decimals), RESULT_SCHEMA))
     named = [F.col("user_id").alias(columns[0]), "position", F.col("movie_id").alias(columns[1]), "prediction"]
     if chunks == 1:
         return results[0].select(*named)
@@ -317,4 +338,7 @@ def top_k_by_dot(
     score = F.col("prediction") if decimals is None else F.round("prediction", decimals)
     w = Window.partitionBy("user_id").orderBy(score.desc(), F.asc("movie_id"))
     ranked = merged.withColumn("_rn", F.row_number().over(w))
-    return ranked.where(F.col("_rn") <= k).withColumn("position", (F.col("_rn") - 1).cast("int")).select(*named)
+    ranked = ranked.where(F.col("_rn") <= k).withColumn("position", (F.col("_rn") - 1).cast("int"))
+    if lists is not None:
+        ranked = ranked.join(lists, "user_id").where(F.array_contains("wanted", F.col("movie_id")))
+    return ranked.select(*named)

@@ -41,14 +41,16 @@ def recommend(
     rated: DataFrame | None,
     k: int = DEFAULT_K,
     columns: tuple[str, str] = ("user_id", "movie_id"),
+    lists: DataFrame | None = None,
 ) -> DataFrame:
     """``user_id, position, movie_id, prediction`` for every user with a vector.
 
     Without a catalog, every movie with a vector is a candidate. ``columns``
-    names user and movie in all inputs and in the result.
+    names user and movie in all inputs and in the result. ``lists`` stands in
+    for ``rated`` as in :func:`top_k_by_dot`.
     """
     items = item_vectors if movies is None else candidate_vectors(item_vectors, movies, columns[1])
-    return top_k_by_dot(user_vectors, items, k, rated, columns=columns)
+    return top_k_by_dot(user_vectors, items, k, rated, columns=columns, lists=lists)
 
 
 def with_titles(recs: DataFrame, movies: DataFrame, item: str = "movie_id", title: str = "title") -> DataFrame:

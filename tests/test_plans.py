@@ -42,6 +42,11 @@ def test_lines_are_split_and_numbers_matched_once(spark):
     assert plan.count("[fFdD]?") == 1
 
 
+def test_evaluation_gathers_rated_movies_once(spark, sf0001):
+    plan = _plan(jobs.evaluate_top_lists(spark, sf0001))
+    assert "MapInArrow" in plan and "collect_set" not in plan
+
+
 def test_movie_side_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in _plan(jobs.score_pairs(spark, sf001))
 

@@ -72,6 +72,21 @@ def test_matches_brute_force_with_ties_and_chunks(spark):
         assert got == want
 
 
+def test_wanted_entries_keep_their_positions(spark):
+    rng = np.random.default_rng(9)
+    users = spark.createDataFrame([(u, (rng.integers(-4, 5, 3) / 4).tolist()) for u in range(12)], f"user_id BIGINT, {VEC}")
+    items = spark.createDataFrame([(i, (rng.integers(-4, 5, 3) / 4).tolist()) for i in range(40)], f"movie_id BIGINT, {VEC}")
+    # Unknown movies, a null list and an empty one; user 11 has no lists.
+    lists = [(u, [u, u + 1, 99] if u % 3 else None, [*range(0, 60, 3)] if u != 5 else []) for u in range(11)]
+    rated = spark.createDataFrame([(u, m) for u, seen, _ in lists for m in seen or []], "user_id BIGINT, movie_id BIGINT")
+    wanted = {(u, m) for u, _, some in lists for m in some}
+    whole = [tuple(r) for r in top_k_by_dot(users, items, 9, rated).collect()]
+    given = spark.createDataFrame(lists, "user_id BIGINT, rated ARRAY<BIGINT>, wanted ARRAY<BIGINT>")
+    for max_items in (1000, 13):
+        found = [tuple(r) for r in top_k_by_dot(users, items, 9, lists=given, max_items=max_items).collect()]
+        assert sorted(found) == sorted(r for r in whole if (r[0], r[2]) in wanted)
+
+
 def test_metrics_hand_case(spark):
     rows = spark.createDataFrame(
         [(5.0, 4.0), (3.0, 4.0), (1.0, 2.0), (3.0, 3.0)], "rating DOUBLE, prediction DOUBLE"
