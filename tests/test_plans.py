@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from reelrank import jobs
 from reelrank.functions.vectors import dot, dot_of_length
+from reelrank.operators.stats import duplicate_ratings_report
 from reelrank.operators.topk import top_k_by_dot
 from reelrank.sources.text import parse_rating_lines
 
@@ -36,6 +39,13 @@ def test_aggregations_combine_map_side(spark, sf001):
         assert "partial_" in plan, name
 
 
+def test_duplicates_are_found_with_one_shuffle(spark, sf0001):
+    assert _plan(jobs.duplicate_ratings_report(spark, sf0001).where("n_rows > 2")).count("Exchange hashpartitioning") == 1
+    one_pair = spark.range(1000).repartition(4).selectExpr("id div 1000 AS user_id", "id div 1000 AS movie_id", "id % 2 / 2 AS rating", "id AS rated_ts", "id % 10 AS arrived_at")
+    # A pair that holds all rows is spread over tasks by its rows' other columns.
+    assert re.search(r"Exchange hashpartitioning\(.*rated_ts", _plan(duplicate_ratings_report(one_pair)))
+
+
 def test_lines_are_split_and_numbers_matched_once(spark):
     plan = _plan(parse_rating_lines(spark.createDataFrame([(1, "1::2::3.5::4")], "line_id BIGINT, value STRING")))
     assert "WHEN NOT EndsWith(value" in plan

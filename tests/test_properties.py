@@ -152,6 +152,18 @@ def test_streaming_restart_adds_nothing(spark, sf0001, out_dir):
     assert os.path.isdir(f"{out_dir}/_checkpoints/lines")
 
 
+@pytest.mark.parametrize("crowd", [0, 3000])
+def test_duplicates_with_and_without_a_crowded_pair(spark, crowd):
+    nan = float("nan")
+    rows = [(1, 1, 4.0, 5), (1, 1, 4.0, 5), (1, 1, None, 7), (1, 2, nan, None), (1, 2, nan, None), (2, 1, 3.0, 1), (3, None, 0.0, 2), (3, None, -0.0, 2), (4, 4, None, None), (4, 4, 1.0, None)]
+    rows += [(7, 7, float(i % 5), i % 1000) for i in range(crowd)] + [(100 + i, i, 1.0, i) for i in range(200)]
+    log = spark.createDataFrame([(*r, 0) for r in rows], "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_ts BIGINT, arrived_at BIGINT")
+    want = {(1, 1, 3, 1, 1, 5, 7), (1, 2, 2, 1, 1, None, None), (3, None, 2, 1, 1, 2, 2), (4, 4, 2, 0, 1, None, None)}
+    found = stats.duplicate_ratings_report(log.repartition(5)).collect()
+    assert {tuple(r) for r in found} == want | ({(7, 7, crowd, crowd - 1000, 5, 0, 999)} if crowd else set()) and len(found) == len(want) + bool(crowd)
+    assert stats.duplicate_ratings_report(log.limit(0)).count() == 0
+
+
 def test_merge_tie_breaks(spark):
     lo, hi = -(2**63), 2**63 - 1
     # Made-up log rows and file lines covering each tie-break rule.
