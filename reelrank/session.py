export_home_folder: write lines and rejected records in one pass

Symptom: The export read its records again from an intermediate table before writing the text files.
Evidence: On 0.13 GB it read 24.2 million rows for 8 million records: the input, the intermediate table and the finished files. It took 451 CPU seconds a GB.
Fix: The pass that checks the records writes the text lines itself, and their finished folder is moved to its place. Only rejected records are read again, for the quarantine.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1445 -> 930 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 3.25 GB, longest task 48 -> 31 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 7366 -> 4085 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.52 -> 19.93 GB, longest task 46 -> 26 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 1494 -> 853 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.19 GB, longest task 54 -> 27 s, peak JVM execution memory of a task 772 -> 570 MB.

@@ -37,6 +37,18 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/reelrank/{name}-{uuid.uuid4().hex}"
 
 
+def move_folder(spark: SparkSession, written: str, place: str) -> None:
+    """Moves a folder that this run has written to its place; where no row was written, the place is an empty folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(written).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path(written)):
+        files.mkdirs(path(place))
+        return
+    files.mkdirs(path(place).getParent())
+    if not files.rename(path(written), path(place)):
+        raise OSError(f"{written} could not be moved to {place}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return it.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.fields import SEPARATOR
+from reelrank.session import move_folder
 from reelrank.sources.text import parse_movie_lines, parse_rating_lines, read_lines
 
 RATINGS_FILE, PERSONAL_FILE, MOVIES_FILE = "ratings.dat", "personalRatings.txt", "movies.dat"
@@ -24,8 +25,13 @@ def _line(*fields: Column) -> Column:
     return F.concat_ws(SEPARATOR, *[F.coalesce(f.cast("string"), F.lit("")) for f in fields])
 
 
-def _split_records(df: DataFrame, line: Column, parse, fields: tuple[str, ...], out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Records as lines that read back unchanged, and the others as they are. Each record is parsed once."""
+def _write_records(df: DataFrame, line: Column, parse, fields: tuple[str, ...], name: str, out_dir: str) -> None:
+    """Writes the lines that read back unchanged as file ``name`` and puts the other records into the quarantine.
+
+    One pass parses each record once and writes it once. Rejected records leave
+    it as JSON, beside the lines, and get their own types back in the quarantine.
+    """
+    spark = df.sparkSession
     given = df.select(F.struct(*df.columns).alias("record"), line.alias("value"))
     parsed = parse(given, keep=("record",))
     same = [F.col(f).eqNullSafe(F.col(f"record.{f}")) for f in fields]
@@ -33,10 +39,11 @@ def _split_records(df: DataFrame, line: Column, parse, fields: tuple[str, ...],
     for s in same:
         kept &= s
     outcome = parsed.select("record", "value", kept.alias("written"))
-    # A record that is written needs only its line, any other only its fields.
-    outcome.select(F.when(~F.col("written"), F.col("record")).alias("record"), F.when(F.col("written"), F.col("value")).alias("value"), "written").write.partitionBy("written").parquet(out_dir)
-    records = df.sparkSession.read.schema(f"record {given.schema['record'].dataType.simpleString()}, value STRING, written BOOLEAN").parquet(out_dir)
-    return records.where("written").select("value"), records.where("not written").select("record.*")
+    text = F.when(F.col("written"), F.col("value")).otherwise(F.to_json("record"))
+    outcome.select(text.alias("value"), "written").write.partitionBy("written").text(f"{out_dir}/records/{name}")
+    move_folder(spark, f"{out_dir}/records/{name}/written=true", f"{out_dir}/home/{name}")
+    others = spark.read.schema(df.schema).json(f"{out_dir}/records/{name}")
+    others.select(*df.columns).write.parquet(f"{out_dir}/quarantine/{name}")
 
 
 def export_home_folder(ratings: DataFrame, personal: DataFrame, movies: DataFrame, out_dir: str) -> DataFrame:
@@ -54,9 +61,7 @@ def export_home_folder(ratings: DataFrame, personal: DataFrame, movies: DataFram
         MOVIES_FILE: (films, _line(F.col("movie_id"), F.col("title"), genres), parse_movie_lines, ("movie_id", "title")),
     }
     for name, record in files.items():
-        lines, others = _split_records(*record, f"{out_dir}/records/{name}")
-        lines.write.text(f"{out_dir}/home/{name}")
-        others.write.parquet(f"{out_dir}/quarantine/{name}")
+        _write_records(*record, name, out_dir)
     return read_home_folder(ratings.sparkSession, f"{out_dir}/home")
 
 
